@@ -1,0 +1,20 @@
+"""JSON access."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_field(col: str | Column, path: str, as_text: bool = False) -> Column:
+    """Value at a JSON path (``$.a.b``).
+
+    ``as_text=False`` renders the value as JSON text (a string keeps its
+    quotes, like ``->``); ``as_text=True`` gives plain text (like ``->>``).
+    Invalid JSON and absent paths give NULL; a JSON null gives NULL too.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    value = F.try_variant_get(F.try_parse_json(c), path, "variant")
+    if as_text:
+        return F.when(~F.is_variant_null(value), F.try_variant_get(F.try_parse_json(c), path, "string"))
+    return F.when(~F.is_variant_null(value), F.to_json(value))
