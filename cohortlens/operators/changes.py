@@ -102,23 +102,23 @@ def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "par
     (the member read as the column's type; numbers may arrive quoted).
     """
     rows = changes.dropDuplicates(["change_id"])
-    op = F.lower(F.trim(F.col("operation")))
-    doc = F.try_parse_json(F.col("payload"))
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
-    out = rows.withColumn("op", op)
+    # Parse each payload once; the member reads below all use the parsed value.
+    out = rows.withColumn("op", F.lower(F.trim(F.col("operation")))).withColumn("_doc", F.try_parse_json(F.col("payload")))
+    doc = F.col("_doc")
+    is_object = doc.isNotNull() & F.ltrim(F.col("payload"), F.lit(" \t\r\n")).startswith("{")
+    members = []
     bad_field = F.lit(False)
     for name, dtype in fields.items():
         raw = F.try_variant_get(doc, f"$.{name}", "variant")
         value = F.try_variant_get(doc, f"$.{name}", dtype)
-        present = raw.isNotNull()
-        out = out.withColumn(f"{name}__present", F.coalesce(present, F.lit(False))).withColumn(f"{name}__value", value)
-        bad_field = bad_field | (present & ~F.is_variant_null(raw) & value.isNull())
+        members += [F.coalesce(raw.isNotNull(), F.lit(False)).alias(f"{name}__present"), value.alias(f"{name}__value")]
+        bad_field = bad_field | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())
+    out = out.select("*", *members, F.coalesce(bad_field, F.lit(True)).alias("_bad_field"))
     writes = F.col("op").isin("insert", "update")
     reason = (F.when(F.col(key).isNull(), F.lit(MISSING_ID))
               .when(F.col("op").isNull() | ~F.col("op").isin(*VALID_OPERATIONS), F.lit(BAD_OPERATION))
-              .when(writes & (F.col("payload").isNull() | ~F.coalesce(is_object, F.lit(False))
-                              | F.coalesce(bad_field, F.lit(True))), F.lit(BAD_PAYLOAD)))
-    return out.withColumn("reason", reason)
+              .when(writes & (F.col("payload").isNull() | ~is_object | F.col("_bad_field")), F.lit(BAD_PAYLOAD)))
+    return out.withColumn("reason", reason).drop("_doc", "_bad_field")
 
 
 def _writes(columns: Sequence[str], payload_fields: Sequence[str], types: Mapping[str, object]) -> dict[str, Column]:
@@ -165,7 +165,8 @@ def _ord() -> Column:
 
 
 def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields: Sequence[str],
-                   chunk_hours: int = 24, audit_columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+                   chunk_hours: int = 24, audit_columns: Sequence[str] = (),
+                   materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply valid parsed changes to ``base`` (unique ``key``) in order of ``changed_at``, then ``change_id``.
 
     Insert adds a row unless the key exists (then it is not applied); update
@@ -174,7 +175,9 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
 
     Returns ``(final, events)``: the final table with ``base``'s columns, and
     one row per valid change with ``applied``, ``exists_before`` and
-    ``old_<c>``/``new_<c>`` images for ``audit_columns``.
+    ``old_<c>``/``new_<c>`` images for ``audit_columns``.  With
+    ``materialize`` the per-chunk incoming states, which both outputs build
+    on, are checkpointed once.
     """
     columns = [c for c in base.columns if c != key]
     valid = parsed.where(F.col("reason").isNull())
@@ -226,6 +229,11 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
         for c in columns})
     chain = chain.withColumn("_exists_after", F.when(F.col("_e_in"), F.col("_exists_if_present"))
                              .otherwise(F.col("_exists_if_absent")))
+    if materialize:
+        from cohortlens.sources.workspace import workspace
+
+        workspace(base.sparkSession)
+        chain = chain.checkpoint(eager=True)
 
     # Final rows of changed keys: the state after each key's last chunk.
     after = F.struct(F.col("_exists_after").alias("e"),

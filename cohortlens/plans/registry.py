@@ -19,7 +19,7 @@ from cohortlens.operators.windows import number_rows, running_total
 from cohortlens.plans import sqltext as S
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, write_version
-from cohortlens.sources.workspace import job_dir
+from cohortlens.sources.workspace import job_dir, workspace
 
 # Payload members of a demographics change and the column type each is read as.
 PAYLOAD_FIELDS = {
@@ -76,11 +76,22 @@ SELECT change_id, participant_id, operation, reason FROM r WHERE reason IS NOT N
 """
 
 
-def replay_feed(spark: SparkSession, data_dir: str, chunk_hours: int = 24) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replay the valid feed onto ``demographics``: ``(final table, per-change events, parsed feed)``."""
+def replay_feed(spark: SparkSession, data_dir: str, chunk_hours: int = 24,
+                materialize: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replay the valid feed onto ``demographics``: ``(final table, per-change events, parsed feed)``.
+
+    With ``materialize`` the parsed feed, the chunk states and the events
+    are each checkpointed once, for jobs that write several outputs.
+    """
     parsed = parsed_changes(spark, data_dir)
+    if materialize:
+        workspace(spark)
+        parsed = parsed.checkpoint(eager=True)
     base = scan(spark, data_dir, "demographics")
-    final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunk_hours, AUDITED)
+    final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunk_hours, AUDITED,
+                                   materialize=materialize)
+    if materialize:
+        events = events.checkpoint(eager=True)
     return final, events, parsed
 
 
@@ -111,7 +122,7 @@ def demographics_change_apply(spark: SparkSession, data_dir: str, chunk_hours: i
     replay of the same feed rewrites the same files.  Returns the new table
     with the derived ``high_risk_pregnancy`` flag.
     """
-    final, events, parsed = replay_feed(spark, data_dir, chunk_hours)
+    final, events, parsed = replay_feed(spark, data_dir, chunk_hours, materialize=True)
     root = job_dir(spark, "demographics_change_apply", data_dir)
     batch = parsed.agg(F.max("change_id")).first()[0] or 0
     write_version(final.withColumn("high_risk_pregnancy", high_risk_pregnancy()), f"{root}/demographics", version=batch)
@@ -220,3 +231,27 @@ def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunk_h
     return with_no.select("participant_id", F.col("step_no").cast("long").alias("step_no"), "change_id", "changed_at",
                           "step", (F.lit(start) - F.col("_spent")).cast("long").alias("value"),
                           F.col("step").cast("long").alias("value_drop"))
+
+
+def demographics_change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed applied by a restartable stream; the final table equals the batch job's.
+
+    Reads ``demographics_changes`` with Structured Streaming (one or more
+    Parquet files, processed in arrival order) and keeps a versioned copy
+    of ``demographics`` current; see :mod:`cohortlens.streaming.change_stream`.
+    """
+    from cohortlens.streaming.change_stream import run_change_stream
+
+    root = job_dir(spark, "demographics_change_stream", data_dir)
+    # A glob naming the one feed file: a file stream source lists a folder or a pattern.
+    feed = f"{data_dir.rstrip('/')}/demographics_change[s].parquet"
+    return change_stream_from(spark, feed, scan(spark, data_dir, "demographics"), root, max_files_per_trigger)
+
+
+def change_stream_from(spark: SparkSession, feed_path: str, base: DataFrame, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the demographics change stream over any feed folder, keeping its state under ``root``."""
+    from cohortlens.streaming.change_stream import run_change_stream
+
+    return run_change_stream(spark, feed_path, base, root, PAYLOAD_FIELDS, AUDITED,
+                             {"high_risk_pregnancy": high_risk_pregnancy()}, max_files_per_trigger)

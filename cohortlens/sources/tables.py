@@ -88,15 +88,23 @@ _NON_FLAG_INTS = {
 }
 
 
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
+          "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType()}
+
+
+def columns_of(table: str) -> list[tuple[str, str]]:
+    """``(name, type name)`` pairs of a table in stored order."""
+    return [tuple(part.split()) for part in SCHEMAS[table].split(",")]
+
+
 def schema_of(table: str) -> T.StructType:
-    """The declared StructType of a table."""
-    return T._parse_datatype_string(SCHEMAS[table])
+    """The declared StructType of a table (every column nullable)."""
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in columns_of(table)])
 
 
 def flag_columns(table: str) -> list[str]:
     """The 0/1 flag columns of a table: every int column that is not a measurement."""
-    return [f.name for f in schema_of(table).fields
-            if isinstance(f.dataType, T.IntegerType) and f.name not in _NON_FLAG_INTS]
+    return [n for n, t in columns_of(table) if t == "int" and n not in _NON_FLAG_INTS]
 
 
 def table_path(data_dir: str, table: str) -> str:
