@@ -10,13 +10,14 @@ Replay is a fold over each key's changes in order.  A key may receive a
 large share of all changes, so the fold is not done by gathering a key's
 changes into one task.  It is a parallel prefix scan instead:
 
-1. changes are cut into time chunks per key; each chunk is summarised for
-   both possible incoming states (row present or absent), using windows
-   partitioned by (key, chunk);
+1. changes are cut into time chunks per key; within a chunk a window finds
+   what each change knows about presence from earlier changes of the same
+   chunk, and one aggregate per (key, chunk) summarises the chunk for both
+   possible incoming states (row present or absent);
 2. a window over the chunk summaries of each key (one row per chunk, far
    fewer than changes) finds every chunk's incoming state;
-3. each chunk is replayed from its incoming state to produce per-change
-   images.
+3. the chunk states are joined back to the changes, which yields every
+   change's applied flag and its before and after images.
 
 The existence automaton is what makes this exact: an insert leaves the row
 present and a delete leaves it absent whether or not they applied, so only
@@ -139,29 +140,8 @@ def _writes(columns: Sequence[str], payload_fields: Sequence[str], types: Mappin
     return out
 
 
-def _step(rows: DataFrame, part: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replay changes in event order within ``part``, each part opened by a seed row.
-
-    The seed row (``op = 'seed'``) carries the incoming presence ``_e_in``
-    and its column writes.  Adds ``_exists_before``, ``_applied``,
-    ``_marker`` and the effective writes ``_w_<col>``.
-    """
-    order = Window.partitionBy(*part).orderBy("_seq", "changed_at", "change_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marker = (F.when(F.col("op") == "seed", F.col("_e_in"))
-              .when(F.col("op") == "insert", F.lit(True))
-              .when(F.col("op") == "delete", F.lit(False)))
-    rows = rows.withColumn("_marker", marker)
-    rows = rows.withColumn("_exists_before", F.last("_marker", ignorenulls=True).over(before))
-    applied = (F.when(F.col("op") == "seed", F.lit(True))
-               .when(F.col("op") == "insert", ~F.col("_exists_before"))
-               .otherwise(F.col("_exists_before")))
-    rows = rows.withColumn("_applied", applied)
-    return rows.withColumns({f"_w_{c}": F.when(F.col("_applied"), F.col(f"_raw_{c}")) for c in columns})
-
-
 def _ord() -> Column:
-    return F.struct("_seq", "changed_at", "change_id")
+    return F.struct("changed_at", "change_id")
 
 
 def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields: Sequence[str],
@@ -184,42 +164,42 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     hours = (F.datediff(F.to_date("changed_at"), F.lit("1970-01-01").cast("date")).cast("long") * 24
              + F.hour("changed_at"))
     writes = _writes(columns, payload_fields, {c: base.schema[c].dataType for c in columns})
-    ev = valid.select(
-        key, "change_id", "changed_at", "op", F.lit(1).alias("_seq"), F.lit(None).cast("boolean").alias("_e_in"),
-        F.floor(hours / F.lit(chunk_hours)).cast("long").alias("_chunk"),
-        *[w.alias(f"_raw_{c}") for c, w in writes.items()])
+    marker = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
+    ev = valid.select(key, "change_id", "changed_at", "op", marker.alias("_marker"),
+                      F.floor(hours / F.lit(chunk_hours)).cast("long").alias("_chunk"),
+                      *[w.alias(f"_raw_{c}") for c, w in writes.items()])
     raw_types = {c: ev.schema[f"_raw_{c}"].dataType for c in columns}
-
-    def seeds(df: DataFrame, e_in: Column, state: Mapping[str, Column] | None) -> DataFrame:
-        cols = [key, "_chunk"] + (["_variant"] if "_variant" in df.columns else [])
-        return df.select(
-            *cols, F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-            F.lit("seed").alias("op"), F.lit(0).alias("_seq"), e_in.alias("_e_in"),
-            *[(state[c] if state else F.lit(None)).cast(raw_types[c]).alias(f"_raw_{c}") for c in columns])
-
-    # 1. chunk summaries for both incoming states.
-    variants = ev.withColumn("_variant", F.explode(F.array(F.lit(True), F.lit(False))))
-    chunk_keys = variants.select(key, "_chunk", "_variant").distinct()
-    step1 = _step(variants.unionByName(seeds(chunk_keys, F.col("_variant"), None)), [key, "_chunk", "_variant"], columns)
-    last_write = {c: F.max_by(F.col(f"_w_{c}"), F.when(F.col(f"_w_{c}").isNotNull(), _ord())) for c in columns}
-    summary = step1.groupBy(key, "_chunk", "_variant").agg(
-        F.max(F.col("op").isin("insert", "delete")).alias("_has_marker"),
-        F.max_by(F.col("_marker"), F.when(F.col("_marker").isNotNull(), _ord())).alias("_exists_out"),
-        *[w.alias(f"_out_{c}") for c, w in last_write.items()])
-    chain = summary.groupBy(key, "_chunk").agg(
-        F.max("_has_marker").alias("_has_marker"),
-        F.max(F.when(~F.col("_variant"), F.col("_exists_out"))).alias("_exists_if_absent"),
-        F.max(F.when(F.col("_variant"), F.col("_exists_out"))).alias("_exists_if_present"),
-        *[F.max(F.when(F.col("_variant"), F.col(f"_out_{c}"))).alias(f"_outT_{c}") for c in columns],
-        *[F.max(F.when(~F.col("_variant"), F.col(f"_out_{c}"))).alias(f"_outF_{c}") for c in columns])
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("changed_at", "change_id")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    # Presence just before each change, as far as its own chunk tells (NULL: decided by the chunk's input).
+    ev = ev.withColumn("_known_before", F.last("_marker", ignorenulls=True).over(before))
+
+    def applied(exists_before: Column) -> Column:
+        return F.when(F.col("op") == "insert", ~exists_before).otherwise(exists_before)
+
+    # 1. chunk summaries for both incoming states (row present / absent).
+    effective = {}
+    for tag, present in (("T", True), ("F", False)):
+        ok = applied(F.coalesce(F.col("_known_before"), F.lit(present)))
+        for c in columns:
+            effective[f"_{tag}_{c}"] = F.when(ok, F.col(f"_raw_{c}"))
+    stepped = ev.select(key, "_chunk", "changed_at", "change_id", "_marker", *[v.alias(k) for k, v in effective.items()])
+
+    def last_of(col: str) -> Column:
+        return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), _ord()))
+
+    chain = stepped.groupBy(key, "_chunk").agg(
+        F.max(F.col("_marker").isNotNull()).alias("_has_marker"),
+        last_of("_marker").alias("_exists_end"),
+        *[last_of(f"_T_{c}").alias(f"_outT_{c}") for c in columns],
+        *[last_of(f"_F_{c}").alias(f"_outF_{c}") for c in columns])
 
     # 2. incoming state of every chunk: a window over chunks, seeded by the base row.
     based = base.select(key, F.lit(True).alias("_in_base"), *[F.struct(F.col(c).alias("v")).alias(f"_base_{c}") for c in columns])
     chain = chain.join(based, key, "left")
-    by_key = Window.partitionBy(key).orderBy("_chunk")
-    prior = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    chain = chain.withColumn("_mk", F.when(F.col("_has_marker"), F.col("_exists_if_absent")))
-    chain = chain.withColumn("_e_in", F.coalesce(F.last("_mk", ignorenulls=True).over(prior),
+    prior = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chain = chain.withColumn("_e_in", F.coalesce(F.last("_exists_end", ignorenulls=True).over(prior),
                                                  F.coalesce(F.col("_in_base"), F.lit(False))))
     chain = chain.withColumns({f"_sel_{c}": F.when(F.col("_e_in"), F.col(f"_outT_{c}")).otherwise(F.col(f"_outF_{c}"))
                                for c in columns})
@@ -227,8 +207,9 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
         f"_in_{c}": F.coalesce(F.last(f"_sel_{c}", ignorenulls=True).over(prior), F.col(f"_base_{c}"),
                                F.struct(F.lit(None).cast(raw_types[c]["v"].dataType).alias("v")))
         for c in columns})
-    chain = chain.withColumn("_exists_after", F.when(F.col("_e_in"), F.col("_exists_if_present"))
-                             .otherwise(F.col("_exists_if_absent")))
+    chain = chain.withColumn("_exists_after", F.coalesce(F.col("_exists_end"), F.col("_e_in")))
+    chain = chain.select(key, "_chunk", "_e_in", "_exists_after", *[f"_sel_{c}" for c in columns],
+                         *[f"_in_{c}" for c in columns])
     if materialize:
         from cohortlens.sources.workspace import workspace
 
@@ -243,17 +224,17 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     untouched = base.join(last_state.select(key), key, "left_anti")
     final = untouched.unionByName(changed).select(*base.columns)
 
-    # 3. per-change images: replay each chunk from its incoming state.
-    seeded = seeds(chain, F.col("_e_in"), {c: F.col(f"_in_{c}") for c in columns})
-    order = Window.partitionBy(key, "_chunk").orderBy("_seq", "changed_at", "change_id")
-    upto_prev = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto_here = order.rowsBetween(Window.unboundedPreceding, 0)
-    step3 = _step(ev.unionByName(seeded), [key, "_chunk"], columns)
+    # 3. per-change images: each chunk replayed from its incoming state.
+    seeded = ev.join(chain.select(key, "_chunk", "_e_in", *[f"_in_{c}" for c in audit_columns]), [key, "_chunk"])
+    exists_before = F.coalesce(F.col("_known_before"), F.col("_e_in"))
+    seeded = seeded.withColumn("_exists_before", exists_before).withColumn("_applied", applied(exists_before))
     images = {}
     for c in audit_columns:
-        images[f"old_{c}"] = F.when(F.col("op") != "insert", F.last(f"_w_{c}", ignorenulls=True).over(upto_prev)["v"])
-        images[f"new_{c}"] = F.when(F.col("op") != "delete", F.last(f"_w_{c}", ignorenulls=True).over(upto_here)["v"])
-    events = (step3.withColumns(images).where(F.col("op") != "seed")
-              .select("change_id", key, "op", "changed_at", F.col("_applied").alias("applied"),
-                      F.col("_exists_before").alias("exists_before"), *images.keys()))
+        w = F.when(F.col("_applied"), F.col(f"_raw_{c}"))
+        old = F.coalesce(F.last(w, ignorenulls=True).over(before), F.col(f"_in_{c}"))["v"]
+        new = F.coalesce(F.last(w, ignorenulls=True).over(upto), F.col(f"_in_{c}"))["v"]
+        images[f"old_{c}"] = F.when(F.col("op") != "insert", old)
+        images[f"new_{c}"] = F.when(F.col("op") != "delete", new)
+    events = seeded.select("change_id", key, "op", "changed_at", F.col("_applied").alias("applied"),
+                           F.col("_exists_before").alias("exists_before"), *[v.alias(k) for k, v in images.items()])
     return final, events
