@@ -103,21 +103,24 @@ def running_decrement(df: DataFrame, start: int, step: str, order: Sequence[str
     return df.withColumn(name, F.lit(start) - F.sum(step).over(w))
 
 
-def running_total(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str], time_col: str,
-                  chunk_hours: int, name: str) -> DataFrame:
-    """Running sum of ``value`` per ``by`` in ``order`` (whose first column is ``time_col``).
+def running_total(df: DataFrame, value: str | Sequence[str], order: Sequence[str], by: Sequence[str], time_col: str,
+                  chunk_hours: int, name: str | Sequence[str]) -> DataFrame:
+    """Running sums of one or more ``value`` columns per ``by`` in ``order`` (whose first column is ``time_col``).
 
     A parallel prefix sum: rows are cut into time chunks per group, chunk
     totals are prefix-summed with a window over chunks (one row per chunk),
     and rows are summed within their chunk.  A group holding a large share
     of all rows is therefore spread over many tasks.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     hours = (F.datediff(F.to_date(time_col), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(time_col))
     rows = df.withColumn("_chunk", F.floor(hours / F.lit(chunk_hours)).cast("long"))
-    totals = rows.groupBy(*by, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    totals = rows.groupBy(*by, "_chunk").agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
     prior = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_chunk", F.coalesce(F.sum("_chunk_total").over(prior), F.lit(0)).alias("_before"))
+    offsets = totals.select(*by, "_chunk", *[F.coalesce(F.sum(f"_total{i}").over(prior), F.lit(0)).alias(f"_before{i}")
+                                             for i in range(len(values))])
     within = Window.partitionBy(*by, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.join(offsets, [*by, "_chunk"])
-            .withColumn(name, F.col("_before") + F.sum(value).over(within))
-            .drop("_chunk", "_before"))
+    out = rows.join(offsets, [*by, "_chunk"]).withColumns(
+        {n: F.col(f"_before{i}") + F.sum(v).over(within) for i, (v, n) in enumerate(zip(values, names))})
+    return out.drop("_chunk", *[f"_before{i}" for i in range(len(values))])

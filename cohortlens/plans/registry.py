@@ -226,8 +226,8 @@ def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunk_h
     cost = F.when(F.col("op") == "delete", F.lit(1)).otherwise(F.greatest(members, F.lit(1)))
     steps = parsed.select("participant_id", "change_id", "changed_at", cost.alias("step"), F.lit(1).alias("_one"))
     order = ["changed_at", "change_id"]
-    with_sum = running_total(steps, "step", order, ["participant_id"], "changed_at", chunk_hours, "_spent")
-    with_no = running_total(with_sum, "_one", order, ["participant_id"], "changed_at", chunk_hours, "step_no")
+    with_no = running_total(steps, ["step", "_one"], order, ["participant_id"], "changed_at", chunk_hours,
+                            ["_spent", "step_no"])
     return with_no.select("participant_id", F.col("step_no").cast("long").alias("step_no"), "change_id", "changed_at",
                           "step", (F.lit(start) - F.col("_spent")).cast("long").alias("value"),
                           F.col("step").cast("long").alias("value_drop"))

@@ -44,7 +44,7 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
                       chunk_hours: int = 24) -> None:
     """Upsert one micro-batch of raw change messages (see the module docstring)."""
     raw_cols = [f.name for f in schema_of("demographics_changes").fields]
-    parsed = parse_changes(changes.select(*raw_cols), payload_fields)
+    parsed = parse_changes(changes.select(*raw_cols), payload_fields).drop("payload", "source", "received_at")
     earlier = _batches_before(spark, f"{root}/applied", batch_id)
     if earlier is not None:
         parsed = parsed.join(earlier.select("change_id"), "change_id", "left_anti")
@@ -52,27 +52,25 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     try:
         (parsed.where(F.col("reason").isNotNull()).select("change_id", key, "operation", "reason")
          .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}"))
-        fresh = parsed.where(F.col("reason").isNull()).select(*raw_cols)
-        fresh.write.mode("overwrite").parquet(f"{root}/applied/batch={batch_id}")
-        history = spark.read.parquet(f"{root}/applied").where(F.col("batch") <= batch_id).drop("batch")
-        touched = spark.read.parquet(f"{root}/applied/batch={batch_id}").select(key).distinct()
-        history = history.join(touched, key, "left_semi")
-        final, events = replay_changes(base.join(touched, key, "left_semi"), parse_changes(history, payload_fields),
-                                       key, list(payload_fields), chunk_hours, audited)
-        versions = [v for v in committed_versions(spark, f"{root}/table") if v < batch_id + 1]
-        previous = (read_version(spark, f"{root}/table", versions[-1]).select(*base.columns) if versions else base)
-        table = previous.join(touched, key, "left_anti").unionByName(final).withColumns(derived)
-        write_version(table, f"{root}/table", version=batch_id + 1)
-        new_ids = spark.read.parquet(f"{root}/applied/batch={batch_id}").select("change_id")
-        audit = events.where(F.col("applied")).join(new_ids, "change_id", "left_semi")
-        prior_rows = 0
-        earlier_audit = _batches_before(spark, f"{root}/audit", batch_id)
-        if earlier_audit is not None:
-            prior_rows = earlier_audit.count()
-        numbered = number_rows(audit, ["changed_at", "change_id"], "_n").withColumn("log_id", F.col("_n") + prior_rows).drop("_n")
-        numbered.write.mode("overwrite").parquet(f"{root}/audit/batch={batch_id}")
+        # The store keeps parsed valid changes, so replays never parse a payload twice.
+        parsed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{root}/applied/batch={batch_id}")
     finally:
         parsed.unpersist()
+    fresh = spark.read.parquet(f"{root}/applied/batch={batch_id}")
+    touched = fresh.select(key).distinct()
+    history = (spark.read.parquet(f"{root}/applied").where(F.col("batch") <= batch_id).drop("batch")
+               .join(touched, key, "left_semi"))
+    final, events = replay_changes(base.join(touched, key, "left_semi"), history, key, list(payload_fields),
+                                   chunk_hours, audited, materialize=True)
+    versions = [v for v in committed_versions(spark, f"{root}/table") if v <= batch_id]
+    previous = read_version(spark, f"{root}/table", versions[-1]).select(*base.columns) if versions else base
+    table = previous.join(touched, key, "left_anti").unionByName(final).withColumns(derived)
+    write_version(table, f"{root}/table", version=batch_id + 1)
+    audit = events.where(F.col("applied")).join(fresh.select("change_id"), "change_id", "left_semi")
+    earlier_audit = _batches_before(spark, f"{root}/audit", batch_id)
+    prior_rows = earlier_audit.count() if earlier_audit is not None else 0
+    numbered = number_rows(audit, ["changed_at", "change_id"], "_n").withColumn("log_id", F.col("_n") + prior_rows).drop("_n")
+    numbered.write.mode("overwrite").parquet(f"{root}/audit/batch={batch_id}")
 
 
 def run_change_stream(spark: SparkSession, feed_path: str, base: DataFrame, root: str, payload_fields: dict,
