@@ -1,10 +1,12 @@
 """Column expressions.  Every function returns a native Spark Column."""
 
-from cohortlens.functions.dates import calendar_name, date_parts, days_between, is_weekend, shift_date, weekday_sunday0
+from cohortlens.functions.dates import (
+    calendar_name, date_parts, days_between, is_weekend, month_name, shift_date, weekday_sunday0, years_before,
+)
 from cohortlens.functions.json import json_field
 from cohortlens.functions.logic import classify, recode
 from cohortlens.functions.numeric import (
-    bucket_by_thresholds, div_round, exact, int_div, percent_change, round_half_even, round_half_up, row_mean,
+    bucket_by_thresholds, div_round, exact, int_div, percent_change, round_half_even, round_half_up, round_to, row_mean,
     safe_correlation,
 )
 from cohortlens.functions.random import random_digits, random_int, uniform_hash
@@ -14,7 +16,7 @@ from cohortlens.functions.text import (
 
 __all__ = [
     "bucket_by_thresholds", "div_round", "exact", "calendar_name", "classify", "concat_text", "date_parts", "days_between", "drug_key",
-    "fill_blank", "group_label", "int_div", "is_weekend", "json_field", "normalize_text", "percent_change",
-    "position_of", "random_digits", "random_int", "recode", "round_half_even", "round_half_up", "row_mean",
-    "safe_correlation", "shift_date", "slice_text", "uniform_hash", "weekday_sunday0", "weeks_days_to_days",
+    "fill_blank", "group_label", "int_div", "is_weekend", "json_field", "month_name", "normalize_text", "percent_change",
+    "position_of", "random_digits", "random_int", "recode", "round_half_even", "round_half_up", "round_to", "row_mean",
+    "safe_correlation", "shift_date", "slice_text", "uniform_hash", "weekday_sunday0", "weeks_days_to_days", "years_before",
 ]

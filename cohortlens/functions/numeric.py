@@ -88,3 +88,8 @@ def div_round(num: str | Column, den: str | Column, scale: int) -> Column:
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     unit = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(Decimal(1))
     return F.when(d == 0, F.lit(None)).otherwise((sign * q).cast("decimal(38,0)") * unit).cast(f"decimal(38,{scale})")
+
+
+def round_to(col: str | Column, scale: int = 0, mode: str = "half_up") -> Column:
+    """Round to ``scale`` decimals: ``half_up`` (away from zero) or ``half_even``."""
+    return round_half_even(col, scale) if mode == "half_even" else round_half_up(col, scale)

@@ -238,3 +238,35 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     events = seeded.select("change_id", key, "op", "changed_at", F.col("_applied").alias("applied"),
                            F.col("_exists_before").alias("exists_before"), *[v.alias(k) for k, v in images.items()])
     return final, events
+
+
+def reject_duplicate_keys(table: DataFrame, incoming: DataFrame, key: str,
+                          order: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+    """Split a batch of inserts into accepted and rejected rows (a primary-key check).
+
+    A row is rejected when its key already exists in ``table`` or an earlier
+    row of the batch (in ``order``) has the same key.  Accepted plus
+    rejected equals the batch.  The first row per key is found with an
+    aggregate (``min_by``), not a window, so a repeated key is reduced
+    map-side.
+    """
+    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    firsts = incoming.groupBy(key).agg(F.min(ordering).alias("_first"))
+    tagged = (incoming.withColumn("_ord", ordering).join(firsts, key, "left")
+              .join(table.select(key).distinct().withColumn("_exists", F.lit(True)), key, "left"))
+    rejected_cond = F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_ord") != F.col("_first"))
+    cols = incoming.columns
+    return (tagged.where(~rejected_cond).select(*cols), tagged.where(rejected_cond).select(*cols))
+
+
+def audit_changes(table: DataFrame, changes: DataFrame, key: str, fields: Mapping[str, str],
+                  audited: Sequence[str], chunk_hours: int = 24) -> DataFrame:
+    """Log every applied change of a feed with its operation, time and before/after images.
+
+    ``changes`` is a raw feed (``change_id``, ``key``, ``operation``,
+    ``changed_at``, ``payload``); it is classified with :func:`parse_changes`
+    and replayed onto ``table``.  Rows come out unnumbered; number them with
+    ``windows.number_rows`` on (``changed_at``, ``change_id``).
+    """
+    _, events = replay_changes(table, parse_changes(changes, fields), key, list(fields), chunk_hours, audited)
+    return events.where(F.col("applied"))

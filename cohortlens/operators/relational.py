@@ -1,0 +1,83 @@
+"""Relational building blocks: projection, filters, casts, set operations and chained steps.
+
+These are the plain DataFrame forms of SELECT lists, WHERE clauses,
+``HAVING`` on keys, ``UNION`` and CTE chains.  Filters stay declarative so
+Catalyst pushes them into the Parquet scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, *exprs: str | Column) -> DataFrame:
+    """Choose, rename and compute columns (``*`` keeps all)."""
+    return df.select(*exprs)
+
+
+def filter_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` is true (NULL counts as false)."""
+    return df.where(cond)
+
+
+def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where none of ``cols`` is NULL."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Inclusive range on numbers or dates (dates given as ISO text are cast to ``date``)."""
+    c = F.col(col)
+    if isinstance(lo, str):
+        lo, hi = F.lit(lo).cast("date"), F.lit(hi).cast("date")
+    return df.where(c.between(lo, hi))
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Membership in a literal list."""
+    return df.where(F.col(col).isin(*values))
+
+
+def filter_like(df: DataFrame, col: str, pattern: str, ignore_case: bool = False) -> DataFrame:
+    """SQL ``LIKE`` (or ``ILIKE``) pattern match."""
+    c = F.col(col)
+    return df.where(c.ilike(pattern) if ignore_case else c.like(pattern))
+
+
+def cast_to(col: str | Column, dtype: str) -> Column:
+    """Cast to a type; casts to integer types round half away from zero first (SQL semantics)."""
+    c = F.col(col) if isinstance(col, str) else col
+    if dtype in ("int", "integer", "bigint", "long", "smallint"):
+        return F.round(c, 0).cast(dtype)
+    return c.cast(dtype)
+
+
+def keys_having(df: DataFrame, key: str, cond: Column) -> DataFrame:
+    """Distinct keys meeting a condition on the key itself (``GROUP BY key HAVING cond``)."""
+    return df.select(key).distinct().where(cond)
+
+
+def distinct_count_by(df: DataFrame, keys: Sequence[str | Column], col: str, name: str = "distinct_count") -> DataFrame:
+    """Exact distinct count of ``col`` per key."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """``UNION``: rows of all inputs by column name, duplicates removed."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out.distinct()
+
+
+def pipeline(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply named steps in order (the DataFrame form of a chain of CTEs)."""
+    for step in steps:
+        df = df.transform(step)
+    return df

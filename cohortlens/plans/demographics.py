@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import classify, div_round, exact, group_label, normalize_text, random_int
+from cohortlens.functions import div_round, exact, group_label, normalize_text
 from cohortlens.operators.aggregates import band_counts, count_by
 from cohortlens.operators.changes import add_derived_column, restricted_extract as _restricted
 from cohortlens.operators.dedup import distinct_rows, find_duplicates
 from cohortlens.operators.joins import join_inner, join_semi
 from cohortlens.operators.ordering import sample_k, top_k
+from cohortlens.operators.routines import impute_in_band
 from cohortlens.operators.windows import dense_rank_by, number_rows
 from cohortlens.plans import sqltext as S
 from cohortlens.sources import scan
@@ -220,9 +221,8 @@ def age_imputation(spark: SparkSession, data_dir: str, seed: int = 7, as_of_year
     partitioning.  ``demographics`` is written with the two new columns.
     """
     d = scan(spark, data_dir, "demographics")
-    age = classify([(F.col("age_above_30") == flag, random_int(F.col("participant_id"), lo, hi, seed))
-                    for flag, lo, hi in AGE_BANDS], F.lit(None).cast("int")).cast("int")
-    out = d.withColumn("age", age).withColumn("birth_year", (F.lit(as_of_year) - F.col("age")).cast("int"))
+    out = impute_in_band(d, "participant_id", "age_above_30", {flag: (lo, hi) for flag, lo, hi in AGE_BANDS},
+                         seed, as_of_year)
     path = f"{job_dir(spark, 'age_imputation', data_dir)}/demographics"
     write_version(out, path, version=1)
     return read_version(spark, path, 1).select("participant_id", "age", "birth_year")

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import classify, div_round, drug_key, exact, fill_blank, position_of
+from cohortlens.functions import classify, div_round, drug_key, fill_blank, position_of
 from cohortlens.operators.aggregates import count_by
 from cohortlens.operators.changes import add_derived_column, update_where
+from cohortlens.operators.routines import convert_and_flag, screen_by_mean
 from cohortlens.plans import sqltext as S
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import materialize, read_version, write_version
@@ -224,17 +225,10 @@ def hba1c_to_dcct(col: str = "hba1c_v1"):
 
 
 def hba1c_conversion_status(spark: SparkSession, data_dir: str, attention_at: str = "5.9") -> DataFrame:
-    """Visit-1 HbA1c converted to percent and labelled against the attention limit."""
-    from decimal import Decimal
-
-    from cohortlens.functions.logic import classify as _classify
-
+    """Visit-1 HbA1c converted to percent (``0.0915 * x + 2.15``, exact) and labelled against the attention limit."""
     g = scan(spark, data_dir, "glucose_tests")
-    dcct = hba1c_to_dcct()
-    status = _classify([(dcct >= F.lit(Decimal(attention_at)), "Requires Attention"),
-                        (F.col("hba1c_v1").isNull(), "No data")], "Normal")
-    return g.select("participant_id", F.col("hba1c_v1").alias("hba1c_v1_ifcc_value"),
-                    dcct.alias("hba1c_v1_dcct_value"), status.alias("hba1c_v1_status"))
+    return convert_and_flag(g, "hba1c_v1", "0.0915", "2.15", attention_at,
+                            names=("hba1c_v1_ifcc_value", "hba1c_v1_dcct_value", "hba1c_v1_status"))
 
 
 HBA1C_CONVERSION_STATUS_SQL = """
@@ -248,13 +242,8 @@ FROM glucose_tests
 
 def ogtt_screening(spark: SparkSession, data_dir: str, threshold: str = "7.78") -> DataFrame:
     """Complete glucose tolerance tests labelled by their 2-dp mean against ``threshold``."""
-    from decimal import Decimal
-
-    g = scan(spark, data_dir, "glucose_tests").where(
-        F.col("ogtt_0h").isNotNull() & F.col("ogtt_1h").isNotNull() & F.col("ogtt_2h").isNotNull())
-    mean = div_round(exact("ogtt_0h") + exact("ogtt_1h") + exact("ogtt_2h"), F.lit(3), 2)
-    status = F.when(mean > F.lit(Decimal(threshold)), "suspected").otherwise("not suspected")
-    return g.select("participant_id", mean.cast("double").alias("ogtt_mean"), status.alias("status"))
+    g = scan(spark, data_dir, "glucose_tests")
+    return screen_by_mean(g, ["ogtt_0h", "ogtt_1h", "ogtt_2h"], threshold, names=("ogtt_mean", "status"))
 
 
 OGTT_SCREENING_SQL = f"""

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import (
-    calendar_name, classify, date_parts, days_between, div_round, exact, is_weekend, recode, shift_date,
+    calendar_name, classify, date_parts, days_between, div_round, exact, is_weekend, shift_date,
     weeks_days_to_days,
 )
 from cohortlens.operators.aggregates import composite_score, count_by, most_common
-from cohortlens.operators.joins import date_offset_pairs, join_cohort, join_inner, join_semi
+from cohortlens.operators.joins import date_offset_pairs, join_inner, join_semi
+from cohortlens.operators.routines import cohort_outcomes
 from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.ordering import top_k
 from cohortlens.operators.windows import number_rows
@@ -337,11 +338,11 @@ def gdm_birth_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     One four-table join over all GDM participants at once (the set-based
     form of calling a per-participant function for each of them).
     """
-    tables = [scan(spark, data_dir, "glucose_tests").where(gdm()).select("participant_id", "diagnosed_gdm"),
-              scan(spark, data_dir, "pregnancy_info").select("participant_id", "still_birth"),
-              scan(spark, data_dir, "infant_outcomes").select("participant_id", "birth_weight", "apgar_1_min", "apgar_3_min"),
-              scan(spark, data_dir, "screening").select("participant_id", "previous_gdm")]
-    rows = join_cohort(tables, "participant_id")
+    cohort = scan(spark, data_dir, "glucose_tests").where(gdm()).select("participant_id", "diagnosed_gdm")
+    rows = cohort_outcomes(cohort, [
+        scan(spark, data_dir, "pregnancy_info").select("participant_id", "still_birth"),
+        scan(spark, data_dir, "infant_outcomes").select("participant_id", "birth_weight", "apgar_1_min", "apgar_3_min"),
+        scan(spark, data_dir, "screening").select("participant_id", "previous_gdm")])
     return rows.select("participant_id", "previous_gdm", F.col("diagnosed_gdm").alias("current_gdm"), "birth_weight",
                        F.col("apgar_1_min").alias("apgar1"), F.col("apgar_3_min").alias("apgar3"), "still_birth")
 

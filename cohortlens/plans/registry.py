@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import json_field, normalize_text, random_digits
+from cohortlens.functions import json_field, normalize_text
 from cohortlens.operators.changes import block_deletes, parse_changes, replay_changes
+from cohortlens.operators.routines import generate_codes
 from cohortlens.operators.windows import number_rows, running_total
-from cohortlens.plans import sqltext as S
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, write_version
 from cohortlens.sources.workspace import job_dir, workspace
@@ -203,13 +203,7 @@ def participant_codes(spark: SparkSession, data_dir: str, width: int = 16, seed:
     ids = (scan(spark, data_dir, "demographics_changes").select("participant_id")
            .where(F.col("participant_id").isNotNull()).distinct())
     enrolled = scan(spark, data_dir, "demographics").select("participant_id").distinct().withColumn("_enrolled", F.lit(True))
-    rows = ids.join(enrolled, "participant_id", "left")
-    text = F.col("participant_id").cast("string")
-    pad = F.greatest(F.lit(width) - F.length(text), F.lit(0))
-    valid = F.coalesce(F.col("_enrolled"), F.lit(False))
-    code = F.when(valid, F.concat(text, random_digits(F.col("participant_id"), pad, seed)))
-    added = F.when(valid, pad).otherwise(F.lit(0)).cast("int")
-    return rows.select("participant_id", code.alias("generated_code"), added.alias("characters_added"))
+    return generate_codes(ids.join(enrolled, "participant_id", "left"), "participant_id", width, F.col("_enrolled"), seed)
 
 
 def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunk_hours: int = 24) -> DataFrame:
