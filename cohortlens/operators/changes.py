@@ -10,7 +10,9 @@ Replay is a fold over each key's changes in order.  A key may receive a
 large share of all changes, so the fold is not done by gathering a key's
 changes into one task.  It is a parallel prefix scan instead:
 
-1. changes are cut into time chunks per key; within a chunk a window finds
+1. changes are cut into chunks that are contiguous runs of each key's
+   order (a range partitioning on key and event order, so a hot key spans
+   many chunks); within a chunk a window finds
    what each change knows about presence from earlier changes of the same
    chunk, and one aggregate per (key, chunk) summarises the chunk for both
    possible incoming states (row present or absent);
@@ -32,6 +34,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.windows import ordered_chunks
+
 VALID_OPERATIONS = ("insert", "update", "delete")
 
 # Row-level outcome labels of a change that cannot be applied.
@@ -145,7 +149,7 @@ def _ord() -> Column:
 
 
 def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields: Sequence[str],
-                   chunk_hours: int = 24, audit_columns: Sequence[str] = (),
+                   chunks: int | None = None, audit_columns: Sequence[str] = (),
                    materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply valid parsed changes to ``base`` (unique ``key``) in order of ``changed_at``, then ``change_id``.
 
@@ -161,13 +165,11 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     """
     columns = [c for c in base.columns if c != key]
     valid = parsed.where(F.col("reason").isNull())
-    hours = (F.datediff(F.to_date("changed_at"), F.lit("1970-01-01").cast("date")).cast("long") * 24
-             + F.hour("changed_at"))
     writes = _writes(columns, payload_fields, {c: base.schema[c].dataType for c in columns})
     marker = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    ev = valid.select(key, "change_id", "changed_at", "op", marker.alias("_marker"),
-                      F.floor(hours / F.lit(chunk_hours)).cast("long").alias("_chunk"),
-                      *[w.alias(f"_raw_{c}") for c, w in writes.items()])
+    ev = ordered_chunks(valid.select(key, "change_id", "changed_at", "op", marker.alias("_marker"),
+                                     *[w.alias(f"_raw_{c}") for c, w in writes.items()]),
+                        [key], ["changed_at", "change_id"], chunks)
     raw_types = {c: ev.schema[f"_raw_{c}"].dataType for c in columns}
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("changed_at", "change_id")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -260,7 +262,7 @@ def reject_duplicate_keys(table: DataFrame, incoming: DataFrame, key: str,
 
 
 def audit_changes(table: DataFrame, changes: DataFrame, key: str, fields: Mapping[str, str],
-                  audited: Sequence[str], chunk_hours: int = 24) -> DataFrame:
+                  audited: Sequence[str], chunks: int | None = None) -> DataFrame:
     """Log every applied change of a feed with its operation, time and before/after images.
 
     ``changes`` is a raw feed (``change_id``, ``key``, ``operation``,
@@ -268,5 +270,5 @@ def audit_changes(table: DataFrame, changes: DataFrame, key: str, fields: Mappin
     and replayed onto ``table``.  Rows come out unnumbered; number them with
     ``windows.number_rows`` on (``changed_at``, ``change_id``).
     """
-    _, events = replay_changes(table, parse_changes(changes, fields), key, list(fields), chunk_hours, audited)
+    _, events = replay_changes(table, parse_changes(changes, fields), key, list(fields), chunks, audited)
     return events.where(F.col("applied"))

@@ -103,19 +103,39 @@ def running_decrement(df: DataFrame, start: int, step: str, order: Sequence[str
     return df.withColumn(name, F.lit(start) - F.sum(step).over(w))
 
 
-def running_total(df: DataFrame, value: str | Sequence[str], order: Sequence[str], by: Sequence[str], time_col: str,
-                  chunk_hours: int, name: str | Sequence[str]) -> DataFrame:
-    """Running sums of one or more ``value`` columns per ``by`` in ``order`` (whose first column is ``time_col``).
-
-    A parallel prefix sum: rows are cut into time chunks per group, chunk
-    totals are prefix-summed with a window over chunks (one row per chunk),
-    and rows are summed within their chunk.  A group holding a large share
-    of all rows is therefore spread over many tasks.
+def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], chunks: int | None = None,
+                   name: str = "_chunk") -> DataFrame:
+    """Cut rows into chunks that are contiguous runs of the order ``(*by, *order)``.
+
+    Rows are range-partitioned on the full key, so a group larger than a
+    partition is spread over consecutive chunks (a hot group is split, even
+    if all its rows share one timestamp) and chunk ids increase along each
+    group's order.  Range boundaries are sampled per evaluation, so the
+    chunked rows are checkpointed once and every later use sees the same
+    chunks.
+    """
+    from cohortlens.sources.workspace import workspace
+
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(n, *[*by, *order]).withColumn(name, F.spark_partition_id().cast("long"))
+    workspace(spark)
+    return out.checkpoint(eager=True)
+
+
+def running_total(df: DataFrame, value: str | Sequence[str], order: Sequence[str], by: Sequence[str],
+                  name: str | Sequence[str], chunks: int | None = None) -> DataFrame:
+    """Running sums of one or more ``value`` columns per ``by`` in ``order`` (a total order within a group).
+
+    A parallel prefix sum: rows are cut into ordered chunks
+    (:func:`ordered_chunks`), chunk totals are prefix-summed with a window
+    over chunks (one row per chunk and group), and rows are summed within
+    their chunk.  A group holding a large share of all rows is therefore
+    spread over many tasks.
     """
     values = [value] if isinstance(value, str) else list(value)
     names = [name] if isinstance(name, str) else list(name)
-    hours = (F.datediff(F.to_date(time_col), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(time_col))
-    rows = df.withColumn("_chunk", F.floor(hours / F.lit(chunk_hours)).cast("long"))
+    rows = ordered_chunks(df, by, order, chunks)
     totals = rows.groupBy(*by, "_chunk").agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
     prior = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_chunk", *[F.coalesce(F.sum(f"_total{i}").over(prior), F.lit(0)).alias(f"_before{i}")

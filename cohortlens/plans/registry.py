@@ -76,7 +76,7 @@ SELECT change_id, participant_id, operation, reason FROM r WHERE reason IS NOT N
 """
 
 
-def replay_feed(spark: SparkSession, data_dir: str, chunk_hours: int = 24,
+def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None,
                 materialize: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay the valid feed onto ``demographics``: ``(final table, per-change events, parsed feed)``.
 
@@ -88,7 +88,7 @@ def replay_feed(spark: SparkSession, data_dir: str, chunk_hours: int = 24,
         workspace(spark)
         parsed = parsed.checkpoint(eager=True)
     base = scan(spark, data_dir, "demographics")
-    final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunk_hours, AUDITED,
+    final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunks, AUDITED,
                                    materialize=materialize)
     if materialize:
         events = events.checkpoint(eager=True)
@@ -113,7 +113,7 @@ def audit_rows(events: DataFrame) -> DataFrame:
                            *[f"{s}_{c}" for c in AUDITED for s in ("old", "new")], "changed_date")
 
 
-def demographics_change_apply(spark: SparkSession, data_dir: str, chunk_hours: int = 24) -> DataFrame:
+def demographics_change_apply(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
     """Apply the change feed to ``demographics`` and write the results of the batch.
 
     Writes, under the job folder, a new ``demographics`` version (never the
@@ -122,7 +122,7 @@ def demographics_change_apply(spark: SparkSession, data_dir: str, chunk_hours: i
     replay of the same feed rewrites the same files.  Returns the new table
     with the derived ``high_risk_pregnancy`` flag.
     """
-    final, events, parsed = replay_feed(spark, data_dir, chunk_hours, materialize=True)
+    final, events, parsed = replay_feed(spark, data_dir, chunks, materialize=True)
     root = job_dir(spark, "demographics_change_apply", data_dir)
     batch = parsed.agg(F.max("change_id")).first()[0] or 0
     write_version(final.withColumn("high_risk_pregnancy", high_risk_pregnancy()), f"{root}/demographics", version=batch)
@@ -206,13 +206,13 @@ def participant_codes(spark: SparkSession, data_dir: str, width: int = 16, seed:
     return generate_codes(ids.join(enrolled, "participant_id", "left"), "participant_id", width, F.col("_enrolled"), seed)
 
 
-def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunk_hours: int = 24) -> DataFrame:
+def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunks: int | None = None) -> DataFrame:
     """Per participant, an edit allowance that starts at ``start`` and drops with every valid change.
 
     Each change is a numbered step (in ``changed_at``, then ``change_id``
     order) that costs the number of payload members it sets (at least 1).
     The output shows each step's cost, the value after it and the drop from
-    the previous value.  Running sums use time chunks, so a participant
+    the previous value.  Running sums use ordered chunks, so a participant
     with a large share of the feed is not summed in one task.
     """
     parsed = parsed_changes(spark, data_dir).where(F.col("reason").isNull())
@@ -220,8 +220,7 @@ def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunk_h
     cost = F.when(F.col("op") == "delete", F.lit(1)).otherwise(F.greatest(members, F.lit(1)))
     steps = parsed.select("participant_id", "change_id", "changed_at", cost.alias("step"), F.lit(1).alias("_one"))
     order = ["changed_at", "change_id"]
-    with_no = running_total(steps, ["step", "_one"], order, ["participant_id"], "changed_at", chunk_hours,
-                            ["_spent", "step_no"])
+    with_no = running_total(steps, ["step", "_one"], order, ["participant_id"], ["_spent", "step_no"], chunks)
     return with_no.select("participant_id", F.col("step_no").cast("long").alias("step_no"), "change_id", "changed_at",
                           "step", (F.lit(start) - F.col("_spent")).cast("long").alias("value"),
                           F.col("step").cast("long").alias("value_drop"))

@@ -41,7 +41,7 @@ def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, base: DataFrame, root: str,
                       payload_fields: dict, audited: tuple, derived: dict, key: str = "participant_id",
-                      chunk_hours: int = 24) -> None:
+                      chunks: int | None = None) -> None:
     """Upsert one micro-batch of raw change messages (see the module docstring)."""
     raw_cols = [f.name for f in schema_of("demographics_changes").fields]
     parsed = parse_changes(changes.select(*raw_cols), payload_fields).drop("payload", "source", "received_at")
@@ -61,7 +61,7 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     history = (spark.read.parquet(f"{root}/applied").where(F.col("batch") <= batch_id).drop("batch")
                .join(touched, key, "left_semi"))
     final, events = replay_changes(base.join(touched, key, "left_semi"), history, key, list(payload_fields),
-                                   chunk_hours, audited, materialize=True)
+                                   chunks, audited, materialize=True)
     versions = [v for v in committed_versions(spark, f"{root}/table") if v <= batch_id]
     previous = read_version(spark, f"{root}/table", versions[-1]).select(*base.columns) if versions else base
     table = previous.join(touched, key, "left_anti").unionByName(final).withColumns(derived)

@@ -77,9 +77,9 @@ def test_audit_log_images_and_order(spark, feed_dir, expected):
                     assert _close(want, got)
 
 
-def test_replay_does_not_depend_on_chunk_size(spark, tiny_dir):
-    a, _, _ = R.replay_feed(spark, tiny_dir, chunk_hours=1)
-    b, _, _ = R.replay_feed(spark, tiny_dir, chunk_hours=24 * 365)
+def test_replay_does_not_depend_on_chunk_count(spark, tiny_dir):
+    a, _, _ = R.replay_feed(spark, tiny_dir, chunks=1)
+    b, _, _ = R.replay_feed(spark, tiny_dir, chunks=64)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -97,7 +97,7 @@ def test_hot_key_history_is_replayed_exactly(spark):
     feed = spark.createDataFrame(rows, "change_id bigint, participant_id bigint, operation string, changed_at string, payload string") \
         .withColumn("changed_at", F.to_timestamp_ntz("changed_at"))
     parsed = parse_changes(feed, {"ethnicity": "string", "age_above_30": "int"})
-    final, events = replay_changes(base, parsed, "participant_id", ["ethnicity", "age_above_30"], chunk_hours=6)
+    final, events = replay_changes(base, parsed, "participant_id", ["ethnicity", "age_above_30"], chunks=16)
     got = {r.participant_id: (r.ethnicity, r.age_above_30) for r in final.collect()}
     assert got == {1: ("Mixed", None), 2: ("Asian", 1)}
     status = {r.change_id: r.applied for r in events.collect()}
@@ -122,3 +122,21 @@ def test_quarantine_reasons(spark):
                        5: "bad_payload", 6: None, 7: "bad_payload", 8: None}
     heights = {r.change_id: r.height_m__value for r in parsed.collect()}
     assert heights[8] == 1.63
+
+
+def test_hot_key_with_one_timestamp_is_split_over_chunks(spark):
+    # Made-up feed for the test: 400 updates of one key at the same instant, ordered by change_id only.
+    base = spark.createDataFrame([(1, 0)], "participant_id bigint, age_above_30 int")
+    rows = [(i, 1, "Update", f'{{"age_above_30": {i % 2}}}') for i in range(1, 401)]
+    feed = (spark.createDataFrame(rows, "change_id bigint, participant_id bigint, operation string, payload string")
+            .withColumn("changed_at", F.lit("2016-05-01 10:00:00").cast("timestamp_ntz")))
+    parsed = parse_changes(feed, {"age_above_30": "int"})
+    from cohortlens.operators.windows import ordered_chunks
+
+    chunked = ordered_chunks(parsed, ["participant_id"], ["changed_at", "change_id"], 8)
+    assert chunked.select("_chunk").distinct().count() > 4
+    final, events = replay_changes(base, parsed, "participant_id", ["age_above_30"], chunks=8,
+                                   audit_columns=["age_above_30"])
+    assert [tuple(r) for r in final.collect()] == [(1, 0)]
+    images = {r.change_id: (r.old_age_above_30, r.new_age_above_30) for r in events.collect()}
+    assert images[1] == (0, 1) and images[2] == (1, 0) and images[400] == (1, 0)

@@ -53,7 +53,7 @@ def test_running_total_matches_a_window(spark):
     df = spark.range(0, 500).select((F.col("id") % 3).alias("g"), F.col("id"),
                                     F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("t"),
                                     (F.col("id") % 5).alias("v"))
-    got = running_total(df, "v", ["t", "id"], ["g"], "t", 5, "s").select("id", "s")
+    got = running_total(df, "v", ["t", "id"], ["g"], "s", chunks=7).select("id", "s")
     from pyspark.sql import Window
     want = df.select("id", F.sum("v").over(Window.partitionBy("g").orderBy("t", "id")).alias("s"))
     assert got.exceptAll(want).count() == 0
