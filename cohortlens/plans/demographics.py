@@ -363,3 +363,20 @@ def body_composition_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 BODY_COMPOSITION_DEDUP_SQL = """
 SELECT participant_id, count(*) AS duplicate_count FROM body_compositions GROUP BY participant_id HAVING count(*) > 1
 """
+
+
+def gdm_rate_by_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ethnicity group: participants with a known diagnosis, those with GDM, and the GDM rate (percent, 2 dp)."""
+    rows = _demo_glucose(spark, data_dir).where(F.col("diagnosed_gdm").isin(0, 1))
+    n = F.count(F.lit(1))
+    return rows.groupBy(group_label("ethnicity").alias("ethnicity")).agg(
+        n.alias("participants"), F.count_if(gdm()).alias("gdm_count"),
+        div_round(F.count_if(gdm()) * 100, n, 2).cast("decimal(10,2)").alias("gdm_rate_percent"))
+
+
+GDM_RATE_BY_ETHNICITY_SQL = f"""
+SELECT {S.group_label('ethnicity')} AS ethnicity, count(*) AS participants,
+       count(*) FILTER (WHERE diagnosed_gdm = 1) AS gdm_count,
+       CAST({S.div_round("100 * count(*) FILTER (WHERE diagnosed_gdm = 1)", "count(*)", 2)} AS DECIMAL(10,2)) AS gdm_rate_percent
+FROM demographics d JOIN glucose_tests g USING (participant_id) WHERE diagnosed_gdm IN (0, 1) GROUP BY 1
+"""

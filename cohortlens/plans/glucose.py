@@ -270,3 +270,31 @@ def gdm_cohort_materialize(spark: SparkSession, data_dir: str, refresh: bool = T
 
 
 GDM_COHORT_MATERIALIZE_SQL = "SELECT participant_id FROM glucose_tests WHERE diagnosed_gdm = 1"
+
+
+def therapy_group():
+    """``on therapy``, ``no therapy`` or ``unknown`` from the glucose-lowering therapy flag."""
+    return classify([(F.col("glucose_lowering_therapy") == 1, "on therapy"),
+                     (F.col("glucose_lowering_therapy") == 0, "no therapy")], "unknown")
+
+
+def hba1c_trend_by_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GDM participants per HbA1c trend status and therapy group: does treatment go with regression?"""
+    g = scan(spark, data_dir, "glucose_tests").where(gdm())
+    return count_by(g, therapy_group().alias("therapy"), hba1c_trend().alias("status"), name="participant_count")
+
+
+HBA1C_TREND_BY_THERAPY_SQL = """
+SELECT CASE WHEN glucose_lowering_therapy = 1 THEN 'on therapy' WHEN glucose_lowering_therapy = 0 THEN 'no therapy'
+            ELSE 'unknown' END AS therapy,
+  CASE
+    WHEN hba1c_v2 IS NULL AND hba1c_v3 IS NULL THEN 'INSUFFICIENT DATA'
+    WHEN hba1c_v3 IS NOT NULL AND (hba1c_v3 > hba1c_v1 OR hba1c_v3 > hba1c_v2) THEN 'Progression'
+    WHEN hba1c_v3 IS NOT NULL AND hba1c_v1 IS NOT NULL AND hba1c_v3 < hba1c_v1
+         AND (hba1c_v2 IS NULL OR hba1c_v3 < hba1c_v2) THEN 'Regression'
+    WHEN hba1c_v3 IS NULL AND hba1c_v2 > hba1c_v1 THEN 'Progression'
+    WHEN hba1c_v3 IS NULL AND hba1c_v2 < hba1c_v1 THEN 'Regression'
+    ELSE 'STABLE' END AS status,
+  count(*) AS participant_count
+FROM glucose_tests WHERE diagnosed_gdm = 1 GROUP BY 1, 2
+"""

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import json_field, normalize_text
+from cohortlens.functions import div_round, json_field, normalize_text
 from cohortlens.operators.changes import block_deletes, parse_changes, replay_changes
 from cohortlens.operators.routines import generate_codes
+from cohortlens.plans import sqltext as S
 from cohortlens.operators.windows import number_rows, running_total
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, write_version
@@ -248,3 +249,36 @@ def change_stream_from(spark: SparkSession, feed_path: str, base: DataFrame, roo
 
     return run_change_stream(spark, feed_path, base, root, PAYLOAD_FIELDS, AUDITED,
                              {"high_risk_pregnancy": high_risk_pregnancy()}, max_files_per_trigger)
+
+
+def change_feed_latency(spark: SparkSession, data_dir: str, late_after_hours: int = 24) -> DataFrame:
+    """Per source system: messages, re-deliveries, late arrivals, clock-skewed arrivals and the mean delay.
+
+    Delay is ``received_at - changed_at`` over distinct changes, in exact
+    microseconds (no time zone is involved for these timestamps); the mean
+    is reported in hours to 2 dp.
+    """
+    feed = scan(spark, data_dir, "demographics_changes")
+    per_source = feed.groupBy("source").agg(F.count(F.lit(1)).alias("messages"),
+                                            F.count_distinct("change_id").alias("changes"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
+    changes = feed.dropDuplicates(["change_id"]).select("source", delay.alias("_us"))
+    stats = changes.groupBy("source").agg(
+        F.count_if(F.col("_us") > late_after_hours * 3_600_000_000).alias("late_changes"),
+        F.count_if(F.col("_us") < 0).alias("skewed_changes"),
+        div_round(F.sum("_us"), F.count(F.lit(1)) * 3_600_000_000, 2).cast("decimal(18,2)").alias("avg_delay_hours"))
+    return per_source.join(stats, per_source["source"].eqNullSafe(stats["source"])).select(
+        per_source["source"], "messages", (F.col("messages") - F.col("changes")).alias("redelivered"),
+        "late_changes", "skewed_changes", "avg_delay_hours")
+
+
+CHANGE_FEED_LATENCY_SQL = f"""
+WITH m AS (SELECT source, count(*) AS messages, count(DISTINCT change_id) AS changes FROM demographics_changes GROUP BY source),
+c AS (SELECT source, epoch_us(received_at) - epoch_us(changed_at) AS us
+      FROM (SELECT DISTINCT ON (change_id) * FROM demographics_changes) t),
+s AS (SELECT source, count(*) FILTER (WHERE us > 86400000000) AS late_changes, count(*) FILTER (WHERE us < 0) AS skewed_changes,
+             CAST({S.div_round('sum(us)', 'count(*) * 3600000000', 2)} AS DECIMAL(18,2)) AS avg_delay_hours
+      FROM c GROUP BY source)
+SELECT m.source, messages, messages - changes AS redelivered, late_changes, skewed_changes, avg_delay_hours
+FROM m JOIN s ON m.source IS NOT DISTINCT FROM s.source
+"""
