@@ -140,3 +140,24 @@ def test_hot_key_with_one_timestamp_is_split_over_chunks(spark):
     assert [tuple(r) for r in final.collect()] == [(1, 0)]
     images = {r.change_id: (r.old_age_above_30, r.new_age_above_30) for r in events.collect()}
     assert images[1] == (0, 1) and images[2] == (1, 0) and images[400] == (1, 0)
+
+
+def test_decrement_chain_equals_a_sequential_sum(spark, feed_dir):
+    changes = _records(os.path.join(feed_dir, "demographics_changes.parquet"))
+    seen, steps = set(), {}
+    for c in sorted(changes, key=lambda r: (r["changed_at"], r["change_id"])):
+        if c["change_id"] in seen:
+            continue
+        seen.add(c["change_id"])
+        reason, op, members = bf.classify_change(c, R.PAYLOAD_FIELDS)
+        if reason is None:
+            cost = 1 if op == "delete" else max(len(members), 1)
+            steps.setdefault(c["participant_id"], []).append((c["change_id"], cost))
+    want = {}
+    for pid, chain in steps.items():
+        value = 50
+        for i, (cid, cost) in enumerate(chain):
+            value -= cost
+            want[cid] = (pid, i + 1, cost, value)
+    got = {r.change_id: (r.participant_id, r.step_no, r.step, r.value) for r in R.decrement_chain(spark, feed_dir).collect()}
+    assert got == want
