@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs."""
+"""Plain-Python sequential versions of the change-feed jobs, used to check the Spark results."""
 
 from __future__ import annotations
 
