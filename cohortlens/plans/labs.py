@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import classify, div_round, exact, group_label, int_div, safe_correlation
-from cohortlens.operators.aggregates import count_by, crosstab
+from cohortlens.functions import classify, div_round, exact, group_label, int_div
+from cohortlens.operators.aggregates import correlation, count_by, crosstab, spread
 from cohortlens.operators.joins import join_inner
 from cohortlens.operators.windows import dense_rank_by
 from cohortlens.plans import sqltext as S
@@ -36,7 +36,8 @@ def _pct_change_sql(old: str, new: str) -> str:
 def vitd_gdm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation (5 dp) of the vitamin D deficiency flag with the GDM diagnosis."""
     rows = join_inner(scan(spark, data_dir, "biomarkers"), scan(spark, data_dir, "glucose_tests"), "participant_id")
-    return rows.agg(F.round(safe_correlation("diagnosed_with_vitd_deficiency", "diagnosed_gdm"), 5).alias("correlation"))
+    pearson = correlation(rows, "diagnosed_with_vitd_deficiency", "diagnosed_gdm")
+    return pearson.select(F.round("correlation", 5).alias("correlation"))
 
 
 VITD_GDM_CORRELATION_SQL = """
@@ -214,7 +215,7 @@ WHERE vitd_supplements = 1 AND (alt_change_percent < 5.9 OR alt_change_percent >
 def urine_creatinine_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of visit-1 urine creatinine, 2 dp."""
     k = scan(spark, data_dir, "kidney_function")
-    return k.agg(F.round(F.stddev_samp("u_creatinine_v1"), 2).cast("decimal(12,2)").alias("stddev_u_creatinine_v1"))
+    return spread(k, "u_creatinine_v1").select(F.round("stddev", 2).cast("decimal(12,2)").alias("stddev_u_creatinine_v1"))
 
 
 URINE_CREATININE_SPREAD_SQL = """

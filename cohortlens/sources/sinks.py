@@ -24,6 +24,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def restrict_to_owner(spark: SparkSession, path: str) -> None:
+    """Make a written folder readable only by its owner (``rwx------`` on the folder and its files)."""
+    fs, root = _fs(spark, path)
+    perm = spark.sparkContext._jvm.org.apache.hadoop.fs.permission.FsPermission
+    fs.setPermission(root, perm.valueOf("drwx------"))
+    for status in fs.listStatus(root):
+        fs.setPermission(status.getPath(), perm.valueOf("-rw-------" if status.isFile() else "drwx------"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

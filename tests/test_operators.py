@@ -138,3 +138,69 @@ def test_layout_by_ethnicity_prunes(spark, data_dir):
     asian = spark.read.parquet(path).where(F.col("ethnicity_group") == "Asian")
     assert "PartitionFilters" in asian._jdf.queryExecution().executedPlan().toString()
     assert asian.count() == counts["Asian"]
+
+
+def test_restricted_extract_is_owner_only(spark, data_dir):
+    import os
+    import stat
+
+    from cohortlens.sources.workspace import job_dir
+
+    out = demographics.restricted_extract(spark, data_dir)
+    assert out.count() == 100 and "ethnicity" not in out.columns
+    path = f"{job_dir(spark, 'restricted_extract', data_dir)}/restricted/demographics_extract"
+    local = path.replace("file:", "")
+    assert stat.S_IMODE(os.stat(local).st_mode) == 0o700
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    queries = [demographics.gdm_risk_shares, demographics.odd_numbered_participants, glucose.hba1c_trend_counts,
+               pregnancy.apgar_recovery, registry.duplicate_key_rejections]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(map(tuple, q(spark, data_dir).collect())) for q in queries])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_stored_list_changes_only_on_refresh(spark, tiny_dir, tmp_path):
+    src = str(tmp_path / "data")
+    g = scan(spark, tiny_dir, "glucose_tests")
+    g.write.parquet(f"{src}/glucose_tests.parquet")
+    first = sorted(r.participant_id for r in glucose.gdm_cohort_materialize(spark, src, refresh=True).collect())
+    # Rewrite the source so that every participant has the diagnosis.
+    everyone = spark.read.parquet(f"{src}/glucose_tests.parquet").withColumn("diagnosed_gdm", F.lit(1)).cache()
+    everyone.count()
+    everyone.write.mode("overwrite").parquet(f"{src}/glucose_tests.parquet")
+    stale = sorted(r.participant_id for r in glucose.gdm_cohort_materialize(spark, src, refresh=False).collect())
+    assert stale == first
+    fresh = glucose.gdm_cohort_materialize(spark, src, refresh=True).count()
+    assert fresh == g.count() > len(first)
+
+
+def test_versions_are_written_beside_not_over(spark, tmp_path):
+    from cohortlens.sources.sinks import committed_versions, read_version, write_version
+
+    path = str(tmp_path / "t")
+    assert write_version(spark.range(3), path) == 1
+    assert write_version(spark.range(5), path) == 2
+    assert committed_versions(spark, path) == [1, 2]
+    assert read_version(spark, path).count() == 5 and read_version(spark, path, 1).count() == 3
+    assert write_version(spark.range(4), path, version=2) == 2
+    assert read_version(spark, path).count() == 4
+
+
+def test_comma_join_equals_equi_join(spark, data_dir):
+    from cohortlens.operators.joins import join_implicit
+
+    d = scan(spark, data_dir, "demographics").select("participant_id", "ethnicity")
+    p = scan(spark, data_dir, "pregnancy_info").select(F.col("participant_id").alias("pid"), "edd_v1")
+    implicit = join_implicit(d, p, d["participant_id"] == p["pid"]).drop("pid")
+    plan = implicit._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    explicit = d.join(p.withColumnRenamed("pid", "participant_id"), "participant_id")
+    assert implicit.exceptAll(explicit).count() == 0 and implicit.count() == explicit.count()
