@@ -7,10 +7,13 @@ as an idempotent upsert keyed by the micro-batch id:
 1. the batch's changes are classified; invalid ones go to the quarantine;
 2. change ids already applied by an earlier micro-batch are dropped, so a
    re-delivered message is applied at most once, even across restarts;
-3. every participant touched by the batch is replayed from the base table
-   over *all* of its valid changes so far, in ``changed_at`` then
-   ``change_id`` order -- a late message is therefore placed where it
-   belongs, and the final table equals the batch job's;
+3. a touched participant whose new changes all follow the last change
+   applied to it continues from its current row; a participant with a
+   late change (one ordered before what was already applied) is replayed
+   from the base table over *all* of its valid changes, in ``changed_at``
+   then ``change_id`` order -- a late message is therefore placed where it
+   belongs, and the final table equals the batch job's, while in-order
+   traffic (a hot participant included) costs only its new changes;
 4. a new table version replaces the touched participants' rows; audit rows
    of the batch's changes are appended once.
 
@@ -28,6 +31,7 @@ from cohortlens.operators.changes import parse_changes, replay_changes
 from cohortlens.operators.windows import number_rows
 from cohortlens.sources.sinks import committed_versions, path_exists, read_version, write_version
 from cohortlens.sources.tables import schema_of
+from cohortlens.sources.workspace import workspace
 
 
 def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -57,15 +61,36 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     finally:
         parsed.unpersist()
     fresh = spark.read.parquet(f"{root}/applied/batch={batch_id}")
-    touched = fresh.select(key).distinct()
-    history = (spark.read.parquet(f"{root}/applied").where(F.col("batch") <= batch_id).drop("batch")
-               .join(touched, key, "left_semi"))
-    final, events = replay_changes(base.join(touched, key, "left_semi"), history, key, list(payload_fields),
-                                   chunks, audited, materialize=True)
+    position = F.struct("changed_at", "change_id")
+    touched = fresh.groupBy(key).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+    pos_versions = [v for v in committed_versions(spark, f"{root}/positions") if v <= batch_id]
+    if pos_versions:
+        known = read_version(spark, f"{root}/positions", pos_versions[-1])
+        touched = touched.join(known, key, "left")
+    else:
+        touched = touched.withColumn("_pos", F.lit(None).cast(touched.schema["_last"].dataType))
+    # A participant whose new changes all follow its last applied change continues from its current
+    # row; one with a late change is replayed from the base row over its whole history.
+    touched = touched.withColumn("_late", F.coalesce(F.col("_first") < F.col("_pos"), F.lit(False)))
+    workspace(spark)
+    touched = touched.checkpoint(eager=True)
+    in_order, late = touched.where(~F.col("_late")).select(key), touched.where(F.col("_late")).select(key)
     versions = [v for v in committed_versions(spark, f"{root}/table") if v <= batch_id]
-    previous = read_version(spark, f"{root}/table", versions[-1]).select(*base.columns) if versions else base
-    table = previous.join(touched, key, "left_anti").unionByName(final).withColumns(derived)
+    current = read_version(spark, f"{root}/table", versions[-1]).select(*base.columns) if versions else base
+    start_rows = current.join(in_order, key, "left_semi").unionByName(base.join(late, key, "left_semi"))
+    changes_to_replay = fresh.join(in_order, key, "left_semi")
+    if late.limit(1).count() > 0:
+        history = (spark.read.parquet(f"{root}/applied").where(F.col("batch") <= batch_id).drop("batch")
+                   .join(late, key, "left_semi"))
+        changes_to_replay = changes_to_replay.unionByName(history)
+    final, events = replay_changes(start_rows, changes_to_replay, key, list(payload_fields), chunks, audited,
+                                   materialize=True)
+    table = current.join(touched.select(key), key, "left_anti").unionByName(final).withColumns(derived)
     write_version(table, f"{root}/table", version=batch_id + 1)
+    moved = touched.select(key, F.greatest("_last", "_pos").alias("_pos"))
+    if pos_versions:
+        moved = known.join(touched.select(key), key, "left_anti").unionByName(moved)
+    write_version(moved, f"{root}/positions", version=batch_id + 1)
     audit = events.where(F.col("applied")).join(fresh.select("change_id"), "change_id", "left_semi")
     earlier_audit = _batches_before(spark, f"{root}/audit", batch_id)
     prior_rows = earlier_audit.count() if earlier_audit is not None else 0
