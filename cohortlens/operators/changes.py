@@ -12,10 +12,10 @@ changes into one task.  It is a parallel prefix scan instead:
 
 1. changes are cut into chunks that are contiguous runs of each key's
    order (a range partitioning on key and event order, so a hot key spans
-   many chunks); within a chunk a window finds
-   what each change knows about presence from earlier changes of the same
-   chunk, and one aggregate per (key, chunk) summarises the chunk for both
-   possible incoming states (row present or absent);
+   many chunks); within a chunk a window finds what each change knows
+   about presence from earlier changes of the same chunk, and one
+   aggregate per (key, chunk) summarises the chunk for both possible
+   incoming states (row present or absent);
 2. a window over the chunk summaries of each key (one row per chunk, far
    fewer than changes) finds every chunk's incoming state;
 3. the chunk states are joined back to the changes, which yields every
@@ -192,7 +192,6 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
         return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), _ord()))
 
     chain = stepped.groupBy(key, "_chunk").agg(
-        F.max(F.col("_marker").isNotNull()).alias("_has_marker"),
         last_of("_marker").alias("_exists_end"),
         *[last_of(f"_T_{c}").alias(f"_outT_{c}") for c in columns],
         *[last_of(f"_F_{c}").alias(f"_outF_{c}") for c in columns])
@@ -226,7 +225,7 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     untouched = base.join(last_state.select(key), key, "left_anti")
     final = untouched.unionByName(changed).select(*base.columns)
 
-    # 3. per-change images: each chunk replayed from its incoming state.
+    # 3. per-change flags and images, each chunk continuing from its incoming state.
     seeded = ev.join(chain.select(key, "_chunk", "_e_in", *[f"_in_{c}" for c in audit_columns]), [key, "_chunk"])
     exists_before = F.coalesce(F.col("_known_before"), F.col("_e_in"))
     seeded = seeded.withColumn("_exists_before", exists_before).withColumn("_applied", applied(exists_before))
@@ -249,8 +248,8 @@ def reject_duplicate_keys(table: DataFrame, incoming: DataFrame, key: str,
     A row is rejected when its key already exists in ``table`` or an earlier
     row of the batch (in ``order``) has the same key.  Accepted plus
     rejected equals the batch.  The first row per key is found with an
-    aggregate (``min_by``), not a window, so a repeated key is reduced
-    map-side.
+    aggregate (the minimum of the order), not a window, so a repeated key is
+    reduced map-side.
     """
     ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     firsts = incoming.groupBy(key).agg(F.min(ordering).alias("_first"))
