@@ -35,3 +35,12 @@ def test_year_filter_is_pushed_to_the_scan(spark, data_dir):
 def test_only_needed_columns_are_read(spark, data_dir):
     plan = _plan(labs.pulse_jump(spark, data_dir))
     assert "ReadSchema: struct<participant_id:bigint,pulse_v1:int,pulse_v3:int>" in plan
+
+
+def test_command_line_lists_the_jobs(capsys):
+    from cohortlens.__main__ import jobs, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "demographics_change_apply" in listed and "hba1c_trend_counts" in listed
+    assert all(callable(fn) for fn in jobs().values())
