@@ -86,8 +86,9 @@ def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None,
     """
     parsed = parsed_changes(spark, data_dir)
     if materialize:
+        # Keep what the replay and the reports use; the payload text (free notes included) is not copied.
         workspace(spark)
-        parsed = parsed.checkpoint(eager=True)
+        parsed = parsed.drop("payload", "source", "received_at").checkpoint(eager=True)
     base = scan(spark, data_dir, "demographics")
     final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunks, AUDITED,
                                    materialize=materialize)
