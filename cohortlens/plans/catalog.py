@@ -95,14 +95,17 @@ def _ingest_sql() -> str:
 COHORT_INGEST_SQL = _ingest_sql()
 
 
-def cohort_wide_table(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def cohort_wide_table(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """One wide row per enrolled participant with every column of the ten one-row tables.
 
     All joins are on ``participant_id``, so after the first shuffle the
     partitioning is reused.  The result is written bucketed and sorted by
     ``participant_id`` as a catalog table, so later joins on the key skip
-    their shuffle.
+    their shuffle.  ``buckets`` defaults to the session's shuffle partition
+    count, so a join with another table bucketed the same way needs no
+    exchange.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = [scan(spark, data_dir, t) for t in PARTICIPANT_TABLES]
     wide = join_cohort(tables, "participant_id", how="left")
     path = f"{job_dir(spark, 'cohort_wide_table', data_dir)}/cohort_wide"

@@ -204,3 +204,13 @@ def test_comma_join_equals_equi_join(spark, data_dir):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     explicit = d.join(p.withColumnRenamed("pid", "participant_id"), "participant_id")
     assert implicit.exceptAll(explicit).count() == 0 and implicit.count() == explicit.count()
+
+
+def test_wide_table_is_bucketed_for_joins(spark, data_dir):
+    from cohortlens.plans import catalog
+
+    wide = catalog.cohort_wide_table(spark, data_dir)
+    assert wide.count() == scan(spark, data_dir, "demographics").count()
+    joined = wide.join(wide.select("participant_id", F.col("bmi_kgm2_v1").alias("b2")), "participant_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
