@@ -66,7 +66,7 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str, root: str) -> t
     return table, counts["r"], counts["w"], counts["r"] - counts["w"]
 
 
-def cohort_ingest(spark: SparkSession, data_dir: str, parallel_tables: int = 4) -> DataFrame:
+def cohort_ingest(spark: SparkSession, data_dir: str, parallel_tables: int = 8) -> DataFrame:
     """Load the eleven tables with their declared schemas, quarantine failing rows and write curated tables.
 
     Outputs go to fixed folders per input, overwritten on every run, so a
