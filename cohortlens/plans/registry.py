@@ -64,15 +64,19 @@ def _bad_member_sql(name: str, dtype: str) -> str:
     return f"({present} AND TRY_CAST(obj->>'$.{name}' AS {kind}) IS NULL)"
 
 
-CHANGE_QUARANTINE_SQL = f"""
-WITH c AS (SELECT DISTINCT ON (change_id) * FROM demographics_changes),
-p AS (SELECT change_id, participant_id, operation, payload, lower(trim(operation)) AS op,
+# DuckDB common table expressions classifying the feed, shared by the statements below.
+_CLASSIFIED_FEED_SQL = f"""
+c AS (SELECT DISTINCT ON (change_id) * FROM demographics_changes),
+p AS (SELECT change_id, participant_id, operation, changed_at, payload, lower(trim(operation)) AS op,
              CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS obj FROM c),
-r AS (SELECT change_id, participant_id, operation, CASE
+r AS (SELECT *, CASE
         WHEN participant_id IS NULL THEN 'missing_participant'
         WHEN op IS NULL OR op NOT IN ('insert', 'update', 'delete') THEN 'bad_operation'
         WHEN op IN ('insert', 'update') AND (obj IS NULL OR {' OR '.join(_bad_member_sql(n, t) for n, t in PAYLOAD_FIELDS.items())})
-          THEN 'bad_payload' END AS reason FROM p)
+          THEN 'bad_payload' END AS reason FROM p)"""
+
+CHANGE_QUARANTINE_SQL = f"""
+WITH {_CLASSIFIED_FEED_SQL}
 SELECT change_id, participant_id, operation, reason FROM r WHERE reason IS NOT NULL
 """
 
@@ -283,3 +287,96 @@ s AS (SELECT source, count(*) FILTER (WHERE us > 86400000000) AS late_changes, c
 SELECT m.source, messages, messages - changes AS redelivered, late_changes, skewed_changes, avg_delay_hours
 FROM m JOIN s ON m.source IS NOT DISTINCT FROM s.source
 """
+
+
+_PRESENT_MEMBERS_SQL = " + ".join(f"CAST(json_type(obj, '$.{n}') IS NOT NULL AS INTEGER)" for n in PAYLOAD_FIELDS)
+
+DECREMENT_CHAIN_SQL = f"""
+WITH {_CLASSIFIED_FEED_SQL},
+s AS (SELECT participant_id, change_id, changed_at,
+             CAST(CASE WHEN op = 'delete' THEN 1 ELSE greatest({_PRESENT_MEMBERS_SQL}, 1) END AS INTEGER) AS step
+      FROM r WHERE reason IS NULL)
+SELECT participant_id, row_number() OVER w AS step_no, change_id, changed_at, step,
+       CAST(50 - sum(step) OVER w AS BIGINT) AS value, CAST(step AS BIGINT) AS value_drop
+FROM s WINDOW w AS (PARTITION BY participant_id ORDER BY changed_at, change_id ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def _typed_member_sql(name: str, dtype: str) -> str:
+    text = f"obj->>'$.{name}'"
+    return text if dtype == "string" else f"TRY_CAST({text} AS {'INTEGER' if dtype == 'int' else 'DOUBLE'})"
+
+
+_OTHER_COLUMNS = ("alcohol_intake", "family_history", "medications", "nutritional_counselling")
+_ALL_COLUMNS = ("ethnicity", "age_above_30", "height_m", "bmi_kgm2_v1", "smoking", "alcohol_intake", "family_history",
+                "highrisk", "medications", "nutritional_counselling")
+
+# DuckDB restatement of the sequential replay: one window per participant over all its valid changes.
+_REPLAY_SQL = f"""
+WITH {_CLASSIFIED_FEED_SQL},
+v AS (SELECT change_id, participant_id, changed_at, op, obj,
+             CASE op WHEN 'insert' THEN true WHEN 'delete' THEN false END AS marker
+      FROM r WHERE reason IS NULL),
+e AS (SELECT v.*, b.in_base, {', '.join(f'b.{c} AS b_{c}' for c in _ALL_COLUMNS)},
+             coalesce(last_value(marker IGNORE NULLS) OVER wp, b.in_base, false) AS exists_before
+      FROM v LEFT JOIN (SELECT *, true AS in_base FROM demographics) b USING (participant_id)
+      WINDOW wp AS (PARTITION BY participant_id ORDER BY changed_at, change_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+a AS (SELECT *, CASE WHEN op = 'insert' THEN NOT exists_before ELSE exists_before END AS applied FROM e),
+w AS (SELECT *, {', '.join(
+    f"CASE WHEN applied AND (op = 'insert' OR (op = 'update' AND json_type(obj, '$.{n}') IS NOT NULL)) "
+    f"THEN {{'v': {_typed_member_sql(n, t)}}} END AS w_{n}" for n, t in PAYLOAD_FIELDS.items())}
+      FROM a),
+s AS (SELECT *,
+        coalesce(last_value(marker IGNORE NULLS) OVER wc, in_base, false) AS exists_after,
+        bool_or(applied AND op = 'insert') OVER wc AS reinserted,
+        row_number() OVER (PARTITION BY participant_id ORDER BY changed_at DESC, change_id DESC) AS rn,
+        {', '.join(f"(coalesce(last_value(w_{n} IGNORE NULLS) OVER wp2, CASE WHEN in_base THEN {{'v': b_{n}}} END)).v AS old_{n}, "
+                   f"(coalesce(last_value(w_{n} IGNORE NULLS) OVER wc, CASE WHEN in_base THEN {{'v': b_{n}}} END)).v AS new_{n}"
+                   for n in PAYLOAD_FIELDS)}
+      FROM w
+      WINDOW wc AS (PARTITION BY participant_id ORDER BY changed_at, change_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             wp2 AS (PARTITION BY participant_id ORDER BY changed_at, change_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+
+_FINAL_ROW_SQL = ", ".join(
+    f"new_{c} AS {c}" if c in PAYLOAD_FIELDS else f"CASE WHEN reinserted THEN NULL ELSE b_{c} END AS {c}"
+    for c in _ALL_COLUMNS)
+
+_HIGH_RISK_SQL = "coalesce(age_above_30 = 1 OR lower(trim(smoking)) IN ('current', 'ex') OR highrisk = 1, false)"
+
+DEMOGRAPHICS_CHANGE_APPLY_SQL = f"""
+{_REPLAY_SQL},
+f AS (SELECT participant_id, {_FINAL_ROW_SQL} FROM s WHERE rn = 1 AND exists_after
+      UNION ALL
+      SELECT participant_id, {', '.join(_ALL_COLUMNS)} FROM demographics
+      WHERE participant_id NOT IN (SELECT participant_id FROM v))
+SELECT *, {_HIGH_RISK_SQL} AS high_risk_pregnancy FROM f
+"""
+
+DEMOGRAPHICS_CHANGE_STREAM_SQL = DEMOGRAPHICS_CHANGE_APPLY_SQL
+
+DUPLICATE_KEY_REJECTIONS_SQL = f"""
+{_REPLAY_SQL}
+SELECT change_id, participant_id, changed_at, '{DUPLICATE_MESSAGE}' || CAST(participant_id AS VARCHAR) AS message
+FROM s WHERE op = 'insert' AND NOT applied
+"""
+
+
+def _audit_image_sql(side: str, c: str) -> str:
+    value = f"{side}_{c}"
+    if c in ("height_m", "bmi_kgm2_v1"):
+        value = f"CAST(CAST({value} AS DECIMAL(18,6)) AS DECIMAL(10,2))"
+    hidden = "insert" if side == "old" else "delete"
+    return f"CASE WHEN op = '{hidden}' THEN NULL ELSE {value} END AS {side}_{c}"
+
+
+DEMOGRAPHICS_AUDIT_LOG_SQL = f"""
+{_REPLAY_SQL}
+SELECT row_number() OVER (ORDER BY changed_at, change_id) AS log_id, change_id, participant_id,
+       upper(substr(op, 1, 1)) || substr(op, 2) AS operation,
+       {', '.join(_audit_image_sql(side, c) for c in AUDITED for side in ('old', 'new'))},
+       changed_at AS changed_date
+FROM s WHERE applied
+"""
