@@ -307,7 +307,6 @@ def _typed_member_sql(name: str, dtype: str) -> str:
     return text if dtype == "string" else f"TRY_CAST({text} AS {'INTEGER' if dtype == 'int' else 'DOUBLE'})"
 
 
-_OTHER_COLUMNS = ("alcohol_intake", "family_history", "medications", "nutritional_counselling")
 _ALL_COLUMNS = ("ethnicity", "age_above_30", "height_m", "bmi_kgm2_v1", "smoking", "alcohol_intake", "family_history",
                 "highrisk", "medications", "nutritional_counselling")
 
