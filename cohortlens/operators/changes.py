@@ -98,17 +98,22 @@ def restricted_extract(df: DataFrame, key: str, n: int, hide: Sequence[str]) ->
 
 # ---------------------------------------------------------------- change feed
 
-def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "participant_id") -> DataFrame:
-    """Deduplicate a change feed by ``change_id`` and classify every change.
+def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "participant_id",
+                  keep_payload: bool = False) -> DataFrame:
+    """Classify every change of a feed, one row per ``change_id``.
 
     Adds ``op`` (trimmed, lower-case operation), ``reason`` (NULL for a valid
     change, else why it cannot apply) and, per payload field ``f``,
     ``f__present`` (the member exists, JSON null included) and ``f__value``
     (the member read as the column's type; numbers may arrive quoted).
+
+    Payloads are parsed before re-delivered copies are removed: parsing is
+    row-local, and the shuffle that removes copies then carries only the
+    parsed members, not the payload text (which may hold long free-text
+    notes).  The payload is dropped unless ``keep_payload``.
     """
-    rows = changes.dropDuplicates(["change_id"])
     # Parse each payload once; the member reads below all use the parsed value.
-    out = rows.withColumn("op", F.lower(F.trim(F.col("operation")))).withColumn("_doc", F.try_parse_json(F.col("payload")))
+    out = changes.withColumn("op", F.lower(F.trim(F.col("operation")))).withColumn("_doc", F.try_parse_json(F.col("payload")))
     doc = F.col("_doc")
     is_object = doc.isNotNull() & F.ltrim(F.col("payload"), F.lit(" \t\r\n")).startswith("{")
     members = []
@@ -118,12 +123,16 @@ def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "par
         value = F.try_variant_get(doc, f"$.{name}", dtype)
         members += [F.coalesce(raw.isNotNull(), F.lit(False)).alias(f"{name}__present"), value.alias(f"{name}__value")]
         bad_field = bad_field | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())
-    out = out.select("*", *members, F.coalesce(bad_field, F.lit(True)).alias("_bad_field"))
+    out = out.select("*", *members, F.coalesce(bad_field, F.lit(True)).alias("_bad_field"),
+                     F.coalesce(is_object, F.lit(False)).alias("_is_object"))
     writes = F.col("op").isin("insert", "update")
     reason = (F.when(F.col(key).isNull(), F.lit(MISSING_ID))
               .when(F.col("op").isNull() | ~F.col("op").isin(*VALID_OPERATIONS), F.lit(BAD_OPERATION))
-              .when(writes & (F.col("payload").isNull() | ~is_object | F.col("_bad_field")), F.lit(BAD_PAYLOAD)))
-    return out.withColumn("reason", reason).drop("_doc", "_bad_field")
+              .when(writes & (F.col("payload").isNull() | ~F.col("_is_object") | F.col("_bad_field")), F.lit(BAD_PAYLOAD)))
+    out = out.withColumn("reason", reason).drop("_doc", "_bad_field", "_is_object")
+    if not keep_payload:
+        out = out.drop("payload")
+    return out.dropDuplicates(["change_id"])
 
 
 def _writes(columns: Sequence[str], payload_fields: Sequence[str], types: Mapping[str, object]) -> dict[str, Column]:

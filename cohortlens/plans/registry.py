@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import div_round, json_field, normalize_text
+from cohortlens.functions import div_round, normalize_text
 from cohortlens.operators.changes import block_deletes, parse_changes, replay_changes
 from cohortlens.operators.routines import generate_codes
 from cohortlens.operators.windows import number_rows, running_total
@@ -90,9 +90,9 @@ def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None,
     """
     parsed = parsed_changes(spark, data_dir)
     if materialize:
-        # Keep what the replay and the reports use; the payload text (free notes included) is not copied.
+        # Keep what the replay and the reports use.
         workspace(spark)
-        parsed = parsed.drop("payload", "source", "received_at").checkpoint(eager=True)
+        parsed = parsed.drop("source", "received_at").checkpoint(eager=True)
     base = scan(spark, data_dir, "demographics")
     final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunks, AUDITED,
                                    materialize=materialize)
@@ -167,8 +167,10 @@ def blocked_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     d = scan(spark, data_dir, "demographics")
     view = d.select("participant_id", "ethnicity")
     view.createOrReplaceTempView("vw_participant_ethnicity")
-    requests = (parsed_changes(spark, data_dir).where(F.col("reason").isNull() & (F.col("op") == "delete"))
-                .select("change_id", "participant_id"))
+    # A delete is valid whatever its payload, so requests need no payload parsing.
+    requests = (scan(spark, data_dir, "demographics_changes")
+                .where(F.col("participant_id").isNotNull() & (F.lower(F.trim("operation")) == "delete"))
+                .select("change_id", "participant_id").dropDuplicates(["change_id"]))
     _, refused = block_deletes(view, requests, "participant_id", VIEW_DELETE_NOTICE)
     return refused
 
@@ -182,13 +184,19 @@ WHERE participant_id IS NOT NULL AND lower(trim(operation)) = 'delete'
 
 
 def participant_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contact name (as JSON text) and city (as plain text) from payloads that hold a contact object."""
-    c = scan(spark, data_dir, "demographics_changes").dropDuplicates(["change_id"])
-    contact = F.try_variant_get(F.try_parse_json("payload"), "$.contact", "variant")
-    has_contact = F.coalesce(F.schema_of_variant(contact).startswith("OBJECT"), F.lit(False))
-    return c.where(has_contact).select(
-        "change_id", "participant_id", json_field("payload", "$.contact.name").alias("participant_name"),
-        json_field("payload", "$.contact.address.city", as_text=True).alias("city_name"))
+    """Contact name (as JSON text) and city (as plain text) from payloads that hold a contact object.
+
+    Each payload is parsed once, and re-delivered copies are removed after
+    the extraction, so the shuffle carries the two fields, not the payload.
+    """
+    feed = scan(spark, data_dir, "demographics_changes").withColumn(
+        "_contact", F.try_variant_get(F.try_parse_json("payload"), "$.contact", "variant"))
+    contact = F.col("_contact")
+    name = F.try_variant_get(contact, "$.name", "variant")
+    rows = feed.where(F.coalesce(F.schema_of_variant(contact).startswith("OBJECT"), F.lit(False))).select(
+        "change_id", "participant_id", F.when(~F.is_variant_null(name), F.to_json(name)).alias("participant_name"),
+        F.try_variant_get(contact, "$.address.city", "string").alias("city_name"))
+    return rows.dropDuplicates(["change_id"])
 
 
 PARTICIPANT_JSON_FIELDS_SQL = """

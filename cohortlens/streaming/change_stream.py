@@ -48,7 +48,7 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
                       chunks: int | None = None) -> None:
     """Upsert one micro-batch of raw change messages (see the module docstring)."""
     raw_cols = [f.name for f in schema_of("demographics_changes").fields]
-    parsed = parse_changes(changes.select(*raw_cols), payload_fields).drop("payload", "source", "received_at")
+    parsed = parse_changes(changes.select(*raw_cols), payload_fields).drop("source", "received_at")
     earlier = _batches_before(spark, f"{root}/applied", batch_id)
     if earlier is not None:
         parsed = parsed.join(earlier.select("change_id"), "change_id", "left_anti")
