@@ -214,3 +214,20 @@ def test_wide_table_is_bucketed_for_joins(spark, data_dir):
     joined = wide.join(wide.select("participant_id", F.col("bmi_kgm2_v1").alias("b2")), "participant_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_sample_inclusion_is_uniform_over_seeds(spark):
+    df = spark.range(0, 30).withColumnRenamed("id", "k")
+    from cohortlens.functions.random import uniform_hash
+    from pyspark.sql import Window
+
+    # The same draw as sample_k, for 400 seeds at once: the 5 smallest hashes per seed.
+    ranked = df.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(399)))).withColumn(
+        "r", F.row_number().over(Window.partitionBy("seed").orderBy(F.xxhash64("k", "seed"), "k")))
+    counts = [r["count"] for r in ranked.where(F.col("r") <= 5).groupBy("k").count().collect()]
+    expected = 400 * 5 / 30
+    assert len(counts) == 30 and all(abs(c - expected) < 0.45 * expected for c in counts)
+    one = sample_k(df, "k", 5, seed=17)
+    want = {r.k for r in ranked.where((F.col("seed") == 17) & (F.col("r") <= 5)).collect()}
+    assert {r.k for r in one.collect()} == want
+    assert uniform_hash(F.col("k"), seed=1) is not None
