@@ -9,11 +9,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions import div_round
 from cohortlens.operators.changes import delete_where
 from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.joins import join_cohort
 from cohortlens.operators.profiling import key_coverage as _key_coverage
 from cohortlens.operators.profiling import profile_columns, schema_summary, table_diff
+from cohortlens.plans import sqltext as S
 from cohortlens.sources import COHORT_TABLES, PARTICIPANT_TABLES, flag_columns, scan, scan_all
 from cohortlens.sources.tables import columns_of
 from cohortlens.sources.sinks import snapshot
@@ -187,3 +189,66 @@ FROM information_schema.columns WHERE table_name = 'demographics'
 def remove_rows(df: DataFrame, cond) -> DataFrame:
     """Delete matching rows (a NULL condition keeps the row)."""
     return delete_where(df, cond)
+
+
+def _visit_columns() -> list[tuple[str, str, int]]:
+    """(table, column, visit) for every per-visit measurement column (suffix ``_v1``, ``_v2``, ``_v3``)."""
+    out = []
+    for t in COHORT_TABLES:
+        for name, _ in columns_of(t):
+            if len(name) > 3 and name[-3:-1] == "_v" and name[-1].isdigit():
+                out.append((t, name, int(name[-1])))
+    return out
+
+
+def visit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, visit and measurement column: rows, rows with a value, and the completeness percent (2 dp).
+
+    One aggregate pass per table counts every visit column at once; the
+    result row is unpivoted into one row per column.
+    """
+    parts = []
+    for t in COHORT_TABLES:
+        cols = [(c, v) for tt, c, v in _visit_columns() if tt == t]
+        if not cols:
+            continue
+        df = scan(spark, data_dir, t)
+        stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_n_{c}") for c, _ in cols])
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("visit"), F.col(f"_n_{c}").alias("n"))
+                            for c, v in cols])
+        parts.append(stats.select(F.lit(t).alias("table_name"), "_rows", F.explode(entries).alias("e")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", "e.column_name", "e.visit", F.col("_rows").alias("row_count"),
+                      F.col("e.n").alias("non_null_count"),
+                      div_round(F.col("e.n") * 100, F.col("_rows"), 2).cast("decimal(10,2)").alias("completeness_percent"))
+
+
+VISIT_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {v} AS visit, count(*) AS row_count, count({c}) AS non_null_count, "
+    f"CAST({S.div_round(f'100 * count({c})', 'count(*)', 2)} AS DECIMAL(10,2)) AS completeness_percent FROM {t}"
+    for t, c, v in _visit_columns())
+
+
+def participant_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many participants appear in how many of the eleven clinical tables.
+
+    The distinct ids of every table are unioned and counted per participant
+    (a partial aggregate), then participants are counted per table count.
+    """
+    ids = None
+    for t in COHORT_TABLES:
+        part = scan(spark, data_dir, t).select("participant_id").where(F.col("participant_id").isNotNull()).distinct()
+        ids = part if ids is None else ids.unionByName(part)
+    per = ids.groupBy("participant_id").agg(F.count(F.lit(1)).cast("int").alias("tables_present"))
+    return per.groupBy("tables_present").agg(F.count(F.lit(1)).alias("participants"))
+
+
+PARTICIPANT_TABLE_COVERAGE_SQL = f"""
+SELECT CAST(n AS INTEGER) AS tables_present, count(*) AS participants FROM (
+  SELECT participant_id, count(*) AS n FROM (
+    {' UNION ALL '.join(f'SELECT DISTINCT participant_id FROM {t} WHERE participant_id IS NOT NULL' for t in COHORT_TABLES)}
+  ) u GROUP BY participant_id) p
+GROUP BY 1
+"""
