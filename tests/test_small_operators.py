@@ -95,3 +95,29 @@ def test_filters_and_sets(spark):
     assert _rows(distinct_count_by(df, [F.lower("d").alias("k")], "id"), "k", "distinct_count") == [("insulin", 2), ("no", 1)]
     u = union_distinct(df.select("id"), df.select("id"), spark.createDataFrame([(9,)], "id int"))
     assert _rows(u, "id") == [(1,), (2,), (3,), (9,)]
+
+
+def test_group_operators(spark):
+    from cohortlens.operators.aggregates import band_counts, correlation, crosstab, most_common, ordered_concat, spread, summarize
+    from cohortlens.operators.windows import delta_from_previous, flag_group_any, with_group_mean
+
+    df = spark.createDataFrame([(1, "a", 10, 1), (2, "a", 30, 0), (3, "b", 25, None), (4, None, 5, 1), (5, None, 7, 0)],
+                               "id int, g string, v int, f int")
+    means = {r.id: r.group_mean for r in with_group_mean(df, "v", ["g"]).collect()}
+    assert means == {1: 20.0, 2: 20.0, 3: 25.0, 4: 6.0, 5: 6.0}
+    flags = {r.id: r.group_flag for r in flag_group_any(df, F.col("v") > 20, ["g"]).collect()}
+    assert flags == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
+    deltas = {r.id: r.delta for r in delta_from_previous(df, "v", ["id"], ["g"]).collect()}
+    assert deltas == {1: None, 2: 20, 3: None, 4: None, 5: 2}
+    text = {r.g: r.text for r in ordered_concat(df, ["g"], F.col("id").cast("string"), -F.col("v")).collect()}
+    assert text == {"a": "2, 1", "b": "3", None: "5, 4"}
+    assert [tuple(r) for r in most_common(df, "g").collect()] == [("a",)]
+    bands = {r.band: r["count"] for r in band_counts(df, "v", [10, 25], ["low", "mid", "high"]).collect()}
+    assert bands == {"low": 2, "mid": 1, "high": 2}
+    s = summarize(df, "v", ["g"]).where(F.col("g") == "a").first()
+    assert (s["min"], s["max"], s["mean"]) == (10, 30, 20.0)
+    tab = {r.g: (r.yes, r.no) for r in crosstab(df, "g", "f", {"yes": 1, "no": 0}).collect()}
+    assert tab == {"a": (1, 1), "b": (0, 0), None: (1, 1)}
+    assert abs(spread(df, "v").first()["stddev"] - 11.32696) < 1e-4
+    flat = spark.createDataFrame([(1, 1), (2, 1)], "x int, y int")
+    assert correlation(flat, "x", "y").first()["correlation"] is None
