@@ -39,3 +39,36 @@ def test_arrival_ordered_files_with_a_restart_equal_batch(spark, tiny_dir, tmp_p
     audit = spark.read.parquet(f"{root}/audit")
     assert audit.select("change_id").distinct().count() == audit.count()
     assert audit.count() == R.demographics_audit_log(spark, tiny_dir).count()
+
+
+def test_late_change_is_replayed_in_event_order(spark, tmp_path):
+    from cohortlens.sources.tables import schema_of
+
+    # Made-up feed for the test: participant 1 gets a late update and a late insert, participant 2 in-order updates.
+    base = spark.createDataFrame([(1, "White", 0), (2, "Asian", 1)], "participant_id bigint, ethnicity string, age_above_30 int")
+    base = base.select("participant_id", "ethnicity", "age_above_30",
+                       *[F.lit(None).cast(t).alias(c) for c, t in [("height_m", "double"), ("bmi_kgm2_v1", "double"),
+                                                                  ("smoking", "string"), ("alcohol_intake", "int"),
+                                                                  ("family_history", "int"), ("highrisk", "int"),
+                                                                  ("medications", "string"),
+                                                                  ("nutritional_counselling", "int")]])
+
+    def message(cid, pid, op, minute, payload):
+        return (cid, pid, op, f"2016-01-01 00:{minute:02d}:00", f"2016-02-01 00:{cid:02d}:00", "portal", payload)
+
+    first = [message(1, 1, "Update", 10, '{"ethnicity": "Mixed"}'), message(2, 1, "Delete", 20, None),
+             message(3, 2, "Update", 5, '{"age_above_30": 0}')]
+    late = [message(4, 1, "Insert", 15, '{"ethnicity": "Other"}'), message(5, 1, "Update", 12, '{"ethnicity": "Black"}'),
+            message(6, 2, "Update", 30, '{"ethnicity": "asian "}'), message(3, 2, "Update", 5, '{"age_above_30": 0}')]
+    schema = schema_of("demographics_changes")
+    landing = tmp_path / "landing"
+    root = str(tmp_path / "state")
+    for i, rows in enumerate((first, late)):
+        df = spark.createDataFrame(rows, "change_id bigint, participant_id bigint, operation string, changed_at string, "
+                                         "received_at string, source string, payload string")
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).coalesce(1).write.parquet(str(landing / f"s{i}"))
+        out = R.change_stream_from(spark, str(landing / "*" / "*.parquet"), base, root, max_files_per_trigger=1)
+    got = {r.participant_id: (r.ethnicity, r.age_above_30) for r in out.collect()}
+    assert got == {2: ("asian ", 0)}
+    audit = {r.change_id: r.applied for r in spark.read.parquet(f"{root}/audit").collect()}
+    assert set(audit) == {1, 2, 3, 5, 6}
