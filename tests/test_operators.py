@@ -231,3 +231,14 @@ def test_sample_inclusion_is_uniform_over_seeds(spark):
     want = {r.k for r in ranked.where((F.col("seed") == 17) & (F.col("r") <= 5)).collect()}
     assert {r.k for r in one.collect()} == want
     assert uniform_hash(F.col("k"), seed=1) is not None
+
+
+def test_range_clustered_files_cover_disjoint_ranges(spark, data_dir, tmp_path):
+    from cohortlens.sources.sinks import write_clustered
+
+    d = scan(spark, data_dir, "demographics")
+    laid = write_clustered(d, ["participant_id"], str(tmp_path / "by_id"), where=F.col("age_above_30") == 1, files=4)
+    spans = sorted((r.lo, r.hi) for r in laid.groupBy(F.input_file_name().alias("f"))
+                   .agg(F.min("participant_id").alias("lo"), F.max("participant_id").alias("hi")).collect())
+    assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert laid.count() == d.where(F.col("age_above_30") == 1).count()
