@@ -172,6 +172,12 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     ``materialize`` the per-chunk incoming states, which both outputs build
     on, are checkpointed once.
     """
+    # Columns outside the payload are only ever set by the base row or reset by an insert, so they travel
+    # together as one struct; only payload members are tracked one by one.
+    output_columns = base.columns
+    others = [c for c in base.columns if c != key and c not in payload_fields]
+    if others:
+        base = base.select(*[c for c in base.columns if c not in others], F.struct(*others).alias("_rest"))
     columns = [c for c in base.columns if c != key]
     valid = parsed.where(F.col("reason").isNull())
     writes = _writes(columns, payload_fields, {c: base.schema[c].dataType for c in columns})
@@ -232,7 +238,10 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     last_state = chain.groupBy(key).agg(F.max_by(after, F.col("_chunk")).alias("_s"))
     changed = last_state.where(F.col("_s.e")).select(key, *[F.col("_s")[c].alias(c) for c in columns])
     untouched = base.join(last_state.select(key), key, "left_anti")
-    final = untouched.unionByName(changed).select(*base.columns)
+    final = untouched.unionByName(changed)
+    if others:
+        final = final.select("*", *[F.col("_rest")[c].alias(c) for c in others]).drop("_rest")
+    final = final.select(*output_columns)
 
     # 3. per-change flags and images, each chunk continuing from its incoming state.
     seeded = ev.join(chain.select(key, "_chunk", "_e_in", *[f"_in_{c}" for c in audit_columns]), [key, "_chunk"])
