@@ -3,8 +3,9 @@
 An ordered window without a partition key sends every row to one task.
 The operators here avoid that: global numbering range-partitions the rows
 and adds per-partition offsets; group means and group flags are computed
-with a partial aggregate and joined back, so a hot group never has to fit
-into one task.
+with a partial aggregate and joined back; running sums cut each group into
+ordered chunks and prefix-sum the chunk totals, so a hot group never has
+to fit into one task.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
     Rows are range-partitioned on the sort key (Spark samples the key to
     pick boundaries, splitting ties on later key columns), sorted within
     each partition, checkpointed, and numbered by their position plus the
-    number of rows in earlier partitions.  Only the per-partition counts -- one row per
-    partition, a bound known in advance -- are broadcast.  ``order`` must be
-    a total order (end with a unique column) for the numbering to be
-    repeatable.
+    number of rows in earlier partitions.  Only the per-partition counts
+    (one row per partition, a bound known in advance) are broadcast.
+    ``order`` must be a total order (end with a unique column) for the
+    numbering to be repeatable.
     """
     from cohortlens.sources.workspace import workspace
 
