@@ -18,6 +18,15 @@ def test_single_source_stream_equals_batch(spark, tiny_dir):
     assert _same(R.demographics_change_stream(spark, tiny_dir), batch)
 
 
+def test_stream_equals_batch_on_odd_rows(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    assert _same(R.demographics_change_stream(spark, odd), R.demographics_change_apply(spark, odd))
+
+
 def test_arrival_ordered_files_with_a_restart_equal_batch(spark, tiny_dir, tmp_path):
     feed = scan(spark, tiny_dir, "demographics_changes")
     # Lay the feed out as four arrival-ordered files, re-delivering some messages in a later file.
