@@ -69,7 +69,7 @@ def dense_rank_by(df: DataFrame, col: str, descending: bool = True, name: str =
     key = F.col(col).desc() if descending else F.col(col).asc()
     if nth is not None:
         top = values.orderBy(key).limit(nth)
-        ranked = number_rows(top, [key], name)
+        ranked = number_rows(top, [key], name, partitions=1)
         return df.join(ranked.where(F.col(name) == nth), col)
     ranked = number_rows(values, [key], name)
     return df.join(ranked, col, "left")
