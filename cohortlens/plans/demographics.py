@@ -385,3 +385,33 @@ SELECT {S.group_label('ethnicity')} AS ethnicity, count(*) AS participants,
        CAST({S.div_round("100 * count(*) FILTER (WHERE diagnosed_gdm = 1)", "count(*)", 2)} AS DECIMAL(10,2)) AS gdm_rate_percent
 FROM demographics d JOIN glucose_tests g USING (participant_id) WHERE diagnosed_gdm IN (0, 1) GROUP BY 1
 """
+
+
+def weight_gain_by_bmi_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit-1 BMI band: participants and mean weight gain from visit 1 to 3 in kg (2 dp, exact).
+
+    Repeated body-composition rows are removed first; rows need both weights
+    and a visit-1 BMI.
+    """
+    from cohortlens.functions import bucket_by_thresholds
+
+    rows = join_inner(distinct_body_compositions(spark, data_dir), scan(spark, data_dir, "demographics"),
+                      "participant_id").where(F.col("weight_v1").isNotNull() & F.col("weight_v3").isNotNull()
+                                              & F.col("bmi_kgm2_v1").isNotNull())
+    band = F.element_at(F.array(*[F.lit(x) for x in BMI_LABELS]), bucket_by_thresholds("bmi_kgm2_v1", BMI_CUTS) + 1)
+    n = F.count(F.lit(1))
+    return rows.groupBy(band.alias("bmi_category")).agg(
+        n.alias("participant_count"),
+        div_round(F.sum(exact("weight_v3") - exact("weight_v1")), n, 2).cast("decimal(10,2)").alias("avg_weight_gain_kg"))
+
+
+WEIGHT_GAIN_BY_BMI_BAND_SQL = f"""
+SELECT CASE WHEN bmi_kgm2_v1 < 18.5 THEN 'Underweight' WHEN bmi_kgm2_v1 < 25 THEN 'Normal weight'
+            WHEN bmi_kgm2_v1 < 30 THEN 'Overweight' ELSE 'Obese' END AS bmi_category,
+       count(*) AS participant_count,
+       CAST({S.div_round('sum(CAST(weight_v3 AS DECIMAL(38,6)) - CAST(weight_v1 AS DECIMAL(38,6)))', 'count(*)', 2)}
+            AS DECIMAL(10,2)) AS avg_weight_gain_kg
+FROM (SELECT DISTINCT * FROM body_compositions) b JOIN demographics d USING (participant_id)
+WHERE weight_v1 IS NOT NULL AND weight_v3 IS NOT NULL AND bmi_kgm2_v1 IS NOT NULL
+GROUP BY 1
+"""

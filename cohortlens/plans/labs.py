@@ -300,3 +300,28 @@ SELECT CASE WHEN diastolic_bp_v3 > 120 OR systolic_bp_v3 > 180 THEN '5. Hyperten
        count(*) FILTER (WHERE pre_eclampsia = 0) AS non_preeclampsia_count
 FROM vital_signs v JOIN maternal_health_info m USING (participant_id) GROUP BY 1
 """
+
+
+def bp_change_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean change in systolic and diastolic pressure from visit 1 to 3 (2 dp, exact) by known GDM status.
+
+    Over participants with all four pressures and a known diagnosis.
+    """
+    rows = join_inner(_complete_bp(spark, data_dir), scan(spark, data_dir, "glucose_tests"), "participant_id")
+    rows = rows.where(F.col("diagnosed_gdm").isin(0, 1))
+    n = F.count(F.lit(1))
+    return rows.groupBy(F.when(gdm(), "GDM").otherwise("Non-GDM").alias("gdm_status")).agg(
+        n.alias("participants"),
+        div_round(F.sum(F.col("systolic_bp_v3") - F.col("systolic_bp_v1")), n, 2).cast("decimal(10,2)").alias("avg_systolic_change"),
+        div_round(F.sum(F.col("diastolic_bp_v3") - F.col("diastolic_bp_v1")), n, 2).cast("decimal(10,2)").alias("avg_diastolic_change"))
+
+
+BP_CHANGE_BY_DIAGNOSIS_SQL = f"""
+SELECT CASE WHEN diagnosed_gdm = 1 THEN 'GDM' ELSE 'Non-GDM' END AS gdm_status, count(*) AS participants,
+       CAST({S.div_round('sum(systolic_bp_v3 - systolic_bp_v1)', 'count(*)', 2)} AS DECIMAL(10,2)) AS avg_systolic_change,
+       CAST({S.div_round('sum(diastolic_bp_v3 - diastolic_bp_v1)', 'count(*)', 2)} AS DECIMAL(10,2)) AS avg_diastolic_change
+FROM vital_signs JOIN glucose_tests USING (participant_id)
+WHERE systolic_bp_v1 IS NOT NULL AND systolic_bp_v3 IS NOT NULL AND diastolic_bp_v1 IS NOT NULL
+  AND diastolic_bp_v3 IS NOT NULL AND diagnosed_gdm IN (0, 1)
+GROUP BY 1
+"""
