@@ -19,13 +19,18 @@ _VERSION_PREFIX = "version="
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS, S3A, ...) and the path object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def restrict_to_owner(spark: SparkSession, path: str) -> None:
-    """Make a written folder readable only by its owner (``rwx------`` on the folder and its files)."""
+    """Make a written folder readable only by its owner (``rwx------`` on the folder and its entries).
+
+    The folder's own permission already shuts everyone else out of
+    everything below it.
+    """
     fs, root = _fs(spark, path)
     perm = spark.sparkContext._jvm.org.apache.hadoop.fs.permission.FsPermission
     fs.setPermission(root, perm.valueOf("drwx------"))
@@ -34,6 +39,7 @@ def restrict_to_owner(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
