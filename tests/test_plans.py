@@ -44,3 +44,13 @@ def test_command_line_lists_the_jobs(capsys):
     listed = capsys.readouterr().out
     assert "demographics_change_apply" in listed and "hba1c_trend_counts" in listed
     assert all(callable(fn) for fn in jobs().values())
+
+
+def test_change_replay_has_no_single_partition_step(spark, data_dir):
+    from cohortlens.plans import registry as R
+
+    final, events, _ = R.replay_feed(spark, data_dir)
+    for df in (final, events):
+        plan = _plan(df)
+        # A window without a partition key would need a single-partition exchange.
+        assert "SinglePartition" not in plan and "CartesianProduct" not in plan
