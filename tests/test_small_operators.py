@@ -121,3 +121,32 @@ def test_group_operators(spark):
     assert abs(spread(df, "v").first()["stddev"] - 11.32696) < 1e-4
     flat = spark.createDataFrame([(1, 1), (2, 1)], "x int, y int")
     assert correlation(flat, "x", "y").first()["correlation"] is None
+
+
+def test_routines_on_edge_rows(spark):
+    from decimal import Decimal
+
+    from cohortlens.operators.routines import convert_and_flag, generate_codes, impute_in_band, screen_by_mean
+
+    ids = spark.createDataFrame([(123, True), (1234567890123456789, True), (7, False), (8, None)], "participant_id long, ok boolean")
+    codes = {r.participant_id: (r.generated_code, r.characters_added)
+             for r in generate_codes(ids, "participant_id", 16, F.col("ok"), seed=3).collect()}
+    assert len(codes[123][0]) == 16 and codes[123][0].startswith("123") and codes[123][1] == 13
+    assert codes[1234567890123456789] == ("1234567890123456789", 0)
+    assert codes[7] == (None, 0) and codes[8] == (None, 0)
+
+    people = spark.createDataFrame([(1, 0), (2, 1), (3, 2), (4, None)], "participant_id long, band int")
+    ages = {r.participant_id: (r.age, r.birth_year)
+            for r in impute_in_band(people, "participant_id", "band", {0: (18, 30), 1: (31, 50)}, 5, 2020).collect()}
+    assert 18 <= ages[1][0] <= 30 and 31 <= ages[2][0] <= 50 and ages[1][1] == 2020 - ages[1][0]
+    assert ages[3] == (None, None) and ages[4] == (None, None)
+
+    labs = spark.createDataFrame([(1, 40), (2, 41), (3, None)], "participant_id long, h int")
+    status = {r.participant_id: (r.converted, r.status) for r in convert_and_flag(labs, "h", "0.0915", "2.15", "5.9").collect()}
+    assert status == {1: (Decimal("5.8100"), "Normal"), 2: (Decimal("5.9015"), "Requires Attention"), 3: (None, "No data")}
+
+    # Means 7.78 exactly, 7.7833 (rounds to 7.78) and 7.79; an incomplete test is left out.
+    ogtt = spark.createDataFrame([(1, 7.0, 8.0, 8.34), (2, 7.0, 8.0, 8.35), (3, 7.0, 8.0, 8.37), (4, None, 1.0, 1.0)],
+                                 "participant_id long, a double, b double, c double")
+    screened = {r.participant_id: (r.mean, r.status) for r in screen_by_mean(ogtt, ["a", "b", "c"], "7.78").collect()}
+    assert screened == {1: (7.78, "not suspected"), 2: (7.78, "not suspected"), 3: (7.79, "suspected")}
