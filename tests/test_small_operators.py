@@ -150,3 +150,20 @@ def test_routines_on_edge_rows(spark):
                                  "participant_id long, a double, b double, c double")
     screened = {r.participant_id: (r.mean, r.status) for r in screen_by_mean(ogtt, ["a", "b", "c"], "7.78").collect()}
     assert screened == {1: (7.78, "not suspected"), 2: (7.78, "not suspected"), 3: (7.79, "suspected")}
+
+
+def test_audit_changes_logs_applied_changes_only(spark):
+    from cohortlens.operators.changes import audit_changes
+
+    table = spark.createDataFrame([(1, "White")], "participant_id long, ethnicity string")
+    # Made-up feed for the test: an update, a duplicate insert, a delete, then a re-insert.
+    feed = spark.createDataFrame([
+        (1, 1, "Update", "2015-01-01 00:00:00", '{"ethnicity": "Asian"}'),
+        (2, 1, "Insert", "2015-01-02 00:00:00", '{"ethnicity": "Black"}'),
+        (3, 1, "Delete", "2015-01-03 00:00:00", None),
+        (4, 1, "Insert", "2015-01-04 00:00:00", '{"ethnicity": null}'),
+    ], "change_id long, participant_id long, operation string, changed_at string, payload string") \
+        .withColumn("changed_at", F.to_timestamp_ntz("changed_at"))
+    log = {r.change_id: (r.op, r.old_ethnicity, r.new_ethnicity)
+           for r in audit_changes(table, feed, "participant_id", {"ethnicity": "string"}, ["ethnicity"]).collect()}
+    assert log == {1: ("update", "White", "Asian"), 3: ("delete", "Asian", None), 4: ("insert", None, None)}
