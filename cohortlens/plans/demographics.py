@@ -6,7 +6,7 @@ so groups use :func:`cohortlens.functions.group_label`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import div_round, exact, group_label, normalize_text
@@ -18,21 +18,18 @@ from cohortlens.operators.ordering import sample_k, top_k
 from cohortlens.operators.routines import impute_in_band
 from cohortlens.operators.windows import dense_rank_by, number_rows
 from cohortlens.plans import sqltext as S
+from cohortlens.plans.definitions import gdm, high_risk_pregnancy
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, restrict_to_owner, write_clustered, write_version
 from cohortlens.sources.workspace import job_dir
 
 
-def gdm():
-    """Gestational diabetes: ``diagnosed_gdm = 1``."""
-    return F.col("diagnosed_gdm") == 1
-
 
 def _demo_glucose(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_inner(scan(spark, data_dir, "demographics"), scan(spark, data_dir, "glucose_tests"), "participant_id")
 
 
-def _pct(cond, total=None, scale=2, dtype="decimal(10,2)"):
+def _pct(cond: Column, total: Column | None = None, scale: int = 2, dtype: str = "decimal(10,2)") -> Column:
     return div_round(F.count_if(cond) * 100, total if total is not None else F.count(F.lit(1)), scale).cast(dtype)
 
 
@@ -189,12 +186,6 @@ def random_high_risk_sample(spark: SparkSession, data_dir: str, k: int = 10, see
         "participant_id", "ethnicity", F.col("age_above_30").alias("age"), "highrisk")
 
 
-def high_risk_pregnancy():
-    """High-risk pregnancy: over 30, a current or ex smoker (any case, trimmed), or flagged; never NULL."""
-    smoking = normalize_text("smoking")
-    return F.coalesce((F.col("age_above_30") == 1) | smoking.isin("current", "ex") | (F.col("highrisk") == 1),
-                      F.lit(False))
-
 
 def high_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds the never-NULL ``high_risk_pregnancy`` flag to ``demographics`` and writes the new version."""

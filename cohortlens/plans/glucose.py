@@ -5,7 +5,7 @@ GDM means ``diagnosed_gdm = 1`` throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import classify, div_round, drug_key, fill_blank, position_of
@@ -13,18 +13,15 @@ from cohortlens.operators.aggregates import count_by
 from cohortlens.operators.changes import add_derived_column, update_where
 from cohortlens.operators.routines import convert_and_flag, screen_by_mean
 from cohortlens.plans import sqltext as S
+from cohortlens.plans.definitions import gdm
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import materialize, read_version, write_version
 from cohortlens.sources.workspace import job_dir
 
 
 
-def gdm():
-    """Gestational diabetes: ``diagnosed_gdm = 1`` (NULL is not GDM)."""
-    return F.col("diagnosed_gdm") == 1
 
-
-def hba1c_trend(v1="hba1c_v1", v2="hba1c_v2", v3="hba1c_v3"):
+def hba1c_trend(v1: str = "hba1c_v1", v2: str = "hba1c_v2", v3: str = "hba1c_v3") -> Column:
     """HbA1c trend label across three visits; the first matching rule wins.
 
     A NULL value makes a comparison false.  A rise at visit 3 over either
@@ -63,7 +60,7 @@ GROUP BY status
 """
 
 
-def therapy_prediction():
+def therapy_prediction() -> Column:
     """Therapy label: already treated (flag or a glucose-lowering drug), needing therapy
     (untreated and HbA1c rose between adjacent visits, NULL read as 0), else stable/unknown."""
     drug = drug_key("insulin_metformnin")
@@ -218,7 +215,7 @@ SELECT 'NON GDM' AS category, count(*) FILTER (WHERE diagnosed_gdm = 0) AS count
 """
 
 
-def hba1c_to_dcct(col: str = "hba1c_v1"):
+def hba1c_to_dcct(col: str = "hba1c_v1") -> Column:
     """HbA1c in percent (DCCT) from mmol/mol (IFCC): ``0.0915 * x + 2.15``, exact."""
     from decimal import Decimal
     return (F.col(col).cast("decimal(10,0)") * F.lit(Decimal("0.0915")) + F.lit(Decimal("2.15"))).cast("decimal(12,4)")
@@ -272,7 +269,7 @@ def gdm_cohort_materialize(spark: SparkSession, data_dir: str, refresh: bool = T
 GDM_COHORT_MATERIALIZE_SQL = "SELECT participant_id FROM glucose_tests WHERE diagnosed_gdm = 1"
 
 
-def therapy_group():
+def therapy_group() -> Column:
     """``on therapy``, ``no therapy`` or ``unknown`` from the glucose-lowering therapy flag."""
     return classify([(F.col("glucose_lowering_therapy") == 1, "on therapy"),
                      (F.col("glucose_lowering_therapy") == 0, "no therapy")], "unknown")

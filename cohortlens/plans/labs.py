@@ -6,7 +6,7 @@ so values on clinical thresholds classify the same way every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import classify, div_round, exact, group_label, int_div
@@ -14,17 +14,14 @@ from cohortlens.operators.aggregates import correlation, count_by, crosstab, spr
 from cohortlens.operators.joins import join_inner
 from cohortlens.operators.windows import dense_rank_by
 from cohortlens.plans import sqltext as S
+from cohortlens.plans.definitions import gdm
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import define_view, materialize
 from cohortlens.sources.workspace import job_dir
 
 
-def gdm():
-    """Gestational diabetes: ``diagnosed_gdm = 1``."""
-    return F.col("diagnosed_gdm") == 1
 
-
-def percent_change_2dp(old: str, new: str):
+def percent_change_2dp(old: str, new: str) -> Column:
     """``100 * (new - old) / old`` rounded to 2 dp exactly; NULL when ``old`` is 0 or a side is NULL."""
     return div_round((exact(new) - exact(old)) * 100, exact(old), 2)
 
@@ -81,12 +78,12 @@ WHERE creatinine_change_percent > 20 AND a > 20
 """
 
 
-def map_integer(systolic: str, diastolic: str):
+def map_integer(systolic: str, diastolic: str) -> Column:
     """Mean arterial pressure ``(2 * diastolic + systolic) / 3`` in integer arithmetic."""
     return int_div(F.col(diastolic) * 2 + F.col(systolic), F.lit(3)).cast("int")
 
 
-def map_category(m):
+def map_category(m: Column) -> Column:
     """``LOW`` under 70, ``NORMAL`` from 70 to 100, else ``HIGH``."""
     return classify([(m < 70, "LOW"), (m <= 100, "NORMAL")], "HIGH")
 
@@ -272,7 +269,7 @@ WHERE vitd_25ohd_v1 IS NOT NULL AND vitd_25ohd_v3 IS NOT NULL AND vitd_25ohd_v1
 """
 
 
-def hypertension_status(systolic: str = "systolic_bp_v3", diastolic: str = "diastolic_bp_v3"):
+def hypertension_status(systolic: str = "systolic_bp_v3", diastolic: str = "diastolic_bp_v3") -> Column:
     """Blood-pressure category, first match; NULL pressures fall to normal."""
     s, d = F.col(systolic), F.col(diastolic)
     return classify([

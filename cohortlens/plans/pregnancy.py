@@ -6,7 +6,7 @@ Dates are plain ``date`` columns; day counts use ``datediff`` and shifts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import (
@@ -20,15 +20,12 @@ from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.ordering import top_k
 from cohortlens.operators.windows import number_rows
 from cohortlens.plans import sqltext as S
+from cohortlens.plans.definitions import gdm
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import define_view, session_snapshot
 from cohortlens.sources.workspace import job_dir
 
 
-def gdm():
-    """Gestational diabetes: ``diagnosed_gdm = 1``."""
-    return F.col("diagnosed_gdm") == 1
-
 
 def forms_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participants per year of signing the consent form (NULL dates form one group)."""
@@ -213,7 +210,7 @@ FROM maternal_health_info JOIN glucose_tests USING (participant_id)
 """
 
 
-def apgar_condition(col: str):
+def apgar_condition(col: str) -> Column:
     """``Critical`` at 3 or less, ``Low`` from 4 to 6, ``Normal`` otherwise."""
     return classify([(F.col(col) <= 3, "Critical"), (F.col(col) <= 6, "Low")], "Normal")
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import div_round, normalize_text
+from cohortlens.functions import div_round
 from cohortlens.operators.changes import block_deletes, parse_changes, replay_changes
 from cohortlens.operators.routines import generate_codes
 from cohortlens.operators.windows import number_rows, running_total
 from cohortlens.plans import sqltext as S
+from cohortlens.plans.definitions import high_risk_pregnancy
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, write_version
 from cohortlens.sources.workspace import job_dir, workspace
@@ -39,11 +40,6 @@ DUPLICATE_MESSAGE = "Duplicate participant_id already exist "
 VIEW_DELETE_NOTICE = "Deletion from view vw_participant_ethnicity is not allowed."
 
 
-def high_risk_pregnancy():
-    """Over 30, a current or ex smoker (any case, trimmed), or flagged high risk; never NULL."""
-    return F.coalesce((F.col("age_above_30") == 1) | normalize_text("smoking").isin("current", "ex")
-                      | (F.col("highrisk") == 1), F.lit(False))
-
 
 def parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with copies removed and every change classified (``reason`` is NULL when valid)."""
