@@ -3,9 +3,9 @@
 A file holds one part of the corpus in key order as an unbroken run of ids,
 cut into sequences of a fixed length.  Its columns are
 
-* ``tokens``: fixed-size list of unsigned 32-bit ids,
-* ``mask``: fixed-size list of bytes; 0 padding, 1 token, 2 last token of a document,
-* ``ends``: keys of the documents that end in the sequence, in order.
+* ``tokens``: fixed-size list of ids, 16-bit where the vocabulary allows, else 32-bit,
+* ``mask``: fixed-size list of bytes, one bit a token from the lowest on; 0 is padding,
+* ``doc_ids``, ``ends``: keys of the documents that end in the sequence and the place after their last token.
 
 The first two have no offsets, so a memory-mapped file gives any sequence
 without reading or copying the others (`SequenceFile`).
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,44 +35,46 @@ END_ID = 2
 BATCH = 128
 
 
-def file_schema(length: int) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)),
-                      ("ends", pa.list_(pa.int64()))])
+def file_schema(length: int, vocabulary: int) -> pa.Schema:
+    """``length`` must be a multiple of 8."""
+    return pa.schema([("tokens", pa.list_(pa.uint16() if vocabulary <= 1 << 16 else pa.uint32(), length)),
+                      ("mask", pa.list_(pa.uint8(), length // 8)), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32()))])
 
 
 class SequenceWriter:
     """Appends documents to one file."""
 
-    def __init__(self, sink, length: int = SEQUENCE_TOKENS):
+    def __init__(self, sink, vocabulary: int, length: int = SEQUENCE_TOKENS):
         self.length, self.written = length, 0
-        self.out = pa.ipc.new_file(sink, file_schema(length))
-        self.ids, self.ends = bytearray(), []  # ends: (place in the buffer, key)
+        self.schema = file_schema(length, vocabulary)
+        self.out = pa.ipc.new_file(sink, self.schema)
+        self.ids, self.ends = bytearray(), []  # ends: (place in the buffer after the last token, key)
 
     def add(self, key: int | None, ids: bytes) -> None:
         self.ids += ids
         self.written += len(ids) // 4
-        self.ends.append((len(self.ids) // 4 - 1, key))
+        self.ends.append((len(self.ids) // 4, key))
         while len(self.ids) >= 4 * self.length * BATCH:
             self._flush(BATCH)
 
     def _flush(self, rows: int) -> None:
         size = rows * self.length
-        tokens = np.frombuffer(bytes(self.ids[:4 * size]), "<u4")
-        mask = np.ones(size, np.uint8)
-        mask[len(tokens):] = 0
-        tokens = np.pad(tokens, (0, size - len(tokens)))
+        tokens = np.frombuffer(bytes(self.ids[:4 * size]), "<u4").astype(self.schema.field("tokens").type.value_type.to_pandas_dtype())
+        mask = np.packbits(np.arange(size) < len(tokens), bitorder="little")
+        keys: list[list] = [[] for _ in range(rows)]
         ends: list[list] = [[] for _ in range(rows)]
         kept = 0
         for place, key in self.ends:
-            if place >= size:
+            if place > size:
                 break
-            mask[place] = 2
-            ends[place // self.length].append(key)
+            row = (place - 1) // self.length
+            keys[row].append(key)
+            ends[row].append(place - row * self.length)
             kept += 1
-        self.out.write_batch(pa.RecordBatch.from_arrays(
-            [pa.FixedSizeListArray.from_arrays(pa.array(tokens), self.length),
-             pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length), pa.array(ends, pa.list_(pa.int64()))],
-            schema=file_schema(self.length)))
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.pad(tokens, (0, size - len(tokens)))), self.length),
+                 pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length // 8), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(ends, pa.list_(pa.int32()))]
+        self.out.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
         del self.ids[:4 * size]
         self.ends = [(place - size, key) for place, key in self.ends[kept:]]
 
@@ -93,28 +96,30 @@ class SequenceFile:
         return int(self.first[-1])
 
     def __getitem__(self, sequence: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens and mask of one sequence."""
+        """Tokens and packed mask of one sequence; ``np.unpackbits(mask, bitorder="little")`` gives a value a token."""
         if not 0 <= sequence < len(self):
             raise IndexError(sequence)
         batch = int(np.searchsorted(self.first, sequence, "right")) - 1
         row = sequence - int(self.first[batch])
-        columns = self.reader.get_batch(batch)
-        length = columns.schema.field("tokens").type.list_size
-        return tuple(columns[c].values.to_numpy(zero_copy_only=True)[row * length:(row + 1) * length] for c in (0, 1))
+        columns = [self.reader.get_batch(batch)[c] for c in (0, 1)]
+        return tuple(c.values.to_numpy(zero_copy_only=True)[row * c.type.list_size:(row + 1) * c.type.list_size] for c in columns)
 
     def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
-        """Each document's key, first place in the file and ids, batch by batch."""
+        """Each document's key, first place in the file and ids (unsigned 32-bit), batch by batch."""
         start, parts = 0, []
         for i in range(self.reader.num_record_batches):
             batch = self.reader.get_batch(i)
-            tokens, mask = (batch[c].values.to_numpy() for c in (0, 1))
+            tokens = batch[0].values.to_numpy().astype("<u4")
+            rows = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch[3]).to_numpy())
+            ends = batch[3].flatten().to_numpy() + rows * batch[0].type.list_size
             at = 0
-            for end, key in zip(np.flatnonzero(mask == 2) + 1, batch[2].flatten().to_pylist(), strict=True):
+            for end, key in zip(ends.tolist(), batch[2].flatten().to_pylist(), strict=True):
                 parts.append(tokens[at:end].tobytes())
                 ids = b"".join(parts)
                 yield key, start, ids
-                start, at, parts = start + len(ids) // 4, int(end), []
-            parts.append(tokens[at:np.count_nonzero(mask)].tobytes())
+                start, at, parts = start + len(ids) // 4, end, []
+            if i + 1 < self.reader.num_record_batches:  # what follows the last end is padding only in the last batch
+                parts.append(tokens[at:].tobytes())
 
 
 def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
@@ -138,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
                     system.create_dir(root)
                     name = f"part-{part:06d}-{uuid.uuid4().hex[:8]}.arrow"
                     sink = system.open_output_stream(f"{root}/{name}")
-                    writer = SequenceWriter(sink, length)
+                    writer = SequenceWriter(sink, encoder.tokenizer.get_vocab_size(), length)
                 writer.add(key, encoder.encode(text.as_py()) + end)
         if writer:
             writer.close()
