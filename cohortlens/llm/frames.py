@@ -41,6 +41,22 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., list[list]]], schem
     return df.mapInArrow(run, fields)
 
 
+def keep_rows(df: DataFrame, columns: list[str], make: Callable[[], Callable[..., list[bool]]]) -> DataFrame:
+    """Rows of ``df``, whole and as they are, for which a function of ``columns`` (Python lists) says true.
+
+    Rows are judged in place, so repeated or null keys make no difference.
+    """
+    places = [df.columns.index(c) for c in columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = make()
+        for batch in batches:
+            for part in _slices(batch):
+                yield part.filter(pa.array(judge(*[part[i].to_pylist() for i in places]), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def _arrow_type(name: str) -> pa.DataType:
     if name.startswith("array<"):
         return pa.list_(_arrow_type(name[6:-1]))
