@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import map_rows
+from cohortlens.llm.frames import keep_rows, map_rows
 
 ORDER = 3
 #: Training texts per language, about: the statistics come from a random sample of at most this size.
@@ -153,6 +153,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                     "doc_id long, lang_pred string, score double, bits_per_byte double")
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that some language codes in fewer bits than raw bytes need."""
+    return keep_rows(docs, [text_col], lambda: lambda texts: [model.predict(t)[2] < RAW_BITS for t in texts])
+
+
 def is_held_out(id_col: str = "doc_id") -> Column:
     """True for the quarter of documents that training leaves out; false for a null key."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -150,16 +150,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links like any other.  Rows with equal keys keep a row each; a null key
     belongs to a component but never names one.
     """
-    rows = settled(map_rows(docs.select(F.col(id_col).cast("long"), text_col),
-                            lambda: lambda keys, texts: [keys, [_signed(fingerprint(t, shingle)) for t in texts]],
-                            "doc_id long, print long"))
+    rows, groups = _grouped(docs, id_col, text_col, shingle, radius)
+    members = groups.select("print", F.col("first_id").alias("component_id"))
+    return rows.join(members, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS,
+                            radius: int = RADIUS) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns: the one with the smallest key.
+
+    Of rows that repeat key and text, one stays.
+    """
+    rows, groups = _grouped(docs, id_col, text_col, shingle, radius)
+    kept = (rows.join(groups, "print").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
+            .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")))
+    copies = rows.groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(F.count(F.lit(1)).alias("copies"))
+    kept = kept.join(copies, F.col("kept_id").eqNullSafe(F.col("own_id")) & (F.col("kept_key") == F.col("own_key"))).select("kept_id", "kept_key", "copies")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, F.col(id_col).cast("long").eqNullSafe(F.col("kept_id")) & (_text_key(text_col) == F.col("kept_key")), "left_semi")
+
+    kept = settled(kept)
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return rows_of(kept)
+    return rows_of(kept.where("copies = 1")).union(rows_of(repeated).dropDuplicates([id_col, text_col]))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Rows as ``doc_id, text_key, print``, and for each ``print`` its component's ``root`` and ``first_id``."""
+    def prints(keys: list, hashes: list, texts: list) -> list[list]:
+        return [keys, hashes, [_signed(fingerprint(t, shingle)) for t in texts]]
+
+    rows = settled(map_rows(docs.select(F.col(id_col).cast("long"), _text_key(text_col), text_col), lambda: prints,
+                            "doc_id long, text_key long, print long"))
     classes = settled(rows.groupBy("print").agg(F.min("doc_id").alias("smallest")))
     roots = connected_components(fingerprint_links(classes.select("print"), radius))
     grouped = classes.join(roots, classes["print"] == roots["node"], "left").select(
         "print", "smallest", F.coalesce("root", "print").alias("root"))
-    named = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    members = grouped.join(named, "root").select("print", "component_id")
-    return rows.join(members, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    named = grouped.groupBy("root").agg(F.min("smallest").alias("first_id"))
+    return rows, grouped.join(named, "root").select("print", "root", "first_id")
+
+
+def _text_key(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def _signed(value: int) -> int:
