@@ -67,8 +67,8 @@ def safe_correlation(x: str | Column, y: str | Column) -> Column:
 
 
 def exact(col: str | Column) -> Column:
-    """A measurement as an exact decimal (values carry at most six decimals)."""
-    return _c(col).cast("decimal(38,6)")
+    """A measurement as an exact decimal with twelve decimals, more than any instrument gives."""
+    return _c(col).cast("decimal(28,12)")
 
 
 def div_round(num: str | Column, den: str | Column, scale: int) -> Column:
@@ -79,9 +79,9 @@ def div_round(num: str | Column, den: str | Column, scale: int) -> Column:
     rounding midpoint (2.5, 7.785 ...) round the same way every time instead
     of depending on binary floating point.  NULL for a zero denominator.
     """
-    n, d = exact(num), exact(den)
-    a = (F.abs(n) * F.lit(10 ** 6)).cast("decimal(38,0)")
-    b = (F.abs(d) * F.lit(10 ** 6)).cast("decimal(38,0)")
+    n, d = _c(num).cast("decimal(38,12)"), _c(den).cast("decimal(38,12)")
+    a = (F.abs(n) * F.lit(10 ** 12)).cast("decimal(38,0)")
+    b = (F.abs(d) * F.lit(10 ** 12)).cast("decimal(38,0)")
     x = a * F.lit(2 * 10 ** scale) + b
     y = b * F.lit(2)
     q = ((x - x % y) / y).cast("decimal(38,0)")

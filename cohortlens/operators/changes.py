@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.windows import ordered_chunks
@@ -106,6 +106,9 @@ def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "par
     change, else why it cannot apply) and, per payload field ``f``,
     ``f__present`` (the member exists, JSON null included) and ``f__value``
     (the member read as the column's type; numbers may arrive quoted).
+    A member of another kind, such as a fraction or true for an int or an
+    object for a string, makes the payload bad, and so does text after the
+    object.  Members that repeat a name are allowed; the last one counts.
 
     Payloads are parsed before re-delivered copies are removed: parsing is
     row-local, and the shuffle that removes copies then carries only the
@@ -113,16 +116,20 @@ def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "par
     notes).  The payload is dropped unless ``keep_payload``.
     """
     # Parse each payload once; the member reads below all use the parsed value.
-    out = changes.withColumn("op", F.lower(F.trim(F.col("operation")))).withColumn("_doc", F.try_parse_json(F.col("payload")))
+    out = _with_document(changes.withColumn("op", F.lower(F.trim(F.col("operation")))), "payload", "_doc")
     doc = F.col("_doc")
-    is_object = doc.isNotNull() & F.ltrim(F.col("payload"), F.lit(" \t\r\n")).startswith("{")
+    is_object = (doc.isNotNull() & F.ltrim(F.col("payload"), F.lit(" \t\r\n")).startswith("{")
+                 & F.try_variant_get(doc, "$[1]", "variant").isNull())
     members = []
     bad_field = F.lit(False)
     for name, dtype in fields.items():
-        raw = F.try_variant_get(doc, f"$.{name}", "variant")
-        value = F.try_variant_get(doc, f"$.{name}", dtype)
+        raw = F.try_variant_get(doc, f"$[0].{name}", "variant")
+        value = F.try_variant_get(doc, f"$[0].{name}", dtype)
+        misread = value.isNull() | F.schema_of_variant(raw).rlike("^(OBJECT|ARRAY)" if dtype == "string" else "^(OBJECT|ARRAY|BOOLEAN)")
+        if dtype == "int":
+            misread = misread | (F.try_variant_get(doc, f"$[0].{name}", "double") != value)
         members += [F.coalesce(raw.isNotNull(), F.lit(False)).alias(f"{name}__present"), value.alias(f"{name}__value")]
-        bad_field = bad_field | (raw.isNotNull() & ~F.is_variant_null(raw) & value.isNull())
+        bad_field = bad_field | (raw.isNotNull() & ~F.is_variant_null(raw) & misread)
     out = out.select("*", *members, F.coalesce(bad_field, F.lit(True)).alias("_bad_field"),
                      F.coalesce(is_object, F.lit(False)).alias("_is_object"))
     writes = F.col("op").isin("insert", "update")
@@ -135,6 +142,18 @@ def parse_changes(changes: DataFrame, fields: Mapping[str, str], key: str = "par
     return out.dropDuplicates(["change_id"])
 
 
+def _with_document(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds JSON text as the only element of an array, so that text after the first value is an error; NULL if invalid."""
+    spark: SparkSession = df.sparkSession
+    setting = "spark.sql.variant.allowDuplicateKeys"  # read when the column is added
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _writes(columns: Sequence[str], payload_fields: Sequence[str], types: Mapping[str, object]) -> dict[str, Column]:
     """Per column, what a change writes: a one-field struct (its value may be NULL) or NULL for no write.
 
@@ -264,8 +283,8 @@ def reject_duplicate_keys(table: DataFrame, incoming: DataFrame, key: str,
     """Split a batch of inserts into accepted and rejected rows (a primary-key check).
 
     A row is rejected when its key already exists in ``table`` or an earlier
-    row of the batch (in ``order``) has the same key.  Accepted plus
-    rejected equals the batch.  The first row per key is found with an
+    row of the batch (in ``order``) has the same key, or when the key is
+    NULL.  Accepted plus rejected equals the batch.  The first row per key is found with an
     aggregate (the minimum of the order), not a window, so a repeated key is
     reduced map-side.
     """
@@ -273,7 +292,7 @@ def reject_duplicate_keys(table: DataFrame, incoming: DataFrame, key: str,
     firsts = incoming.groupBy(key).agg(F.min(ordering).alias("_first"))
     tagged = (incoming.withColumn("_ord", ordering).join(firsts, key, "left")
               .join(table.select(key).distinct().withColumn("_exists", F.lit(True)), key, "left"))
-    rejected_cond = F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_ord") != F.col("_first"))
+    rejected_cond = F.col(key).isNull() | F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_ord") != F.col("_first"))
     cols = incoming.columns
     return (tagged.where(~rejected_cond).select(*cols), tagged.where(rejected_cond).select(*cols))
 

@@ -20,7 +20,7 @@ from cohortlens.operators.windows import dense_rank_by, number_rows
 from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm, high_risk_pregnancy
 from cohortlens.sources import scan
-from cohortlens.sources.sinks import read_version, restrict_to_owner, write_clustered, write_version
+from cohortlens.sources.sinks import owner_only_folder, read_version, restrict_to_owner, write_clustered, write_version
 from cohortlens.sources.workspace import job_dir
 
 
@@ -252,11 +252,13 @@ ID_RANGE_LISTING_SQL = "SELECT DISTINCT participant_id FROM demographics WHERE p
 def restricted_extract(spark: SparkSession, data_dir: str, n: int = 100, hide: tuple[str, ...] = ("ethnicity",)) -> DataFrame:
     """The first ``n`` participants by id without the hidden columns.
 
-    The extract is written to its own folder whose permissions admit only
-    the owner (the restricted reader's service account).
+    The extract is written below a folder that admits only its owner (the
+    restricted reader's service account) before the first file is there.
     """
     out = _restricted(scan(spark, data_dir, "demographics"), "participant_id", n, hide)
-    path = f"{job_dir(spark, 'restricted_extract', data_dir)}/restricted/demographics_extract"
+    folder = f"{job_dir(spark, 'restricted_extract', data_dir)}/restricted"
+    owner_only_folder(spark, folder)
+    path = f"{folder}/demographics_extract"
     out.write.mode("overwrite").parquet(path)
     restrict_to_owner(spark, path)
     return spark.read.parquet(path)

@@ -105,7 +105,7 @@ def audit_rows(events: DataFrame) -> DataFrame:
         for side in ("old", "new"):
             col = F.col(f"{side}_{c}")
             if c in ("height_m", "bmi_kgm2_v1"):
-                col = col.cast("decimal(10,2)")
+                col = col.try_cast("decimal(10,2)")  # a value too large for the log doesn't stop the batch
             images.append(col.alias(f"{side}_{c}"))
     op = F.initcap(F.col("op"))
     rows = applied.select("change_id", "participant_id", op.alias("operation"), *images,
@@ -150,9 +150,16 @@ def duplicate_key_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographics_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One log row per applied insert, update and delete, with old and new images and the change time."""
+    """One log row per applied insert, update and delete, with old and new images and the change time.
+
+    The log is stored under the batch of its changes (the highest
+    ``change_id`` of the feed); replaying a feed stores the same rows again.
+    """
     _, events, _ = replay_feed(spark, data_dir)
-    return audit_rows(events)
+    batch = scan(spark, data_dir, "demographics_changes").agg(F.max("change_id")).first()[0] or 0
+    path = f"{job_dir(spark, 'demographics_audit_log', data_dir)}/batch_id={batch}"
+    audit_rows(events).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def blocked_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +229,7 @@ def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunks:
     Each change is a numbered step (in ``changed_at``, then ``change_id``
     order) that costs the number of payload members it sets (at least 1).
     The output shows each step's cost, the value after it and the drop from
-    the previous value.  Running sums use ordered chunks, so a participant
+    the previous value; step 0 is the start, before any change.  Running sums use ordered chunks, so a participant
     with a large share of the feed is not summed in one task.
     """
     parsed = parsed_changes(spark, data_dir).where(F.col("reason").isNull())
@@ -231,9 +238,13 @@ def decrement_chain(spark: SparkSession, data_dir: str, start: int = 50, chunks:
     steps = parsed.select("participant_id", "change_id", "changed_at", cost.alias("step"), F.lit(1).alias("_one"))
     order = ["changed_at", "change_id"]
     with_no = running_total(steps, ["step", "_one"], order, ["participant_id"], ["_spent", "step_no"], chunks)
-    return with_no.select("participant_id", F.col("step_no").cast("long").alias("step_no"), "change_id", "changed_at",
-                          "step", (F.lit(start) - F.col("_spent")).cast("long").alias("value"),
-                          F.col("step").cast("long").alias("value_drop"))
+    chain = with_no.select("participant_id", F.col("step_no").cast("long").alias("step_no"), "change_id", "changed_at",
+                           "step", (F.lit(start) - F.col("_spent")).cast("long").alias("value"),
+                           F.col("step").cast("long").alias("value_drop"))
+    starts = steps.select("participant_id").distinct().selectExpr(
+        "participant_id", "0L AS step_no", "CAST(NULL AS BIGINT) AS change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
+        "0 AS step", f"{start}L AS value", "0L AS value_drop")
+    return chain.unionByName(starts)
 
 
 def demographics_change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -303,6 +314,8 @@ s AS (SELECT participant_id, change_id, changed_at,
 SELECT participant_id, row_number() OVER w AS step_no, change_id, changed_at, step,
        CAST(50 - sum(step) OVER w AS BIGINT) AS value, CAST(step AS BIGINT) AS value_drop
 FROM s WINDOW w AS (PARTITION BY participant_id ORDER BY changed_at, change_id ROWS UNBOUNDED PRECEDING)
+UNION ALL
+SELECT DISTINCT participant_id, 0, CAST(NULL AS BIGINT), CAST(NULL AS TIMESTAMP), 0, 50, 0 FROM s
 """
 
 

@@ -25,6 +25,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def owner_only_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that ``path`` is a folder which only its owner can enter, before anything is written below it."""
+    fs, folder = _fs(spark, path)
+    perm = spark.sparkContext._jvm.org.apache.hadoop.fs.permission.FsPermission.valueOf("drwx------")
+    fs.mkdirs(folder, perm)
+    fs.setPermission(folder, perm)
+    if fs.getFileStatus(folder).getPermission().toShort() != perm.toShort():
+        raise PermissionError(f"{path}: the file system doesn't keep permissions")
+
+
 def restrict_to_owner(spark: SparkSession, path: str) -> None:
     """Make a written folder readable only by its owner (``rwx------`` on the folder and its entries).
 
@@ -184,7 +194,8 @@ def write_clustered(df: DataFrame, cols: Sequence[str], path: str, where: Column
     spark = df.sparkSession
     part = df if where is None else df.filter(where)
     if partition:
-        part.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+        # Gathers each value's rows into few files, and splits a value with many rows over several tasks.
+        part.hint("rebalance", *[F.col(c) for c in cols]).write.mode("overwrite").partitionBy(*cols).parquet(path)
     else:
         n = files or max(1, spark.sparkContext.defaultParallelism)
         (part.repartitionByRange(n, *cols).sortWithinPartitions(*cols)

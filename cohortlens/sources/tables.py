@@ -113,12 +113,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a named table with its declared schema.
+    """Read a named table as it is stored, with every column that its files have.
 
     Column pruning and filter pushdown reach the Parquet scan because the
     read is lazy and declarative.
     """
-    return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def scan_all(spark: SparkSession, data_dir: str, tables=COHORT_TABLES) -> dict[str, DataFrame]:

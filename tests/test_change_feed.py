@@ -159,5 +159,44 @@ def test_decrement_chain_equals_a_sequential_sum(spark, feed_dir):
         for i, (cid, cost) in enumerate(chain):
             value -= cost
             want[cid] = (pid, i + 1, cost, value)
-    got = {r.change_id: (r.participant_id, r.step_no, r.step, r.value) for r in R.decrement_chain(spark, feed_dir).collect()}
-    assert got == want
+    rows = R.decrement_chain(spark, feed_dir).collect()
+    assert {r.change_id: (r.participant_id, r.step_no, r.step, r.value) for r in rows if r.step_no} == want
+    assert sorted((r.participant_id, r.step, r.value) for r in rows if not r.step_no) == [(pid, 0, 50) for pid in sorted(steps)]
+
+
+@pytest.mark.parametrize("payload, reason", [  # made-up payloads, valid and not
+    ('{"age_above_30": 1}', None), ('{"age_above_30": "1"}', None), ('{"age_above_30": null}', None), ('{"height_m": "1.63"}', None),
+    ('{"note": "a", "note": "b"}', None), (' {"ethnicity": "White"} ', None),
+    ('{"age_above_30": 1.5}', "bad_payload"), ('{"age_above_30": true}', "bad_payload"), ('{"height_m": true}', "bad_payload"),
+    ('{"ethnicity": {"a": 1}}', "bad_payload"), ('{"ethnicity": ["x"]}', "bad_payload"), ('{"age_above_30": 1} trailing', "bad_payload"),
+    ('{"a": 1}, {"b": 2}', "bad_payload"), ("[1]", "bad_payload"), ("", "bad_payload"), (None, "bad_payload")])
+def test_payloads_are_read_as_the_columns_types(spark, payload, reason):
+    feed = spark.createDataFrame([(1, 7, "Update", payload)], "change_id long, participant_id long, operation string, payload string")
+    assert parse_changes(feed, R.PAYLOAD_FIELDS).first()["reason"] == reason
+
+
+def _small_registry(spark, folder, changes):
+    """One enrolled participant and a made-up feed of (change_id, participant_id, operation, payload)."""
+    spark.sql("""SELECT 1L participant_id, 'White' ethnicity, 0 age_above_30, 1.6D height_m, 22.0D bmi_kgm2_v1, 'Never' smoking, 0 alcohol_intake,
+                 0 family_history, 0 highrisk, 'None' medications, 0 nutritional_counselling, 'kept' ward""").write.parquet(f"{folder}/demographics.parquet")
+    feed = spark.createDataFrame(changes, "change_id long, participant_id long, operation string, payload string")
+    feed.selectExpr("change_id", "participant_id", "operation", "timestamp_ntz'2015-01-01' + make_dt_interval(0, 0, 0, change_id) AS changed_at",
+                    "timestamp_ntz'2015-01-02' AS received_at", "'portal' AS source", "payload").write.parquet(f"{folder}/demographics_changes.parquet")
+    return str(folder)
+
+
+def test_audit_log_is_stored_by_batch_and_survives_a_huge_value(spark, tmp_path):
+    from cohortlens.sources.workspace import job_dir
+
+    folder = _small_registry(spark, tmp_path, [(1, 1, "Update", '{"height_m": 163000000}'), (2, 2, "Insert", '{"height_m": 1.7}')])
+    rows = sorted(R.demographics_audit_log(spark, folder).collect())
+    stored = spark.read.parquet(job_dir(spark, "demographics_audit_log", folder))
+    assert [(r.log_id, r.change_id, r.new_height_m and float(r.new_height_m)) for r in rows] == [(1, 1, None), (2, 2, 1.7)]
+    assert stored.count() == 2 and {r.batch_id for r in stored.collect()} == {2}
+    assert sorted(R.demographics_audit_log(spark, folder).collect()) == rows
+
+
+def test_columns_that_only_the_files_have_are_kept(spark, tmp_path):
+    folder = _small_registry(spark, tmp_path, [(1, 1, "Update", '{"highrisk": 1}')])
+    table = R.demographics_change_apply(spark, folder)
+    assert [(r.ward, r.highrisk) for r in table.collect()] == [("kept", 1)]

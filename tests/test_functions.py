@@ -92,3 +92,10 @@ def test_random_int_stays_in_band_and_repeats(spark):
     b = df.repartition(7).select("k", random_int(F.col("k"), 18, 30, seed=3).alias("v"))
     c = df.repartition(3).select("k", random_int(F.col("k"), 18, 30, seed=3).alias("v"))
     assert b.exceptAll(c).count() == 0
+
+
+def test_ratio_of_tiny_measurements(spark):
+    from cohortlens.functions import div_round
+
+    row = spark.range(1).select(div_round(F.lit(3e-8), F.lit(2e-8), 2).alias("x")).first()
+    assert float(row["x"]) == 1.5

@@ -167,3 +167,13 @@ def test_audit_changes_logs_applied_changes_only(spark):
     log = {r.change_id: (r.op, r.old_ethnicity, r.new_ethnicity)
            for r in audit_changes(table, feed, "participant_id", {"ethnicity": "string"}, ["ethnicity"]).collect()}
     assert log == {1: ("update", "White", "Asian"), 3: ("delete", "Asian", None), 4: ("insert", None, None)}
+
+
+def test_rows_with_a_null_key_are_rejected_not_lost(spark):
+    from cohortlens.operators.changes import reject_duplicate_keys
+
+    table = spark.createDataFrame([(1,)], "k int")
+    batch = spark.createDataFrame([(None, 1), (1, 2), (2, 3), (2, 4)], "k int, n int")
+    accepted, rejected = reject_duplicate_keys(table, batch, "k", ["n"])
+    assert [r.n for r in accepted.collect()] == [3]
+    assert sorted(r.n for r in rejected.collect()) == [1, 2, 4]
