@@ -29,15 +29,15 @@ _WORDS_ONLY = bytes(b if b > 127 or chr(b).isalnum() or b == 39 else 32 for b in
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of a whole text and their values, the logarithm of one plus the count.
 
-    Features are lower-cased words, ten marks, and words that repeat the word
-    before them.  A null or empty text has none.
+    Features are lower-cased words, ten marks, and how many tenths of the words
+    repeat the word before them.  A null or empty text has none.
     """
     raw = (text or "").lower().encode()
     words = raw.translate(_WORDS_ONLY).split()
     hashed = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     extra = [(zlib.crc32(b"\0%c" % mark), n) for mark in _MARKS if (n := raw.count(mark))]
-    if again := int((hashed[1:] == hashed[:-1]).sum()):
-        extra.append((zlib.crc32(b"\0again"), again))
+    if tenths := int(10 * (hashed[1:] == hashed[:-1]).sum()) // max(len(words), 1):
+        extra.append((zlib.crc32(b"\0again"), tenths))
     buckets, counts = np.unique(hashed % BUCKETS, return_counts=True)
     return (np.concatenate([buckets, np.array([k % BUCKETS for k, _ in extra], np.uint32)]).astype(np.int32),
             np.log1p(np.concatenate([counts, np.array([n for _, n in extra], np.int64)])).astype(np.float32))
@@ -61,16 +61,19 @@ def at_least(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, grades: np.ndarray, least_texts: int = 8,
-        penalty: float = 0.002, steps: int = 250, rate: float = 0.05) -> OrdinalModel:
+        least_deviations: float = 4.0, penalty: float = 0.0002, steps: int = 250, rate: float = 0.05) -> OrdinalModel:
     """Maximum likelihood with a quadratic penalty, by Adam over all rated texts.
 
     ``rows``, ``buckets`` and ``values`` list the features of text number
     ``rows[i]``; grades run from 0.  Features in fewer than ``least_texts``
-    texts keep weight 0.
+    texts keep weight 0, and so do those whose texts have a mean grade within
+    ``least_deviations`` standard errors of the overall mean: most words say
+    nothing about quality, and together they would drown the few that do.
     """
     levels, texts = int(grades.max()), len(grades)
-    common = np.bincount(buckets, minlength=BUCKETS) >= least_texts
-    chosen = common[buckets]
+    found = np.bincount(buckets, minlength=BUCKETS)
+    apart = np.bincount(buckets, grades[rows] - grades.mean(), BUCKETS) / np.maximum(grades.std() * np.sqrt(found), 1e-9)
+    chosen = ((found >= least_texts) & (np.abs(apart) >= least_deviations))[buckets]
     used, place = np.unique(buckets[chosen], return_inverse=True)
     rows, values = rows[chosen], values[chosen].astype(np.float64)
     shares = np.array([(grades >= k + 1).mean() for k in range(levels)]).clip(1e-3, 1 - 1e-3)
