@@ -54,18 +54,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` whose write has committed, ascending."""
+def committed_versions(spark: SparkSession, path: str, prefix: str = _VERSION_PREFIX) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` under ``path`` whose write has committed, ascending."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[len(_VERSION_PREFIX):]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 

@@ -29,18 +29,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.changes import parse_changes, replay_changes
 from cohortlens.operators.windows import number_rows
-from cohortlens.sources.sinks import committed_versions, path_exists, read_version, write_version
+from cohortlens.sources.sinks import committed_versions, read_version, write_version
 from cohortlens.sources.tables import schema_of
 from cohortlens.sources.workspace import workspace
 
 
 def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if not df.columns:
-        return None
-    return df.where(F.col("batch") < batch_id)
+    """What earlier micro-batches stored; folders of writes that were cut off don't count."""
+    done = [n for n in committed_versions(spark, path, "batch=") if n < batch_id]
+    return spark.read.option("basePath", path).parquet(*[f"{path}/batch={n}" for n in done]) if done else None
 
 
 def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, base: DataFrame, root: str,
@@ -80,8 +77,7 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     start_rows = current.join(in_order, key, "left_semi").unionByName(base.join(late, key, "left_semi"))
     changes_to_replay = fresh.join(in_order, key, "left_semi")
     if late.limit(1).count() > 0:
-        history = (spark.read.parquet(f"{root}/applied").where(F.col("batch") <= batch_id).drop("batch")
-                   .join(late, key, "left_semi"))
+        history = _batches_before(spark, f"{root}/applied", batch_id + 1).drop("batch").join(late, key, "left_semi")
         changes_to_replay = changes_to_replay.unionByName(history)
     final, events = replay_changes(start_rows, changes_to_replay, key, list(payload_fields), chunks, audited,
                                    materialize=True)

@@ -81,3 +81,12 @@ def test_late_change_is_replayed_in_event_order(spark, tmp_path):
     assert got == {2: ("asian ", 0)}
     audit = {r.change_id: r.applied for r in spark.read.parquet(f"{root}/audit").collect()}
     assert set(audit) == {1, 2, 3, 5, 6}
+
+
+def test_stream_starts_again_after_a_first_write_that_was_cut_off(spark, tiny_dir, tmp_path):
+    root = tmp_path / "state"
+    for store in ("applied", "audit"):
+        (root / store / "batch=0" / "_temporary").mkdir(parents=True)
+    base = scan(spark, tiny_dir, "demographics")
+    final = R.change_stream_from(spark, f"{tiny_dir}/demographics_changes*.parquet", base, str(root))
+    assert _same(final, R.demographics_change_apply(spark, tiny_dir))
