@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from cohortlens.plans import catalog, demographics, glucose, labs, pregnancy, registry
+from cohortlens.plans import catalog, demographics, glucose, history, labs, participants, pregnancy, registry
 
-MODULES = (catalog, demographics, glucose, labs, pregnancy, registry)
+MODULES = (catalog, demographics, glucose, history, labs, participants, pregnancy, registry)
 
 
 def jobs() -> dict:

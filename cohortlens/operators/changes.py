@@ -187,7 +187,7 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
 
     Returns ``(final, events)``: the final table with ``base``'s columns, and
     one row per valid change with ``applied``, ``exists_before`` and
-    ``old_<c>``/``new_<c>`` images for ``audit_columns``.  With
+    ``old_<c>``/``new_<c>`` images for ``audit_columns`` (any columns but the key).  With
     ``materialize`` the per-chunk incoming states, which both outputs build
     on, are checkpointed once.
     """
@@ -263,11 +263,12 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     final = final.select(*output_columns)
 
     # 3. per-change flags and images, each chunk continuing from its incoming state.
-    seeded = ev.join(chain.select(key, "_chunk", "_e_in", *[f"_in_{c}" for c in audit_columns]), [key, "_chunk"])
+    tracked = [c for c in audit_columns if c not in others] + (["_rest"] if set(others) & set(audit_columns) else [])
+    seeded = ev.join(chain.select(key, "_chunk", "_e_in", *[f"_in_{c}" for c in tracked]), [key, "_chunk"])
     exists_before = F.coalesce(F.col("_known_before"), F.col("_e_in"))
     seeded = seeded.withColumn("_exists_before", exists_before).withColumn("_applied", applied(exists_before))
     images = {}
-    for c in audit_columns:
+    for c in tracked:
         w = F.when(F.col("_applied"), F.col(f"_raw_{c}"))
         old = F.coalesce(F.last(w, ignorenulls=True).over(before), F.col(f"_in_{c}"))["v"]
         new = F.coalesce(F.last(w, ignorenulls=True).over(upto), F.col(f"_in_{c}"))["v"]
@@ -275,6 +276,9 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
         images[f"new_{c}"] = F.when(F.col("op") != "delete", new)
     events = seeded.select("change_id", key, "op", "changed_at", F.col("_applied").alias("applied"),
                            F.col("_exists_before").alias("exists_before"), *[v.alias(k) for k, v in images.items()])
+    events = events.select(*[c for c in events.columns if not c.endswith("__rest")],
+                           *[F.col(f"{side}__rest")[c].alias(f"{side}_{c}")
+                             for c in audit_columns if c in others for side in ("old", "new")])
     return final, events
 
 

@@ -5,12 +5,15 @@ GDM means ``diagnosed_gdm = 1`` throughout.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import classify, div_round, drug_key, fill_blank, position_of
 from cohortlens.operators.aggregates import count_by
 from cohortlens.operators.changes import add_derived_column, update_where
+from cohortlens.operators.regression import count_combinations, fit_logistic
 from cohortlens.operators.routines import convert_and_flag, screen_by_mean
 from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm
@@ -295,3 +298,27 @@ SELECT CASE WHEN glucose_lowering_therapy = 1 THEN 'on therapy' WHEN glucose_low
   count(*) AS participant_count
 FROM glucose_tests WHERE diagnosed_gdm = 1 GROUP BY 1, 2
 """
+
+
+def gdm_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratios of GDM for four risk factors weighed together, with 95 % confidence intervals.
+
+    Only participants with all values known count.  The ratios are NULL if
+    the factors can't be told apart or split the diagnoses perfectly.
+    """
+    factors = {"age_above_30": F.col("age_above_30") == 1, "high_bmi": F.col("bmi_kgm2_v1") >= 25,
+               "family_history": F.col("family_history") == 1, "highrisk": F.col("highrisk") == 1}
+    rows = (scan(spark, data_dir, "demographics").join(scan(spark, data_dir, "glucose_tests"), "participant_id")
+            .dropna(subset=["diagnosed_gdm", "age_above_30", "bmi_kgm2_v1", "family_history", "highrisk"])
+            .select("diagnosed_gdm", *[c.cast("int").alias(name) for name, c in factors.items()]))
+    x, n, hits = count_combinations(rows, list(factors), gdm())
+    fit = fit_logistic(x, n, hits)
+    report = []
+    for i, name in enumerate(factors):
+        ratios = (None, None, None)
+        if fit:
+            b, error = fit[0][i + 1], fit[1][i + 1]
+            ratios = tuple(math.exp(v) for v in (b, b - 1.96 * error, b + 1.96 * error))
+        report.append((name, int(x[:, i] @ n), int(x[:, i] @ hits), *ratios))
+    return spark.createDataFrame(report, "factor string, participants bigint, gdm_participants bigint, "
+                                         "odds_ratio double, ci_low double, ci_high double")

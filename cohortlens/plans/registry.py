@@ -10,6 +10,8 @@ log) and what the payloads contain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +79,8 @@ SELECT change_id, participant_id, operation, reason FROM r WHERE reason IS NOT N
 """
 
 
-def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None,
-                materialize: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None, materialize: bool = False,
+                audited: Sequence[str] = AUDITED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay the valid feed onto ``demographics``: ``(final table, per-change events, parsed feed)``.
 
     With ``materialize`` the parsed feed, the chunk states and the events
@@ -90,7 +92,7 @@ def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None,
         workspace(spark)
         parsed = parsed.drop("source", "received_at").checkpoint(eager=True)
     base = scan(spark, data_dir, "demographics")
-    final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunks, AUDITED,
+    final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunks, audited,
                                    materialize=materialize)
     if materialize:
         events = events.checkpoint(eager=True)

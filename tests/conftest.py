@@ -90,3 +90,14 @@ def assert_matches_sql(df, sql: str, data_dir: str) -> None:
 @pytest.fixture(scope="session")
 def cohort_tables():
     return COHORT_TABLES
+
+
+def write_tables(spark, folder, **tables) -> str:
+    """Writes small tables (lists of dicts; columns left out are NULL) with their declared schemas; returns the folder."""
+    from cohortlens.sources.tables import schema_of
+
+    for name in (*COHORT_TABLES, "demographics_changes"):
+        schema = schema_of(name)
+        rows = [tuple(row.get(f.name) for f in schema.fields) for row in tables.get(name, [])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
