@@ -24,6 +24,7 @@ from cohortlens.plans.definitions import high_risk_pregnancy
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, write_version
 from cohortlens.sources.workspace import job_dir, workspace
+from cohortlens.streaming.change_stream import change_log, run_change_stream
 
 # Payload members of a demographics change and the column type each is read as.
 PAYLOAD_FIELDS = {
@@ -256,8 +257,6 @@ def demographics_change_stream(spark: SparkSession, data_dir: str, max_files_per
     Parquet files, processed in arrival order) and keeps a versioned copy
     of ``demographics`` current; see :mod:`cohortlens.streaming.change_stream`.
     """
-    from cohortlens.streaming.change_stream import run_change_stream
-
     root = job_dir(spark, "demographics_change_stream", data_dir)
     # A glob naming the one feed file: a file stream source lists a folder or a pattern.
     feed = f"{data_dir.rstrip('/')}/demographics_change[s].parquet"
@@ -267,10 +266,13 @@ def demographics_change_stream(spark: SparkSession, data_dir: str, max_files_per
 def change_stream_from(spark: SparkSession, feed_path: str, base: DataFrame, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the demographics change stream over any feed folder, keeping its state under ``root``."""
-    from cohortlens.streaming.change_stream import run_change_stream
+    table = run_change_stream(spark, feed_path, base, root, PAYLOAD_FIELDS, AUDITED, max_files_per_trigger)
+    return table.withColumn("high_risk_pregnancy", high_risk_pregnancy())
+
 
-    return run_change_stream(spark, feed_path, base, root, PAYLOAD_FIELDS, AUDITED,
-                             {"high_risk_pregnancy": high_risk_pregnancy()}, max_files_per_trigger)
+def change_stream_log(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+    """The audit log of a change stream that keeps its state under ``root``; equal to the batch job's."""
+    return audit_rows(change_log(spark, base, root))
 
 
 def change_feed_latency(spark: SparkSession, data_dir: str, late_after_hours: int = 24) -> DataFrame:

@@ -69,6 +69,13 @@ def committed_versions(spark: SparkSession, path: str, prefix: str = _VERSION_PR
     return sorted(out)
 
 
+def folder_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` directly under ``path``, ascending."""
+    fs, root = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
 def write_version(df: DataFrame, path: str, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as a new version folder under ``path`` and return its number.
 

@@ -1,117 +1,168 @@
 """Keep ``demographics`` current from the change feed read as a stream.
 
 The feed is read with Structured Streaming from a folder (or file) of
-Parquet change messages.  Each micro-batch is handled in ``foreachBatch``
-as an idempotent upsert keyed by the micro-batch id:
-
-1. the batch's changes are classified; invalid ones go to the quarantine;
-2. change ids already applied by an earlier micro-batch are dropped, so a
-   re-delivered message is applied at most once, even across restarts;
-3. a touched participant whose new changes all follow the last change
-   applied to it continues from its current row; a participant with a
-   late change (one ordered before what was already applied) is replayed
-   from the base table over *all* of its valid changes, in ``changed_at``
-   then ``change_id`` order -- a late message is therefore placed where it
-   belongs, and the final table equals the batch job's, while in-order
-   traffic (a hot participant included) costs only its new changes;
-4. a new table version replaces the touched participants' rows; audit rows
-   of the batch's changes are appended once.
-
-All writes of micro-batch ``n`` go to folders named after ``n`` and are
-overwritten if the batch is re-run after a failure, so the stream's
-checkpoint plus these folders give exactly-once results.
+Parquet change messages.  The table, and the changes received so far, are
+split into parts by a hash of the participant, and each micro-batch reads
+and rewrites only the parts that its changes touch:
+
+1. change ids received before are dropped, so a re-delivered message is
+   applied at most once; the others are stored, and invalid ones reported;
+2. a participant whose new changes all follow the last change applied to it
+   continues from its current row; one with a late change is replayed from
+   its original row over all of its changes, so the late one takes its place
+   in ``changed_at``, then ``change_id`` order;
+3. the audit rows of the replayed changes are written.  A full replay logs a
+   participant anew and its row notes since when, so :func:`change_log`
+   leaves out what was logged before, and neither the table nor the log
+   depends on how the feed was cut into micro-batches;
+4. the touched parts of the table are written, which completes the step.
+
+Micro-batch ``n`` writes folders of its own and reads only those of earlier
+ones that were completed.  If it was stopped anywhere, the restarted stream
+runs it again with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.operators.changes import parse_changes, replay_changes
-from cohortlens.operators.windows import number_rows
-from cohortlens.sources.sinks import committed_versions, read_version, write_version
+from cohortlens.sources.sinks import committed_versions, folder_numbers, path_exists
 from cohortlens.sources.tables import schema_of
 from cohortlens.sources.workspace import workspace
 
+_STEP, _PART = "_step", "_part"
+
+
+def _write_step(df: DataFrame, root: str, store: str, step: int) -> None:
+    """Writes what one step adds to a store, by part; a large part is written by several tasks."""
+    df.hint("rebalance", F.col(_PART)).write.mode("overwrite").partitionBy(_PART).parquet(f"{root}/{store}/{_STEP}={step}")
+
+
+def _read_steps(spark: SparkSession, root: str, store: str, schema: T.StructType, before: int,
+                parts: set[int] | None = None, newest: bool = False) -> DataFrame:
+    """What completed steps before ``before`` stored for some parts (default: all), or only the newest of each part."""
+    path = f"{root}/{store}"
+    folders, seen = [], set()
+    for step in reversed([s for s in committed_versions(spark, path, f"{_STEP}=") if s < before]):
+        if newest and parts is not None and seen >= parts:
+            break
+        for part in folder_numbers(spark, f"{path}/{_STEP}={step}", f"{_PART}="):
+            if (parts is None or part in parts) and not (newest and part in seen):
+                folders.append(f"{path}/{_STEP}={step}/{_PART}={part}")
+                seen.add(part)
+    if not folders:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(_STEP, T.IntegerType()),
+                                                       T.StructField(_PART, T.IntegerType())]))
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _with_state(base: DataFrame) -> DataFrame:
+    """Original rows as the table keeps them: whether the row exists, its last change, and the step its log starts at."""
+    return base.withColumns({"_exists": F.lit(True), "_logged_from": F.lit(0),
+                             "_last": F.lit(None).cast("struct<changed_at:timestamp_ntz,change_id:bigint>")})
+
+
+def _start(spark: SparkSession, base: DataFrame, root: str, key: str, parts: int) -> int:
+    """Splits the original table into parts unless an earlier run did; returns their number, which then stays."""
+    if not path_exists(spark, f"{root}/parts/_SUCCESS"):
+        spark.createDataFrame([(parts,)], "parts int").write.mode("overwrite").parquet(f"{root}/parts")
+    parts = spark.read.parquet(f"{root}/parts").first()["parts"]
+    if 0 not in committed_versions(spark, f"{root}/table", f"{_STEP}="):
+        _write_step(_with_state(base).withColumn(_PART, _part_of(key, parts)), root, "table", 0)
+    return parts
 
-def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What earlier micro-batches stored; folders of writes that were cut off don't count."""
-    done = [n for n in committed_versions(spark, path, "batch=") if n < batch_id]
-    return spark.read.option("basePath", path).parquet(*[f"{path}/batch={n}" for n in done]) if done else None
+
+def _part_of(key: str, parts: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(parts))
 
 
 def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, base: DataFrame, root: str,
-                      payload_fields: dict, audited: tuple, derived: dict, key: str = "participant_id",
+                      payload_fields: dict, audited: tuple, parts: int, key: str = "participant_id",
                       chunks: int | None = None) -> None:
-    """Upsert one micro-batch of raw change messages (see the module docstring)."""
+    """Apply one micro-batch of raw change messages (see the module docstring)."""
+    step = batch_id + 1
+    workspace(spark)
     raw_cols = [f.name for f in schema_of("demographics_changes").fields]
     parsed = parse_changes(changes.select(*raw_cols), payload_fields).drop("source", "received_at")
-    earlier = _batches_before(spark, f"{root}/applied", batch_id)
-    if earlier is not None:
-        parsed = parsed.join(earlier.select("change_id"), "change_id", "left_anti")
-    parsed = parsed.persist()
-    try:
-        (parsed.where(F.col("reason").isNotNull()).select("change_id", key, "operation", "reason")
-         .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}"))
-        # The store keeps parsed valid changes, so replays never parse a payload twice.
-        parsed.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{root}/applied/batch={batch_id}")
-    finally:
-        parsed.unpersist()
-    fresh = spark.read.parquet(f"{root}/applied/batch={batch_id}")
+    change_schema, table_schema = parsed.schema, _with_state(base).schema
+    parsed = parsed.withColumn(_PART, _part_of(key, parts)).checkpoint(eager=True)
+    touched_parts = {r[0] for r in parsed.select(_PART).distinct().collect()}
+    received = _read_steps(spark, root, "changes", change_schema, step, touched_parts)
+    _write_step(parsed.join(received.select("change_id"), "change_id", "left_anti"), root, "changes", step)
+    history = _read_steps(spark, root, "changes", change_schema, step + 1, touched_parts)
+    fresh = history.where(F.col(_STEP) == step)
+    _write_step(fresh.where(F.col("reason").isNotNull()).select("change_id", key, "operation", "reason", _PART),
+                root, "quarantine", step)
+
+    valid = fresh.where(F.col("reason").isNull())
+    current = _read_steps(spark, root, "table", table_schema, step, touched_parts, newest=True).drop(_STEP)
     position = F.struct("changed_at", "change_id")
-    touched = fresh.groupBy(key).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
-    pos_versions = [v for v in committed_versions(spark, f"{root}/positions") if v <= batch_id]
-    if pos_versions:
-        known = read_version(spark, f"{root}/positions", pos_versions[-1])
-        touched = touched.join(known, key, "left")
-    else:
-        touched = touched.withColumn("_pos", F.lit(None).cast(touched.schema["_last"].dataType))
-    # A participant whose new changes all follow its last applied change continues from its current
-    # row; one with a late change is replayed from the base row over its whole history.
-    touched = touched.withColumn("_late", F.coalesce(F.col("_first") < F.col("_pos"), F.lit(False)))
-    workspace(spark)
-    touched = touched.checkpoint(eager=True)
-    in_order, late = touched.where(~F.col("_late")).select(key), touched.where(F.col("_late")).select(key)
-    versions = [v for v in committed_versions(spark, f"{root}/table") if v <= batch_id]
-    current = read_version(spark, f"{root}/table", versions[-1]).select(*base.columns) if versions else base
-    start_rows = current.join(in_order, key, "left_semi").unionByName(base.join(late, key, "left_semi"))
-    changes_to_replay = fresh.join(in_order, key, "left_semi")
-    if late.limit(1).count() > 0:
-        history = _batches_before(spark, f"{root}/applied", batch_id + 1).drop("batch").join(late, key, "left_semi")
-        changes_to_replay = changes_to_replay.unionByName(history)
-    final, events = replay_changes(start_rows, changes_to_replay, key, list(payload_fields), chunks, audited,
-                                   materialize=True)
-    table = current.join(touched.select(key), key, "left_anti").unionByName(final).withColumns(derived)
-    write_version(table, f"{root}/table", version=batch_id + 1)
-    moved = touched.select(key, F.greatest("_last", "_pos").alias("_pos"))
-    if pos_versions:
-        moved = known.join(touched.select(key), key, "left_anti").unionByName(moved)
-    write_version(moved, f"{root}/positions", version=batch_id + 1)
-    audit = events.where(F.col("applied")).join(fresh.select("change_id"), "change_id", "left_semi")
-    earlier_audit = _batches_before(spark, f"{root}/audit", batch_id)
-    prior_rows = earlier_audit.count() if earlier_audit is not None else 0
-    numbered = number_rows(audit, ["changed_at", "change_id"], "_n").withColumn("log_id", F.col("_n") + prior_rows).drop("_n")
-    numbered.write.mode("overwrite").parquet(f"{root}/audit/batch={batch_id}")
+    touched = (valid.groupBy(key).agg(F.min(position).alias("_from"), F.max(position).alias("_to"))
+               .join(current.select(key, "_last", "_logged_from"), key, "left")
+               .withColumn("_late", F.coalesce(F.col("_from") < F.col("_last"), F.lit(False)))
+               .checkpoint(eager=True))
+    in_order, late = touched.where(~F.col("_late")).select(key), touched.where("_late").select(key)
+    rows = current.where("_exists").select(*base.columns).join(in_order, key, "left_semi")
+    to_replay = valid.join(in_order, key, "left_semi")
+    if not late.isEmpty():
+        original = _read_steps(spark, root, "table", table_schema, 1, touched_parts).select(*base.columns)
+        rows = rows.unionByName(original.join(late, key, "left_semi"))
+        to_replay = to_replay.unionByName(history.where(F.col("reason").isNull()).join(late, key, "left_semi"))
+    final, events = replay_changes(rows, to_replay, key, list(payload_fields), chunks, audited, materialize=True)
+    _write_step(events.where("applied").withColumn(_PART, _part_of(key, parts)), root, "audit", step)
+
+    logged_from = F.when(F.col("_late"), F.lit(step)).otherwise(F.coalesce("_logged_from", F.lit(0)))
+    replaced = (touched.select(key, logged_from.alias("_logged_from"), F.greatest("_to", "_last").alias("_last"))
+                .join(final.withColumn("_exists", F.lit(True)), key, "left")
+                .withColumns({"_exists": F.coalesce("_exists", F.lit(False)), _PART: _part_of(key, parts)}))
+    _write_step(current.join(touched.select(key), key, "left_anti").unionByName(replaced), root, "table", step)
+
+
+def current_table(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+    """The table after the last completed micro-batch, with the columns of ``base``."""
+    steps = committed_versions(spark, f"{root}/table", f"{_STEP}=")
+    table = _read_steps(spark, root, "table", _with_state(base).schema, max(steps, default=0) + 1, newest=True)
+    return table.where("_exists").select(*base.columns)
+
+
+def change_log(spark: SparkSession, base: DataFrame, root: str, key: str = "participant_id") -> DataFrame:
+    """Every change applied up to the last completed micro-batch, once, with its images."""
+    last = max(committed_versions(spark, f"{root}/table", f"{_STEP}="), default=0)
+    steps = [s for s in committed_versions(spark, f"{root}/audit", f"{_STEP}=") if s <= last]
+    with_rows = [s for s in steps if folder_numbers(spark, f"{root}/audit/{_STEP}={s}", f"{_PART}=")]
+    if not with_rows:
+        raise FileNotFoundError(f"no change was applied under {root}")
+    schema = spark.read.parquet(f"{root}/audit/{_STEP}={with_rows[0]}").drop(_PART).schema
+    logged = _read_steps(spark, root, "audit", schema, last + 1)
+    rows = _read_steps(spark, root, "table", _with_state(base).schema, last + 1, newest=True)
+    return (logged.join(rows.select(key, "_logged_from"), key).where(F.col(_STEP) >= F.col("_logged_from"))
+            .drop(_STEP, _PART, "_logged_from"))
 
 
 def run_change_stream(spark: SparkSession, feed_path: str, base: DataFrame, root: str, payload_fields: dict,
-                      audited: tuple, derived: dict, max_files_per_trigger: int | None = None,
-                      key: str = "participant_id") -> DataFrame:
+                      audited: tuple, max_files_per_trigger: int | None = None, key: str = "participant_id",
+                      parts: int = 64) -> DataFrame:
     """Process every message now in ``feed_path`` (resuming from the checkpoint under ``root``) and
-    return the current table."""
+    return the current table.
+
+    ``parts`` counts when a stream starts for the first time; choose it so that
+    a part of the table fits a few tasks.
+    """
+    parts = _start(spark, base, root, key, parts)
     reader = spark.readStream.schema(schema_of("demographics_changes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(feed_path)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: apply_micro_batch(spark, df, batch_id, base, root, payload_fields,
-                                                                  audited, derived, key))
+                                                                  audited, parts, key))
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    if not committed_versions(spark, f"{root}/table"):
-        return base.withColumns(derived)
-    return read_version(spark, f"{root}/table")
+    return current_table(spark, base, root)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens.plans import registry as R
 from cohortlens.sources import scan
+from cohortlens.streaming import change_stream
+from tests.conftest import data_root, write_tables
 
 
 def _same(a, b) -> bool:
@@ -19,10 +25,6 @@ def test_single_source_stream_equals_batch(spark, tiny_dir):
 
 
 def test_stream_equals_batch_on_odd_rows(spark):
-    import os
-
-    from tests.conftest import data_root
-
     odd = os.path.join(data_root(), "odd")
     assert _same(R.demographics_change_stream(spark, odd), R.demographics_change_apply(spark, odd))
 
@@ -45,9 +47,7 @@ def test_arrival_ordered_files_with_a_restart_equal_batch(spark, tiny_dir, tmp_p
             R.change_stream_from(spark, str(landing / "*" / "*.parquet"), base, root, max_files_per_trigger=1)
     final = R.change_stream_from(spark, str(landing / "*" / "*.parquet"), base, root, max_files_per_trigger=1)
     assert _same(final, batch)
-    audit = spark.read.parquet(f"{root}/audit")
-    assert audit.select("change_id").distinct().count() == audit.count()
-    assert audit.count() == R.demographics_audit_log(spark, tiny_dir).count()
+    assert _same(R.change_stream_log(spark, base, root), R.demographics_audit_log(spark, tiny_dir))
 
 
 def test_late_change_is_replayed_in_event_order(spark, tmp_path):
@@ -79,14 +79,60 @@ def test_late_change_is_replayed_in_event_order(spark, tmp_path):
         out = R.change_stream_from(spark, str(landing / "*" / "*.parquet"), base, root, max_files_per_trigger=1)
     got = {r.participant_id: (r.ethnicity, r.age_above_30) for r in out.collect()}
     assert got == {2: ("asian ", 0)}
-    audit = {r.change_id: r.applied for r in spark.read.parquet(f"{root}/audit").collect()}
-    assert set(audit) == {1, 2, 3, 5, 6}
+    log = [(r.log_id, r.change_id, r.old_ethnicity) for r in R.change_stream_log(spark, base, root).orderBy("log_id").collect()]
+    assert log == [(1, 3, "Asian"), (2, 1, "White"), (3, 5, "Mixed"), (4, 2, "Black"), (5, 6, "Asian")]
+
+
+def _messages(spark, path, rows):
+    """Made-up changes (id, participant, operation, minute, payload), received in the order of their files."""
+    from cohortlens.sources.tables import schema_of
+
+    at = dt.datetime(2016, 1, 1)
+    spark.createDataFrame([(i, who, op, at.replace(minute=minute), at, "portal", payload) for i, who, op, minute, payload in rows],
+                          schema_of("demographics_changes")).coalesce(1).write.parquet(str(path))
+
+
+@pytest.mark.parametrize("store", ["changes", "quarantine", "audit", "table"])
+def test_stop_inside_a_write_changes_neither_table_nor_log(spark, tmp_path, monkeypatch, store):
+    folder = write_tables(spark, tmp_path / "in", demographics=[{"participant_id": i, "ethnicity": "White"} for i in range(9)])
+    base = scan(spark, folder, "demographics")
+    landing = tmp_path / "landing"
+    # Made up for the test: the second file holds a delete that was made before an update of the first.
+    _messages(spark, landing / "s1", [(1, 1, "update", 20, '{"ethnicity": "Black"}'), (2, 2, "delete", 5, None), (3, 2, "x", 6, None)])
+    _messages(spark, landing / "s2", [(4, 1, "delete", 10, None), (5, 3, "delete", 5, None), (1, 1, "update", 20, "{}")])
+    write, cut = change_stream._write_step, []
+
+    def write_once_cut_off(df, root, name, step):
+        write(df, root, name, step)
+        if name == store and step == 2 and not cut:
+            cut.append(name)
+            os.remove(f"{root}/{name}/_step={step}/_SUCCESS")
+            raise OSError("cut off")
+
+    monkeypatch.setattr(change_stream, "_write_step", write_once_cut_off)
+    feed, root = str(landing / "*" / "*.parquet"), str(tmp_path / "state")
+    with pytest.raises(Exception, match="cut off"):
+        R.change_stream_from(spark, feed, base, root, max_files_per_trigger=1)
+    final = R.change_stream_from(spark, feed, base, root, max_files_per_trigger=1)
+    assert sorted(r.participant_id for r in final.collect()) == [0, 4, 5, 6, 7, 8]
+    log = R.change_stream_log(spark, base, root).orderBy("log_id").collect()
+    assert [(r.log_id, r.change_id) for r in log] == [(1, 2), (2, 5), (3, 4)]
+    assert sorted(r.change_id for r in spark.read.parquet(f"{root}/quarantine").collect()) == [3]
+
+
+def test_a_small_batch_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    folder = write_tables(spark, tmp_path / "in", demographics=[{"participant_id": i} for i in range(500)])
+    _messages(spark, tmp_path / "landing" / "s1", [(1, 7, "delete", 1, None), (2, 8, "delete", 1, None)])
+    root = tmp_path / "state"
+    R.change_stream_from(spark, str(tmp_path / "landing" / "*" / "*.parquet"), scan(spark, folder, "demographics"), str(root))
+    assert len(list(root.glob("table/_step=0/_part=*"))) > 50
+    assert len(list(root.glob("table/_step=1/_part=*"))) <= 2
 
 
 def test_stream_starts_again_after_a_first_write_that_was_cut_off(spark, tiny_dir, tmp_path):
     root = tmp_path / "state"
-    for store in ("applied", "audit"):
-        (root / store / "batch=0" / "_temporary").mkdir(parents=True)
+    for store in ("table", "parts"):
+        (root / store / "_step=0" / "_temporary").mkdir(parents=True)
     base = scan(spark, tiny_dir, "demographics")
     final = R.change_stream_from(spark, f"{tiny_dir}/demographics_changes*.parquet", base, str(root))
     assert _same(final, R.demographics_change_apply(spark, tiny_dir))
