@@ -39,14 +39,3 @@ def shift_date(col: str | Column, days: int) -> Column:
 def days_between(a: str | Column, b: str | Column) -> Column:
     """Signed whole days ``a - b``."""
     return F.datediff(_c(a), _c(b))
-
-
-def month_name(month: str | Column) -> Column:
-    """Full English month name from a month number (1-12)."""
-    return F.date_format(F.make_date(F.lit(2000), _c(month).cast("int"), F.lit(1)), "MMMM")
-
-
-def years_before(years: str | Column, as_of: object = None) -> Column:
-    """The year ``years`` before ``as_of`` (a year number); the current year when ``as_of`` is None."""
-    base = F.year(F.current_date()) if as_of is None else F.lit(as_of)
-    return (base - _c(years)).cast("int")

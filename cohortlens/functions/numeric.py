@@ -13,14 +13,6 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def percent_change(old: str | Column, new: str | Column) -> Column:
-    """``100 * (new - old) / old``; NULL when ``old`` is 0 or either side is NULL.
-
-    ``try_divide`` keeps one zero baseline from failing a whole job.
-    """
-    return F.try_divide(F.lit(100.0) * (_c(new) - _c(old)), _c(old))
-
-
 def round_half_up(col: str | Column, scale: int = 0) -> Column:
     """Round half away from zero (SQL ``ROUND`` on numerics)."""
     return F.round(_c(col), scale)
@@ -88,8 +80,3 @@ def div_round(num: str | Column, den: str | Column, scale: int) -> Column:
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     unit = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(Decimal(1))
     return F.when(d == 0, F.lit(None)).otherwise((sign * q).cast("decimal(38,0)") * unit).cast(f"decimal(38,{scale})")
-
-
-def round_to(col: str | Column, scale: int = 0, mode: str = "half_up") -> Column:
-    """Round to ``scale`` decimals: ``half_up`` (away from zero) or ``half_even``."""
-    return round_half_even(col, scale) if mode == "half_even" else round_half_up(col, scale)

@@ -41,21 +41,11 @@ def weeks_days_to_days(col: str | Column) -> Column:
     return (F.lit(7) * F.coalesce(part(1), F.lit(0)) + F.coalesce(part(2), F.lit(0))).cast("int")
 
 
-def concat_text(*cols: str | Column) -> Column:
-    """Concatenate; any NULL part makes the result NULL."""
-    return F.concat(*[_c(c) for c in cols])
-
-
 def position_of(col: str | Column, needle: str) -> Column:
     """1-based position of the first case-insensitive ``needle``; 0 when absent."""
     return F.instr(F.lower(_c(col)), needle.lower())
 
 
-def slice_text(col: str | Column, pos: int, length: int) -> Column:
-    """``length`` characters from 1-based ``pos``."""
-    return F.substring(_c(col), pos, length)
-
-
 def fill_blank(col: str | Column, value: str) -> Column:
     """Replace NULL or empty text with ``value``."""
     return F.coalesce(F.nullif(_c(col), F.lit("")), F.lit(value))

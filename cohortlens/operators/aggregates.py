@@ -27,28 +27,6 @@ def percent(part: Column, whole: Column, scale: int = 2, decimal: str | None = "
     return value.cast(decimal) if decimal else value
 
 
-def share_where(df: DataFrame, conds: Mapping[str, Column], by: Sequence[str] = (), scale: int = 2,
-                decimal: str | None = "decimal(10,2)") -> DataFrame:
-    """Percentages of rows meeting each condition, all in one pass.
-
-    A NULL condition counts as not met but the row stays in the
-    denominator (three-valued logic).
-    """
-    total = F.count(F.lit(1))
-    return df.groupBy(*by).agg(*[percent(F.count_if(c), total, scale, decimal).alias(n) for n, c in conds.items()])
-
-
-def summarize(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Minimum, maximum and mean of a column, ignoring NULLs."""
-    return df.groupBy(*by).agg(F.min(col).alias("min"), F.max(col).alias("max"), F.avg(col).alias("mean"))
-
-
-def exact_mean(col: str | Column, scale: int, decimal: str) -> Column:
-    """Mean rounded half away from zero, computed as an exact decimal sum over the count."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.try_divide(F.sum(c.cast("decimal(38,6)")), F.count(c).cast("decimal(38,0)")), scale).cast(decimal)
-
-
 def spread(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Sample standard deviation (divisor n - 1); NULL below two values."""
     return df.groupBy(*by).agg(F.stddev_samp(col).alias("stddev"))
@@ -59,16 +37,6 @@ def correlation(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFr
     return df.groupBy(*by).agg(safe_correlation(x, y).alias("correlation"))
 
 
-def ordered_concat(df: DataFrame, by: Sequence[str], col: Column, order: Column, sep: str = ", ") -> DataFrame:
-    """Per group, the values of ``col`` joined by ``sep`` in ``order``.
-
-    Meant for small groups (such as the columns of a table): each group's
-    values are gathered into one list.
-    """
-    items = F.array_sort(F.collect_list(F.struct(order.alias("o"), col.alias("v"))))
-    return df.groupBy(*by).agg(F.array_join(F.transform(items, lambda s: s["v"]), sep).alias("text"))
-
-
 def crosstab(df: DataFrame, row: str | Column, col: str | Column, values: Mapping[str, object]) -> DataFrame:
     """Rows of ``row`` by chosen values of ``col``: one conditional count per value; empty cells are 0."""
     c = F.col(col) if isinstance(col, str) else col

@@ -50,28 +50,11 @@ def update_where(df: DataFrame, cond: Column, sets: Mapping[str, Column]) -> Dat
     return df.withColumns({c: F.when(hit, v.cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, v in sets.items()})
 
 
-def delete_where(df: DataFrame, cond: Column) -> DataFrame:
-    """DELETE ... WHERE cond: rows where the condition is true go; NULL keeps the row."""
-    return df.where(~F.coalesce(cond, F.lit(False)))
-
-
 def add_derived_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """ADD COLUMN with a backfill of every existing row."""
     return df.withColumn(name, expr)
 
 
-def derive_on_write(table: DataFrame, incoming: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
-    """Upsert ``incoming`` into ``table`` by ``key``, recomputing derived columns on every row.
-
-    What a BEFORE INSERT OR UPDATE trigger does row by row is one pass here:
-    untouched rows are kept, incoming rows replace theirs, and the rules
-    are applied to the union.
-    """
-    kept = table.join(incoming.select(key), key, "left_anti")
-    merged = kept.unionByName(incoming, allowMissingColumns=True)
-    return merged.withColumns(rules)
-
-
 def block_deletes(table: DataFrame, requests: DataFrame, key: str, notice: str,
                   request_id: str = "change_id") -> tuple[DataFrame, DataFrame]:
     """Refuse deletes: the table comes back unchanged with one notice per request for a present key."""
@@ -80,17 +63,6 @@ def block_deletes(table: DataFrame, requests: DataFrame, key: str, notice: str,
     return table, refused
 
 
-def assign_ids(df: DataFrame, order: Sequence[str | Column], start: int = 1, at: object = None,
-               name: str = "id", stamp: str = "created_at") -> DataFrame:
-    """Number new rows from ``start`` in ``order`` (a serial column) and stamp them."""
-    from cohortlens.operators.windows import number_rows
-
-    out = number_rows(df, order, "_n").withColumn(name, F.col("_n") + F.lit(start - 1)).drop("_n")
-    if at is not None:
-        out = out.withColumn(stamp, at if isinstance(at, Column) else F.lit(at))
-    return out
-
-
 def restricted_extract(df: DataFrame, key: str, n: int, hide: Sequence[str]) -> DataFrame:
     """The first ``n`` rows by ``key`` without the hidden columns (a top-k, then a projection)."""
     return df.orderBy(F.col(key).asc()).limit(n).drop(*hide)
@@ -280,35 +252,3 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
                            *[F.col(f"{side}__rest")[c].alias(f"{side}_{c}")
                              for c in audit_columns if c in others for side in ("old", "new")])
     return final, events
-
-
-def reject_duplicate_keys(table: DataFrame, incoming: DataFrame, key: str,
-                          order: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
-    """Split a batch of inserts into accepted and rejected rows (a primary-key check).
-
-    A row is rejected when its key already exists in ``table`` or an earlier
-    row of the batch (in ``order``) has the same key, or when the key is
-    NULL.  Accepted plus rejected equals the batch.  The first row per key is found with an
-    aggregate (the minimum of the order), not a window, so a repeated key is
-    reduced map-side.
-    """
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    firsts = incoming.groupBy(key).agg(F.min(ordering).alias("_first"))
-    tagged = (incoming.withColumn("_ord", ordering).join(firsts, key, "left")
-              .join(table.select(key).distinct().withColumn("_exists", F.lit(True)), key, "left"))
-    rejected_cond = F.col(key).isNull() | F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_ord") != F.col("_first"))
-    cols = incoming.columns
-    return (tagged.where(~rejected_cond).select(*cols), tagged.where(rejected_cond).select(*cols))
-
-
-def audit_changes(table: DataFrame, changes: DataFrame, key: str, fields: Mapping[str, str],
-                  audited: Sequence[str], chunks: int | None = None) -> DataFrame:
-    """Log every applied change of a feed with its operation, time and before/after images.
-
-    ``changes`` is a raw feed (``change_id``, ``key``, ``operation``,
-    ``changed_at``, ``payload``); it is classified with :func:`parse_changes`
-    and replayed onto ``table``.  Rows come out unnumbered; number them with
-    ``windows.number_rows`` on (``changed_at``, ``change_id``).
-    """
-    _, events = replay_changes(table, parse_changes(changes, fields), key, list(fields), chunks, audited)
-    return events.where(F.col("applied"))

@@ -1,17 +1,18 @@
 """Joins and subqueries.
 
-None of these chooses a join algorithm: Catalyst picks broadcast, shuffled
-hash or sort-merge, and adaptive execution turns a join into a broadcast at
-run time only when the measured side is under the broadcast threshold.
+Spark picks the join algorithm, except where rows meet a table of groups
+whose size was checked (:func:`broadcast_if_few`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.sources.workspace import workspace
+
 
 def join_inner(a: DataFrame, b: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner equi-join on shared key columns (the key appears once)."""
@@ -26,20 +27,6 @@ def join_cohort(tables: Sequence[DataFrame], key: str = "participant_id", how: s
     return out
 
 
-def join_implicit(a: DataFrame, b: DataFrame, cond: Column) -> DataFrame:
-    """Join written as a condition over both sides (the comma join with its predicate in WHERE).
-
-    Catalyst extracts the equality terms as join keys, so this plans as an
-    equi-join, never as a Cartesian product.
-    """
-    return a.join(b, cond, "inner")
-
-
-def join_left(a: DataFrame, b: DataFrame, cond: Column) -> DataFrame:
-    """Left outer join with an arbitrary ``ON`` condition."""
-    return a.join(b, cond, "left")
-
-
 def date_offset_pairs(df: DataFrame, key: str, col: str, days: int, names: Sequence[str]) -> DataFrame:
     """Ordered pairs of rows whose dates are exactly ``days`` apart (first = second + days).
 
@@ -58,29 +45,12 @@ def join_semi(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     return a.join(b.select(key), key, "left_semi")
 
 
-def join_not_in(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """SQL ``NOT IN (subquery)``: rows of ``a`` whose non-NULL key is absent from ``b``;
-    a NULL anywhere in ``b``'s key makes the result empty."""
-    b_keys = b.select(F.col(key).alias("_k"))
-    has_null = b_keys.where(F.col("_k").isNull()).limit(1).count() > 0
-    if has_null:
-        return a.limit(0)
-    return a.where(F.col(key).isNotNull()).join(b_keys, a[key] == b_keys["_k"], "left_anti")
-
-
-def join_lateral(a: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a table function to every row of ``a`` at once.
-
-    A per-row call is rewritten as one set-based call over all rows, which
-    is what a decorrelated lateral join computes.
-    """
-    return fn(a)
-
-
-def with_scalar(df: DataFrame, one_value: DataFrame, name: str) -> DataFrame:
-    """Add an uncorrelated scalar subquery result as a column.
+def broadcast_if_few(groups: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Computes a table of groups first and marks it for broadcast if it has at most ``limit`` rows.
 
-    ``one_value`` must produce one row and one column; Spark evaluates it
-    once as a scalar subquery.
+    Rows joined to a few groups then stay where they are, instead of meeting
+    in as few tasks as there are groups; more groups are joined as usual.
     """
-    return df.withColumn(name, one_value.scalar())
+    workspace(groups.sparkSession)
+    groups = groups.checkpoint(eager=True)
+    return F.broadcast(groups) if groups.limit(limit + 1).count() <= limit else groups

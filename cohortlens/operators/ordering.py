@@ -10,21 +10,11 @@ from pyspark.sql import functions as F
 from cohortlens.functions.random import uniform_hash
 
 
-def sort_rows(df: DataFrame, *order: str | Column) -> DataFrame:
-    """Total sort (a range-partitioned shuffle in Spark)."""
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``: each task keeps its own top ``k`` and only those meet."""
     return df.orderBy(*order).limit(k)
 
 
-def page(df: DataFrame, order: Sequence[str | Column], size: int, offset: int) -> DataFrame:
-    """Rows ``offset+1 .. offset+size`` in ``order`` (an order key is required)."""
-    return df.orderBy(*order).offset(offset).limit(size)
-
-
 def sample_k(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     """Exactly ``k`` distinct rows (all when fewer), each ``k``-subset equally likely.
 

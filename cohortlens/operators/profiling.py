@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SCHEMA_COLUMNS = "table_name string, column_name string, position int, data_type string"
 
@@ -26,13 +27,18 @@ def schema_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
 def profile_columns(tables: Mapping[str, DataFrame], at) -> DataFrame:
     """Per column of every table: position, type, row count, null count and exact distinct count.
 
-    ``at`` (a timestamp) stamps every row as ``profiled_at``.
+    ``at`` (a timestamp) stamps every row as ``profiled_at``.  Long texts are
+    told apart by their SHA-256, so that they needn't be shuffled.
     """
+    def value(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        return F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(c) if isinstance(field.dataType, T.StringType) else c
+
     out = None
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, f in enumerate(df.schema.fields):
-            aggs += [F.count(F.col(f.name)).alias(f"_nn{i}"), F.count_distinct(F.col(f.name)).alias(f"_nd{i}")]
+            aggs += [F.count(F.col(f.name)).alias(f"_nn{i}"), F.count_distinct(value(f)).alias(f"_nd{i}")]
         stats = df.agg(*aggs)
         entries = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
                             F.lit(f.dataType.simpleString()).alias("data_type"),

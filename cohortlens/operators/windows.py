@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import broadcast_if_few
+
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -72,36 +74,7 @@ def dense_rank_by(df: DataFrame, col: str, descending: bool = True, name: str =
         ranked = number_rows(top, [key], name, partitions=1)
         return df.join(ranked.where(F.col(name) == nth), col)
     ranked = number_rows(values, [key], name)
-    return df.join(ranked, col, "left")
-
-
-def delta_from_previous(df: DataFrame, col: str, order: Sequence[str | Column], by: Sequence[str] = (),
-                        name: str = "delta") -> DataFrame:
-    """Change of ``col`` from the previous row in ``order`` within ``by``."""
-    w = Window.partitionBy(*by).orderBy(*_cols(order))
-    return df.withColumn(name, F.col(col) - F.lag(col).over(w))
-
-
-def with_group_mean(df: DataFrame, col: str | Column, by: Sequence[str], name: str = "group_mean") -> DataFrame:
-    """Each row with the mean of ``col`` over its ``by`` group beside it (NULL keys form a group)."""
-    value = F.col(col) if isinstance(col, str) else col
-    means = df.groupBy(*by).agg(F.avg(value).alias(name))
-    cond = [df[k].eqNullSafe(means[k]) for k in by]
-    return df.join(means, cond, "left").select(df["*"], means[name])
-
-
-def flag_group_any(df: DataFrame, cond: Column, by: Sequence[str], name: str = "group_flag") -> DataFrame:
-    """Flag every row of a group when any row of the group meets ``cond``."""
-    flags = df.groupBy(*by).agg(F.max(F.when(cond, 1).otherwise(0)).alias(name))
-    keys = [df[k].eqNullSafe(flags[k]) for k in by]
-    return df.join(flags, keys, "left").select(df["*"], flags[name])
-
-
-def running_decrement(df: DataFrame, start: int, step: str, order: Sequence[str | Column],
-                      by: Sequence[str] = (), name: str = "value") -> DataFrame:
-    """Value chain: ``start`` less the running sum of ``step`` up to and including each row."""
-    w = Window.partitionBy(*by).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.lit(start) - F.sum(step).over(w))
+    return df.join(broadcast_if_few(ranked), col, "left")
 
 
 def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], chunks: int | None = None,

@@ -5,12 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import div_round
-from cohortlens.operators.changes import delete_where
 from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.joins import join_cohort
 from cohortlens.operators.profiling import key_coverage as _key_coverage
@@ -53,19 +51,16 @@ def validation_reason(df: DataFrame, table: str) -> DataFrame:
 def ingest_table(spark: SparkSession, data_dir: str, table: str, root: str) -> tuple[str, int, int, int]:
     """Validate one table and write its curated rows and its quarantine; returns the counts.
 
-    The tagged rows are kept (memory, spilling to disk) while the two
-    writes and the count read them, so the table is scanned and validated
-    once.
+    Each write validates the table for itself, so no copy of it is held on
+    executors; the counts come from the files' own row counts.
     """
-    tagged = validation_reason(scan(spark, data_dir, table), table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/curated/{table}")
-        (tagged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(table))
-         .write.mode("overwrite").parquet(f"{root}/quarantine/{table}"))
-        counts = tagged.agg(F.count(F.lit(1)).alias("r"), F.count_if(F.col("reason").isNull()).alias("w")).first()
-    finally:
-        tagged.unpersist()
-    return table, counts["r"], counts["w"], counts["r"] - counts["w"]
+    rows = scan(spark, data_dir, table)
+    tagged = validation_reason(rows, table)
+    curated, quarantine = f"{root}/curated/{table}", f"{root}/quarantine/{table}"
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(curated)
+    (tagged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(table))
+     .write.mode("overwrite").parquet(quarantine))
+    return table, rows.count(), spark.read.parquet(curated).count(), spark.read.parquet(quarantine).count()
 
 
 def cohort_ingest(spark: SparkSession, data_dir: str, parallel_tables: int = 8) -> DataFrame:
@@ -186,11 +181,6 @@ FROM information_schema.columns WHERE table_name = 'demographics'
 """
 
 
-def remove_rows(df: DataFrame, cond) -> DataFrame:
-    """Delete matching rows (a NULL condition keeps the row)."""
-    return delete_where(df, cond)
-
-
 def _visit_columns() -> list[tuple[str, str, int]]:
     """(table, column, visit) for every per-visit measurement column (suffix ``_v1``, ``_v2``, ``_v3``)."""
     out = []

@@ -218,12 +218,6 @@ SELECT 'NON GDM' AS category, count(*) FILTER (WHERE diagnosed_gdm = 0) AS count
 """
 
 
-def hba1c_to_dcct(col: str = "hba1c_v1") -> Column:
-    """HbA1c in percent (DCCT) from mmol/mol (IFCC): ``0.0915 * x + 2.15``, exact."""
-    from decimal import Decimal
-    return (F.col(col).cast("decimal(10,0)") * F.lit(Decimal("0.0915")) + F.lit(Decimal("2.15"))).cast("decimal(12,4)")
-
-
 def hba1c_conversion_status(spark: SparkSession, data_dir: str, attention_at: str = "5.9") -> DataFrame:
     """Visit-1 HbA1c converted to percent (``0.0915 * x + 2.15``, exact) and labelled against the attention limit."""
     g = scan(spark, data_dir, "glucose_tests")

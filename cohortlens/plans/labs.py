@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import classify, div_round, exact, group_label, int_div
 from cohortlens.operators.aggregates import correlation, count_by, crosstab, spread
-from cohortlens.operators.joins import join_inner
+from cohortlens.operators.joins import broadcast_if_few, join_inner
 from cohortlens.operators.windows import dense_rank_by
 from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm
@@ -232,7 +232,7 @@ def haemoglobin_change_vs_ethnicity(spark: SparkSession, data_dir: str) -> DataF
         (exact("hb_v3") - exact("hb_v1")).alias("_change"))
     means = rows.groupBy(F.col("ethnicity").alias("_group")).agg(
         div_round(F.sum("_change"), F.count(F.lit(1)), 0).cast("int").alias("avg_hb_change_per_ethnicity"))
-    return (rows.join(means, F.col("ethnicity").eqNullSafe(F.col("_group")), "left")
+    return (rows.join(broadcast_if_few(means), F.col("ethnicity").eqNullSafe(F.col("_group")), "left")
             .select("participant_id", "ethnicity", "hb_v1", "hb_v3",
                     F.round(F.col("_change"), 0).cast("int").alias("hb_change"), "avg_hb_change_per_ethnicity"))
 

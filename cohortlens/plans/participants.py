@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions import row_mean
 from cohortlens.sources import COHORT_TABLES, PARTICIPANT_TABLES, scan
+from cohortlens.sources.sinks import append_rows
 from cohortlens.sources.workspace import job_dir
 
 VISIT_TABLES = ("demographics", "glucose_tests", "biomarkers", "vital_signs", "body_compositions", "kidney_function")
@@ -32,7 +34,7 @@ def orphan_participants(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("participant_id", F.array_join("_tables", ", ").alias("found_in"), F.size("_tables").alias("table_count")))
     orphans.write.mode("overwrite").parquet(f"{root}/orphans")
     orphans = spark.read.parquet(f"{root}/orphans")
-    (demographics.unionByName(orphans.select("participant_id"), allowMissingColumns=True)
+    (append_rows(demographics, orphans.select("participant_id"))
      .write.mode("overwrite").parquet(f"{root}/demographics"))
     return orphans
 
@@ -69,8 +71,7 @@ def _long(df: DataFrame, measures: dict[str, list[int]]) -> DataFrame:
     entries = []
     for measure, visits in measures.items():
         value = {v: F.col(f"{measure}_v{v}").cast("double") for v in visits}
-        recorded = F.array_compact(F.array(*value.values()))
-        mean = F.aggregate(recorded, F.lit(0.0), lambda total, x: total + x) / F.size(recorded)
+        mean = row_mean(*value.values())
         for v in visits:
             earlier = [u for u in reversed(visits) if u < v]
             previous = F.coalesce(F.lit(None).cast("int"), *[F.when(value[u].isNotNull(), F.lit(u)) for u in earlier])

@@ -14,7 +14,7 @@ from cohortlens.functions import (
     weeks_days_to_days,
 )
 from cohortlens.operators.aggregates import composite_score, count_by, most_common
-from cohortlens.operators.joins import date_offset_pairs, join_inner, join_semi
+from cohortlens.operators.joins import broadcast_if_few, date_offset_pairs, join_inner, join_semi
 from cohortlens.operators.routines import cohort_outcomes
 from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.ordering import top_k
@@ -100,7 +100,7 @@ def shared_edd_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participants whose non-NULL delivery estimate occurs in more than one row."""
     p = scan(spark, data_dir, "pregnancy_info").where(F.col("edd_v1").isNotNull())
     shared = find_duplicates(p, ["edd_v1"], "_n").select("edd_v1")
-    return join_semi(p.select("participant_id", "edd_v1"), shared, "edd_v1").select("participant_id", "edd_v1")
+    return join_semi(p.select("participant_id", "edd_v1"), broadcast_if_few(shared), "edd_v1").select("participant_id", "edd_v1")
 
 
 SHARED_EDD_PARTICIPANTS_SQL = """

@@ -200,7 +200,7 @@ def participant_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     contact = F.col("_contact")
     name = F.try_variant_get(contact, "$.name", "variant")
     rows = feed.where(F.coalesce(F.schema_of_variant(contact).startswith("OBJECT"), F.lit(False))).select(
-        "change_id", "participant_id", F.when(~F.is_variant_null(name), F.to_json(name)).alias("participant_name"),
+        "change_id", "participant_id", F.to_json(name).alias("participant_name"),
         F.try_variant_get(contact, "$.address.city", "string").alias("city_name"))
     return rows.dropDuplicates(["change_id"])
 

@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cohortlens.functions import (
-    bucket_by_thresholds, div_round, drug_key, fill_blank, group_label, int_div, is_weekend, json_field,
-    percent_change, position_of, random_int, row_mean, weeks_days_to_days,
+    bucket_by_thresholds, div_round, drug_key, fill_blank, group_label, int_div, is_weekend,
+    position_of, random_int, row_mean, weeks_days_to_days,
 )
-from cohortlens.plans.glucose import hba1c_to_dcct, hba1c_trend
+from cohortlens.plans.glucose import hba1c_trend
 from cohortlens.plans.labs import map_category, map_integer
 
 
@@ -27,12 +27,6 @@ def test_hba1c_trend_rules(spark):
     assert got == ["INSUFFICIENT DATA", "Progression", "Regression", "STABLE", "Progression", "Regression", "STABLE"]
 
 
-def test_hba1c_units(spark):
-    df = spark.createDataFrame([(40,), (41,), (None,)], "hba1c_v1 int")
-    got = [r[0] for r in df.select(hba1c_to_dcct()).collect()]
-    assert got == [Decimal("5.8100"), Decimal("5.9015"), None]
-
-
 def test_mean_arterial_pressure(spark):
     df = spark.createDataFrame([(120, 80), (140, 81), (90, 50)], "s int, d int")
     rows = df.select(map_integer("s", "d").alias("m")).select("m", map_category(F.col("m"))).collect()
@@ -51,10 +45,9 @@ def test_exact_rounding_of_midpoints(spark):
     assert got == [Decimal("0.13"), Decimal("7.79"), Decimal("-2.50"), None, None, Decimal("0.67")]
 
 
-def test_percent_change_and_int_div(spark):
-    df = spark.createDataFrame([(2.0, 3.0, 7, 2), (0.0, 1.0, -7, 2), (None, 1.0, 7, 0)], "a double, b double, x int, y int")
-    rows = df.select(percent_change("a", "b"), int_div("x", "y")).collect()
-    assert [tuple(r) for r in rows] == [(50.0, 3), (None, -3), (None, None)]
+def test_int_div_truncates(spark):
+    df = spark.createDataFrame([(7, 2), (-7, 2), (7, 0)], "x int, y int")
+    assert [r[0] for r in df.select(int_div("x", "y")).collect()] == [3, -3, None]
 
 
 def test_text_helpers(spark):
@@ -77,13 +70,6 @@ def test_weekend(spark):
     assert got == [True, True, False, None]
 
 
-def test_json_field_keeps_quotes_only_as_json(spark):
-    # Made-up payloads for the test.
-    df = spark.createDataFrame([('{"c": {"name": "Kari Mo", "address": {"city": "Süd"}}}',), ('{"c": {}}',), ('{"c"',)], "p string")
-    rows = df.select(json_field("p", "$.c.name"), json_field("p", "$.c.address.city", as_text=True)).collect()
-    assert [tuple(r) for r in rows] == [('"Kari Mo"', "Süd"), (None, None), (None, None)]
-
-
 def test_random_int_stays_in_band_and_repeats(spark):
     df = spark.range(0, 5000).select(F.col("id").alias("k"))
     a = df.select(random_int(F.col("k"), 18, 30, seed=3).alias("v"))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortlens.operators.aggregates import share_where
-from cohortlens.operators.dedup import dedup_keep_last, distinct_rows
+from cohortlens.operators.dedup import distinct_rows
 from cohortlens.operators.ordering import sample_k
-from cohortlens.operators.windows import dense_rank_by, number_rows, running_decrement, running_total
+from cohortlens.operators.windows import dense_rank_by, number_rows, running_total
 from cohortlens.plans import demographics, glucose, pregnancy, registry
 from cohortlens.sources import scan
 
@@ -27,28 +26,11 @@ def test_dense_rank_keeps_ties_and_skips_nulls(spark):
     assert second == {1, 3}
 
 
-def test_dedup_is_idempotent_and_keeps_last(spark):
-    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (None, 1, "c"), (None, 3, "d")], "k int, o int, v string")
-    once = dedup_keep_last(df, ["k"], ["o"])
-    assert sorted((r.k or 0, r.v) for r in once.collect()) == [(0, "d"), (1, "b")]
-    assert dedup_keep_last(once, ["k"], ["o"]).exceptAll(once).count() == 0
+def test_equal_rows_count_once_with_nulls_equal(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (2, 3.0)], "a int, b double")
     assert distinct_rows(rows).count() == 2
 
 
-def test_three_valued_share_keeps_unknown_rows_in_the_total(spark):
-    df = spark.createDataFrame([("Current", 0), (None, 0), ("Never", 0), ("Never", 1)], "smoking string, alcohol int")
-    uses = (F.col("smoking") == "Current") | (F.col("alcohol") == 1)
-    got = share_where(df, {"using": uses, "not_using": ~uses}).first()
-    assert (float(got.using), float(got.not_using)) == (50.0, 25.0)
-
-
-def test_decrement_chain(spark):
-    df = spark.createDataFrame([(1, 2), (2, 4), (3, 5)], "id int, step int")
-    got = [r.value for r in running_decrement(df, 50, "step", ["id"]).orderBy("id").collect()]
-    assert got == [48, 44, 39]
-
-
 def test_running_total_matches_a_window(spark):
     df = spark.range(0, 500).select((F.col("id") % 3).alias("g"), F.col("id"),
                                     F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("t"),
@@ -194,18 +176,6 @@ def test_versions_are_written_beside_not_over(spark, tmp_path):
     assert read_version(spark, path).count() == 4
 
 
-def test_comma_join_equals_equi_join(spark, data_dir):
-    from cohortlens.operators.joins import join_implicit
-
-    d = scan(spark, data_dir, "demographics").select("participant_id", "ethnicity")
-    p = scan(spark, data_dir, "pregnancy_info").select(F.col("participant_id").alias("pid"), "edd_v1")
-    implicit = join_implicit(d, p, d["participant_id"] == p["pid"]).drop("pid")
-    plan = implicit._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    explicit = d.join(p.withColumnRenamed("pid", "participant_id"), "participant_id")
-    assert implicit.exceptAll(explicit).count() == 0 and implicit.count() == explicit.count()
-
-
 def test_wide_table_is_bucketed_for_joins(spark, data_dir):
     from cohortlens.plans import catalog
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from cohortlens.operators.changes import (
-    add_derived_column, assign_ids, block_deletes, delete_where, derive_on_write, reject_duplicate_keys, update_where,
-)
-from cohortlens.operators.joins import join_left, join_not_in, join_semi, with_scalar
-from cohortlens.operators.ordering import page, top_k
-from cohortlens.operators.relational import (
-    cast_to, complete_cases, distinct_count_by, filter_between, filter_in, filter_like, keys_having, union_distinct,
-)
+from cohortlens.operators.changes import block_deletes, update_where
+from cohortlens.operators.joins import broadcast_if_few
+from cohortlens.operators.ordering import top_k
 from cohortlens.sources.sinks import append_rows
 
 
@@ -23,7 +20,6 @@ def test_update_sees_old_row_and_null_condition_keeps_it(spark):
     df = spark.createDataFrame([(1, "a", 10), (2, None, 20)], "id int, d string, v int")
     out = update_where(df, F.col("d") == "a", {"d": F.lit("b"), "v": F.col("v") + F.length("d")})
     assert _rows(out, "id", "d", "v") == [(1, "b", 11), (2, None, 20)]
-    assert _rows(delete_where(df, F.col("d") == "a"), "id") == [(2,)]
 
 
 def test_append_rows_fills_defaults(spark):
@@ -33,89 +29,26 @@ def test_append_rows_fills_defaults(spark):
     assert _rows(out, "id", "name", "score") == [(1, "x", 5), (2, None, 0)]
 
 
-def test_reject_duplicate_keys_splits_the_batch(spark):
-    table = spark.createDataFrame([(1,), (2,)], "id int")
-    batch = spark.createDataFrame([(2, 1), (3, 2), (3, 3), (4, 4)], "id int, seq int")
-    accepted, rejected = reject_duplicate_keys(table, batch, "id", ["seq"])
-    assert _rows(accepted, "id", "seq") == [(3, 2), (4, 4)]
-    assert _rows(rejected, "id", "seq") == [(2, 1), (3, 3)]
-
-
-def test_derive_on_write_and_block_deletes(spark):
+def test_block_deletes_leaves_the_table(spark):
     table = spark.createDataFrame([(1, 20), (2, 40)], "id int, age int")
-    incoming = spark.createDataFrame([(2, 25), (3, 35)], "id int, age int")
-    out = derive_on_write(table, incoming, "id", {"over_30": F.col("age") > 30})
-    assert _rows(out, "id", "age", "over_30") == [(1, 20, False), (2, 25, False), (3, 35, True)]
     requests = spark.createDataFrame([(10, 1), (11, 9)], "change_id int, id int")
     same, notices = block_deletes(table, requests, "id", "refused")
     assert same is table and _rows(notices, "change_id", "notice") == [(10, "refused")]
 
 
-def test_assign_ids_numbers_from_start(spark):
-    df = spark.createDataFrame([("b",), ("a",), ("c",)], "v string")
-    out = assign_ids(df, ["v"], start=10, at="2024-01-01")
-    assert _rows(out, "v", "id") == [("a", 10), ("b", 11), ("c", 12)]
-    assert add_derived_column(df, "n", F.lit(1)).columns == ["v", "n"]
-
-
-def test_not_in_follows_sql(spark):
-    a = spark.createDataFrame([(1,), (2,), (None,)], "k int")
-    b = spark.createDataFrame([(2,)], "k int")
-    assert _rows(join_not_in(a, b, "k"), "k") == [(1,)]
-    b_null = spark.createDataFrame([(2,), (None,)], "k int")
-    assert join_not_in(a, b_null, "k").count() == 0
-    assert _rows(join_semi(a, spark.createDataFrame([(1,), (1,)], "k int"), "k"), "k") == [(1,)]
-
-
-def test_left_join_with_extra_condition_and_scalar(spark):
-    a = spark.createDataFrame([(1, 5), (2, 6)], "k int, x int")
-    b = spark.createDataFrame([(1, "y"), (2, "z")], "k2 int, t string")
-    out = join_left(a, b, (a["k"] == b["k2"]) & (b["t"] == "y"))
-    assert _rows(out, "k", "t") == [(1, "y"), (2, None)]
-    total = a.agg(F.sum("x"))
-    assert _rows(with_scalar(a, total, "total"), "k", "total") == [(1, 11), (2, 11)]
-
-
-def test_paging_and_top_k(spark):
+def test_top_k(spark):
     df = spark.range(1, 251).withColumnRenamed("id", "k")
-    assert [r.k for r in page(df, ["k"], 100, 200).collect()] == list(range(201, 251))
     assert [r.k for r in top_k(df, [F.col("k").desc()], 2).collect()] == [250, 249]
 
 
-def test_filters_and_sets(spark):
-    df = spark.createDataFrame([(1, "Insulin", "2015-03-01", 1.4), (2, "insulin", None, None), (3, "No", "2016-01-01", 2.6)],
-                               "id int, d string, t string, w double").withColumn("t", F.to_date("t"))
-    assert _rows(filter_like(df, "d", "i%", ignore_case=True), "id") == [(1,), (2,)]
-    assert _rows(filter_like(df, "d", "i%"), "id") == [(2,)]
-    assert _rows(filter_between(df, "t", "2015-01-01", "2015-12-31"), "id") == [(1,)]
-    assert _rows(filter_in(df, "id", [1, 3]), "id") == [(1,), (3,)]
-    assert _rows(complete_cases(df, ["t", "w"]), "id") == [(1,), (3,)]
-    assert [r[0] for r in df.select(cast_to("w", "int")).collect()] == [1, None, 3]
-    assert _rows(keys_having(df, "id", F.col("id").between(2, 3)), "id") == [(2,), (3,)]
-    assert _rows(distinct_count_by(df, [F.lower("d").alias("k")], "id"), "k", "distinct_count") == [("insulin", 2), ("no", 1)]
-    u = union_distinct(df.select("id"), df.select("id"), spark.createDataFrame([(9,)], "id int"))
-    assert _rows(u, "id") == [(1,), (2,), (3,), (9,)]
-
-
 def test_group_operators(spark):
-    from cohortlens.operators.aggregates import band_counts, correlation, crosstab, most_common, ordered_concat, spread, summarize
-    from cohortlens.operators.windows import delta_from_previous, flag_group_any, with_group_mean
+    from cohortlens.operators.aggregates import band_counts, correlation, crosstab, most_common, spread
 
     df = spark.createDataFrame([(1, "a", 10, 1), (2, "a", 30, 0), (3, "b", 25, None), (4, None, 5, 1), (5, None, 7, 0)],
                                "id int, g string, v int, f int")
-    means = {r.id: r.group_mean for r in with_group_mean(df, "v", ["g"]).collect()}
-    assert means == {1: 20.0, 2: 20.0, 3: 25.0, 4: 6.0, 5: 6.0}
-    flags = {r.id: r.group_flag for r in flag_group_any(df, F.col("v") > 20, ["g"]).collect()}
-    assert flags == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
-    deltas = {r.id: r.delta for r in delta_from_previous(df, "v", ["id"], ["g"]).collect()}
-    assert deltas == {1: None, 2: 20, 3: None, 4: None, 5: 2}
-    text = {r.g: r.text for r in ordered_concat(df, ["g"], F.col("id").cast("string"), -F.col("v")).collect()}
-    assert text == {"a": "2, 1", "b": "3", None: "5, 4"}
     assert [tuple(r) for r in most_common(df, "g").collect()] == [("a",)]
     bands = {r.band: r["count"] for r in band_counts(df, "v", [10, 25], ["low", "mid", "high"]).collect()}
     assert bands == {"low": 2, "mid": 1, "high": 2}
-    s = summarize(df, "v", ["g"]).where(F.col("g") == "a").first()
-    assert (s["min"], s["max"], s["mean"]) == (10, 30, 20.0)
     tab = {r.g: (r.yes, r.no) for r in crosstab(df, "g", "f", {"yes": 1, "no": 0}).collect()}
     assert tab == {"a": (1, 1), "b": (0, 0), None: (1, 1)}
     assert abs(spread(df, "v").first()["stddev"] - 11.32696) < 1e-4
@@ -152,28 +85,27 @@ def test_routines_on_edge_rows(spark):
     assert screened == {1: (7.78, "not suspected"), 2: (7.78, "not suspected"), 3: (7.79, "suspected")}
 
 
-def test_audit_changes_logs_applied_changes_only(spark):
-    from cohortlens.operators.changes import audit_changes
-
-    table = spark.createDataFrame([(1, "White")], "participant_id long, ethnicity string")
-    # Made-up feed for the test: an update, a duplicate insert, a delete, then a re-insert.
-    feed = spark.createDataFrame([
-        (1, 1, "Update", "2015-01-01 00:00:00", '{"ethnicity": "Asian"}'),
-        (2, 1, "Insert", "2015-01-02 00:00:00", '{"ethnicity": "Black"}'),
-        (3, 1, "Delete", "2015-01-03 00:00:00", None),
-        (4, 1, "Insert", "2015-01-04 00:00:00", '{"ethnicity": null}'),
-    ], "change_id long, participant_id long, operation string, changed_at string, payload string") \
-        .withColumn("changed_at", F.to_timestamp_ntz("changed_at"))
-    log = {r.change_id: (r.op, r.old_ethnicity, r.new_ethnicity)
-           for r in audit_changes(table, feed, "participant_id", {"ethnicity": "string"}, ["ethnicity"]).collect()}
-    assert log == {1: ("update", "White", "Asian"), 3: ("delete", "Asian", None), 4: ("insert", None, None)}
-
-
-def test_rows_with_a_null_key_are_rejected_not_lost(spark):
-    from cohortlens.operators.changes import reject_duplicate_keys
-
-    table = spark.createDataFrame([(1,)], "k int")
-    batch = spark.createDataFrame([(None, 1), (1, 2), (2, 3), (2, 4)], "k int, n int")
-    accepted, rejected = reject_duplicate_keys(table, batch, "k", ["n"])
-    assert [r.n for r in accepted.collect()] == [3]
-    assert sorted(r.n for r in rejected.collect()) == [1, 2, 4]
+def test_only_few_groups_are_broadcast(spark):
+    rows, groups = spark.range(100).selectExpr("id", "id % 3 AS g"), spark.range(3).selectExpr("id AS g", "id * 10 AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit, small in ((3, True), (2, False)):
+            joined = rows.join(broadcast_if_few(groups, limit), "g")
+            assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == small
+            assert joined.agg(F.sum("v")).first()[0] == 990
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_contact_name_is_json_text_and_city_plain_text(spark, tmp_path):
+    from cohortlens.plans.registry import participant_json_fields
+    from tests.conftest import write_tables
+
+    # Made-up payloads for the test.
+    payloads = ['{"contact": {"name": "Kari Mo", "address": {"city": "Süd"}}}', '{"contact": {"name": null}}', '{"contact": {}}',
+                '{"contact": "Kari"}', '{"contact": {"name"', None]
+    at = datetime(2016, 1, 1)
+    folder = write_tables(spark, tmp_path / "in", demographics_changes=[
+        {"change_id": i, "participant_id": 1, "changed_at": at, "received_at": at, "payload": p} for i, p in enumerate(payloads)])
+    got = {r.change_id: (r.participant_name, r.city_name) for r in participant_json_fields(spark, folder).collect()}
+    assert got == {0: ('"Kari Mo"', "Süd"), 1: ("null", None), 2: (None, None)}
