@@ -147,8 +147,13 @@ def rejected_inserts(events: DataFrame) -> DataFrame:
 
 
 def duplicate_key_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts of an id that already exists when they apply."""
-    _, events, _ = replay_feed(spark, data_dir)
+    """Inserts of an id that already exists when they apply.
+
+    Only earlier inserts and deletes decide that, so the replay leaves out updates and all values.
+    """
+    writes = parsed_changes(spark, data_dir).where(F.col("op") != "update")
+    ids = scan(spark, data_dir, "demographics").select("participant_id")
+    _, events = replay_changes(ids, writes, "participant_id", [])
     return rejected_inserts(events)
 
 
