@@ -1,31 +1,42 @@
-"""Main text of web pages, through a wrapper inferred for each host.
-
-Pages of one host share a template.  Aligning a few of them, one after the
-other, gives a regular expression without alternatives: a tag that all pages
-have is a constant, one that some lack is optional, neighbours of one form are a
-repeated group, and texts that differ are slots.  The wrapper says which element
-holds the article: the one around the text that changes from page to page.
-It also tells the template's fixed phrases inside the article from what was
-written for the page.
+"""Main text of web pages, through wrappers inferred for each host.
+
+Pages of one host follow a few templates.  Aligning all pages of a template, one
+after the other, gives a regular expression without alternatives: a tag that all
+pages have is a constant, one that some lack is optional, neighbours of one form
+are a repeated group, and texts that differ are slots.  The wrapper says which
+element holds the article: the one around the text that changes from page to
+page.
+
+Every task aligns the pages that it reads, and the partial wrappers are aligned
+with each other, so pages aren't moved and a large host is shared by all tasks.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import map_rows, settled
 
-#: Pages per host that its wrapper is inferred from, at most.
-SAMPLE_PAGES = 6
+#: Share of the changing text that counts as most of it.
+MOST = 0.8
+#: Partial wrappers that a task holds before it passes them on, and groups that partial wrappers of a template are aligned in first.
+HELD_WRAPPERS = 1_000
+MERGE_GROUPS = 64
+#: Wrappers list up to so many different parts of an element and so many levels; what goes beyond is counted in a common part or in the level above.
+_WIDTH, _DEPTH = 32, 60
 #: Wrappers are sent to all executors up to this number, about a kilobyte each; beyond it pages and wrappers are joined by host.
 BROADCAST_WRAPPERS = 20_000
 
@@ -36,6 +47,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
 #: Elements that a new one of their kind closes.
 _CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+#: Elements that templates put around an article.
+_CONTAINERS = frozenset("html body div section article main form td center".split())
 _BESIDE = frozenset("head nav footer aside form button menu dialog".split())
 #: Words in class, id or role that mark what stands beside an article.
 _BESIDE_NAMES = re.compile(
@@ -86,6 +99,32 @@ def walk(page: str) -> Iterator[tuple[str, str, bool]]:
     yield from close(0)
 
 
+def template_of(page: str) -> str:
+    """Names the template of a page by the elements around most of its text, leaving out what stands beside."""
+    root: list = ["", 0, None]  # element, characters, heaviest part
+    stack, skipped = [root], None
+    for kind, value, beside in walk(page):
+        if kind == "open":
+            stack.append([value, 0, None])
+            if beside and skipped is None:
+                skipped = len(stack)
+        elif kind == "close":
+            if skipped == len(stack):
+                skipped = None
+            node, above = stack.pop(), stack[-1]
+            above[1] += node[1]
+            if above[2] is None or node[1] > above[2][1]:
+                above[2] = node
+        elif skipped is None:
+            stack[-1][1] += len(value.strip())
+    around, node = [], root[2]
+    while node and node[1] and node[1] >= MOST * root[1]:
+        if node[0].split(" ", 1)[0] in _CONTAINERS:
+            around.append(node[0])
+        node = node[2]
+    return xxhash.xxh64_hexdigest("\n".join(around))
+
+
 @dataclass
 class Node:
     """Part of a wrapper: an element with its content, or a text; ``text`` is null for a slot."""
@@ -96,7 +135,8 @@ class Node:
     beside: bool = False
     optional: bool = False
     repeated: bool = False
-    size: int = 0  # characters in slots
+    size: int = 0  # characters on all pages
+    pages: int = 1
 
     def __str__(self) -> str:
         inside = " ".join(map(str, self.kids))
@@ -104,19 +144,31 @@ class Node:
         return f"( {body} ){'*' if self.optional and self.repeated else '+' if self.repeated else '?'}" if self.optional or self.repeated else body
 
 
+def _brief(text: str) -> str:
+    """The text itself, or the start and a hash of a long one."""
+    return text if len(text) <= 80 else f"{text[:40]}... {xxhash.xxh64_hexdigest(text)}"
+
+
 def parsed(page: str) -> Node:
-    """A page as the wrapper of itself, with repeated neighbours folded."""
+    """A page as the wrapper of itself, with repeated neighbours folded; plain inline markup belongs to the text."""
     root = Node("page")
-    stack = [root]
+    stack, opened = [root], []
     for kind, value, beside in walk(page):
         if kind == "open":
-            stack.append(Node(value, beside=beside))
+            opened.append(value not in _INLINE and len(stack) < _DEPTH)
+            if opened[-1]:
+                stack.append(Node(value, beside=beside))
         elif kind == "close":
-            node = stack.pop()
-            node.kids = _folded(node.kids)
-            stack[-1].kids.append(node)
-        elif value.strip():
-            stack[-1].kids.append(Node("#text", " ".join(value.split())))
+            if opened.pop():
+                node = stack.pop()
+                node.kids = _folded(node.kids)
+                stack[-1].kids.append(node)
+        elif text := " ".join(value.split()):
+            kids, node = stack[-1].kids, Node("#text", _brief(text), size=len(text))
+            if kids and kids[-1].element == "#text":
+                kids[-1] = aligned(kids[-1], node, one_page=True)
+            else:
+                kids.append(node)
     root.kids = _folded(root.kids)
     return root
 
@@ -124,53 +176,85 @@ def parsed(page: str) -> Node:
 def _folded(kids: list[Node]) -> list[Node]:
     """Runs of groups of one to three elements that repeat become one repeated group each."""
     for period in (1, 2, 3):
+        if len(kids) < 2 * period:
+            break
         out: list[Node] = []
         for kid in kids:
             out.append(kid)
+            if len(out) < 2 * period or kid.element != out[-1 - period].element or out[-period].element == "#text":
+                continue
             group, before = out[-period:], out[-2 * period:-period]
-            if len(before) == period and [k.element for k in group] == [k.element for k in before] and group[0].element != "#text":
-                out[-2 * period:] = [aligned(a, b) for a, b in zip(before, group)]
+            if all(a.element == b.element for a, b in zip(before, group)):
+                out[-2 * period:] = [aligned(a, b, one_page=True) for a, b in zip(before, group)]
                 for node in out[-period:]:
                     node.repeated = True
         kids = out
+    return _gathered(kids, one_page=True)
+
+
+def _gathered(kids: list[Node], one_page: bool) -> list[Node]:
+    """Too many parts in changing order become one repeated part for each element, for each tag, or for all."""
+    for name in (lambda e: e, lambda e: e.split(" ", 1)[0], lambda e: e if e == "#text" else "*"):
+        if len(kids) <= _WIDTH:
+            break
+        parts: dict[tuple, Node] = {}
+        for kid in kids:
+            key = name(kid.element), kid.beside
+            kid.element, kid.optional = key[0], True
+            if key in parts:
+                parts[key] = aligned(parts[key], kid, one_page)
+                parts[key].repeated = True
+            else:
+                parts[key] = kid
+        kids = list(parts.values())
     return kids
 
 
-def aligned(wrapper: Node, other: Node) -> Node:
-    """The wrapper after one more page: mismatches become slots and optional groups."""
-    optional, repeated = wrapper.optional or other.optional, wrapper.repeated or other.repeated
+def aligned(wrapper: Node, other: Node, one_page: bool = False) -> Node:
+    """The wrapper after one more page, or another wrapper: mismatches become slots and optional groups.
+
+    Parts of ``one_page`` that repeat are joined instead, so that a list which all pages share stays a constant.
+    """
+    same = Node(wrapper.element, None, [], wrapper.beside, wrapper.optional or other.optional, wrapper.repeated or other.repeated,
+                wrapper.size + other.size, 1 if one_page else wrapper.pages + other.pages)
     if wrapper.element == "#text":
-        same = wrapper.text is not None and wrapper.text == other.text
-        sizes = sum(n.size or len(n.text or "") for n in (wrapper, other))
-        return Node("#text", wrapper.text if same else None, optional=optional, repeated=repeated, size=0 if same else sizes)
+        if one_page:
+            same.text = _brief(f"{wrapper.text} {other.text}")
+        elif wrapper.text == other.text:
+            same.text = wrapper.text
+        return same
     a, b = wrapper.kids, other.kids
-    kids: list[Node] = []
-    for kind, a0, a1, b0, b1 in SequenceMatcher(None, [k.element for k in a], [k.element for k in b], autojunk=False).get_opcodes():
+    names, others = [k.element for k in a], [k.element for k in b]
+    if names == others:
+        same.kids = [aligned(x, y, one_page) for x, y in zip(a, b)]
+        return same
+    for kind, a0, a1, b0, b1 in SequenceMatcher(None, names, others, autojunk=False).get_opcodes():
         if kind == "equal":
-            kids += [aligned(x, y) for x, y in zip(a[a0:a1], b[b0:b1])]
+            same.kids += [aligned(x, y, one_page) for x, y in zip(a[a0:a1], b[b0:b1])]
         else:
             for node in a[a0:a1] + b[b0:b1]:
                 node.optional = True
-                kids.append(node)
-    return Node(wrapper.element, kids=kids, beside=wrapper.beside, optional=optional, repeated=repeated)
+                same.kids.append(node)
+    same.kids = _gathered(same.kids, one_page)
+    return same
 
 
 def infer_wrapper(pages: list[str]) -> Node:
-    """The wrapper of some pages of one host, aligned in turn."""
-    wrapper = parsed(pages[0])
-    for page in pages[1:]:
-        wrapper = aligned(wrapper, parsed(page))
-    return wrapper
+    """The wrapper of some pages of one template, aligned in turn."""
+    return reduce(aligned, map(parsed, pages))
 
 
 def article_rules(wrapper: Node, pages: int) -> dict[str, list[str]]:
-    """``article``: the element that holds the article, if any; ``fixed``: phrases of the template in it.
+    """``article``: the element that holds the article, if any.
 
-    Elements named as an article go first.  Otherwise it is the innermost
-    element with most of the changing text that isn't beside the article.
+    An element named as an article goes first if it has more than half of the
+    changing text.  Otherwise it is the innermost element around most of it.
     """
-    def changing(node: Node) -> int:
-        return 0 if node.beside else node.size + sum(map(changing, node.kids))
+    def weight(node: Node, whole: bool) -> int:
+        """Characters that change from page to page, with or without what stands beside."""
+        if node.element == "#text":
+            return node.size if every or node.text is None or 2 * node.pages <= pages else 0
+        return 0 if node.beside and not whole else sum(weight(kid, whole) for kid in node.kids)
 
     def named(node: Node) -> Iterator[Node]:
         if not node.beside:
@@ -180,35 +264,29 @@ def article_rules(wrapper: Node, pages: int) -> dict[str, list[str]]:
                 for kid in node.kids:
                     yield from named(kid)
 
-    best = max(named(wrapper), key=changing, default=None)
-    if best is None:
-        best, total = wrapper, changing(wrapper)
-        while total and (inner := [k for k in best.kids if k.element.split()[0] not in _INLINE | {"#text", "p"} and changing(k) >= 0.8 * total]):
-            best = inner[0]
-
-    def fixed(node: Node, named_part: bool) -> Iterator[str]:
-        for kid in node.kids:
-            if kid.element == "#text" and named_part and kid.text is not None and not kid.optional:
-                yield kid.text
-            yield from fixed(kid, named_part or " " in kid.element and not kid.optional)
-
-    known = best.element != "page"
-    # Phrases only count as the template's if the pages differ elsewhere in the article.
-    return {"article": [best.element] if known else [], "fixed": sorted(set(fixed(best, False))) if pages >= 3 and changing(best) else []}
+    every = False
+    every = not weight(wrapper, True)  # a single page, or copies of one
+    total = weight(wrapper, False)
+    best = max(named(wrapper), key=lambda n: weight(n, False), default=None)
+    if best is None or 2 * weight(best, False) <= total:
+        best = node = wrapper
+        while node := next((k for k in node.kids if total and weight(k, False) >= MOST * total), None):
+            if node.element.split(" ", 1)[0] in _CONTAINERS or " " in node.element:
+                best = node
+    return {"article": [best.element] if best.element != "page" else []}
 
 
 def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> str:
     """The article's blocks, one a line, with character references decoded and white space as single spaces.
 
-    Without rules, or where the page lacks the element they name, it is what an
-    article element holds, or else the whole page, each without what stands beside.
+    Without rules it is what an article element holds.  Where there is no such
+    element, or not the one that the rules name, it is the whole page.  What stands beside is left out.
     """
     if not page:
         return ""
     events = list(walk(page))
     opened = {value for kind, value, beside in events if kind == "open" and not beside}
-    wanted = set(rules["article"] if rules else []) & opened or {e for e in opened if _ARTICLE.search(e)}
-    fixed = set(rules["fixed"]) if rules else set()
+    wanted = set(rules["article"]) & opened if rules else {e for e in opened if _ARTICLE.search(e)}
     blocks, parts, depth, skipped, inside = [], [], 0, None, None if wanted else 0
     for kind, value, beside in [*events, ("open", "end", False)]:
         if kind == "text":
@@ -220,7 +298,7 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
             parts.append(" ")
         elif tag not in _INLINE:
             block = " ".join("".join(parts).split())
-            if block and block not in fixed:
+            if block:
                 blocks.append(block)
             parts = []
         if kind == "open":
@@ -239,16 +317,37 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
 
 
 def host_rules(pages: DataFrame) -> DataFrame:
-    """``host`` and ``rules`` (JSON) from at most ``SAMPLE_PAGES`` different pages of each host, drawn by a hash."""
-    keyed = pages.where("html is not null").select("host", "html", F.xxhash64("html").alias("draw"))
-    drawn = keyed.groupBy("host", F.pmod("draw", F.lit(SAMPLE_PAGES)).alias("bucket")).agg(F.min("draw").alias("draw")).select("host", "draw")
-    sample = keyed.join(drawn, ["host", "draw"]).dropDuplicates(["host", "draw"])
-
-    def infer(sample_pages: pd.DataFrame) -> pd.DataFrame:
-        texts = sample_pages.sort_values("draw")["html"].tolist()
-        return pd.DataFrame({"host": sample_pages["host"].iloc[:1], "rules": [json.dumps(article_rules(infer_wrapper(texts), len(texts)))]})
-
-    return settled(sample.groupBy("host").applyInPandas(infer, "host string, rules string"))
+    """``host``, ``template`` and ``rules`` (JSON) from all pages of each template."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], Node] = {}
+
+        def passed_on() -> pa.RecordBatch:
+            hosts, templates = zip(*held) if held else ((), ())
+            wrappers = [pickle.dumps(w) for w in held.values()]
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(templates, pa.string()), pa.array(wrappers, pa.binary())],
+                                              ["host", "template", "wrapper"])
+
+        for batch in batches:
+            for host, template, page in zip(*(column.to_pylist() for column in batch.columns)):
+                wrapper = parsed(page)
+                held[host, template] = aligned(held[host, template], wrapper) if (host, template) in held else wrapper
+                if len(held) >= HELD_WRAPPERS:
+                    yield passed_on()
+        yield passed_on()
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        wrapper = reduce(aligned, map(pickle.loads, part["wrapper"]))
+        return part.iloc[:1][["host", "template"]].assign(wrapper=[pickle.dumps(wrapper)])
+
+    def judge(part: pd.DataFrame) -> pd.DataFrame:
+        wrapper = reduce(aligned, map(pickle.loads, part["wrapper"]))
+        return part.iloc[:1][["host", "template"]].assign(rules=[json.dumps(article_rules(wrapper, wrapper.pages))])
+
+    partial = (pages.where("html is not null").select("host", "template", "html").mapInArrow(align, "host string, template string, wrapper binary")
+               .withColumn("part", F.spark_partition_id() % MERGE_GROUPS))
+    merged = partial.groupBy("host", "template", "part").applyInPandas(merge, "host string, template string, wrapper binary")
+    return settled(merged.groupBy("host", "template").applyInPandas(judge, "host string, template string, rules string"))
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -258,6 +357,8 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     chosen = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
+    chosen = map_rows(chosen, lambda: lambda keys, urls, texts, hosts: [keys, urls, texts, hosts, [template_of(t or "") for t in texts]],
+                      "page_id long, url string, html string, host string, template string")
     rules = host_rules(chosen)
     if rules.count() <= BROADCAST_WRAPPERS:
         rules = F.broadcast(rules)
@@ -268,7 +369,7 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
             known[text] = json.loads(text)
         return [keys, urls, [main_text(t, known.get(r)) for t, r in zip(texts, found)]]
 
-    return map_rows(chosen.join(rules, "host", "left").select("page_id", "url", "html", "rules"), lambda: extract,
+    return map_rows(chosen.join(rules, ["host", "template"], "left").select("page_id", "url", "html", "rules"), lambda: extract,
                     "page_id long, url string, text string")
 
 

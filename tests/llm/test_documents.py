@@ -195,3 +195,28 @@ def test_pages_with_odd_rows(spark):
     got = sorted(r["text"] for r in page_text.extract_articles(pages).collect())
     assert got == ["", "", "a < b", "cut off", "x y"]
     assert page_text.extract_articles(pages.limit(0)).count() == 0
+
+
+def extracted(spark, pages):
+    rows = [(i, "http://a.b/", page) for i, page in enumerate(pages)]
+    texts = page_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(texts)]
+
+
+def test_headings_that_all_pages_share_stay_in_the_article(spark):
+    page = "<body><article><div class=body><h2>Ingredients</h2><ul><li>{}</ul><h2>Method</h2><ol><li>{}</ol></div></article>"
+    parts = [(prose(20), prose(30)) for _ in range(12)]
+    assert extracted(spark, [page.format(*p) for p in parts]) == [f"Ingredients\n{a}\nMethod\n{b}" for a, b in parts]
+
+
+def test_each_template_of_a_host_has_its_own_article_element(spark):
+    stories = [prose(60) for _ in range(40)]
+    pages = [f"<body><div class=post><p>{s}</div><div class=links>all</div>" for s in stories[:36]]
+    pages += [f"<body><div class=post><p>{prose(3)}</div><div class=story><p>{s}</div>" for s in stories[36:]]
+    assert extracted(spark, pages) == stories
+
+
+def test_deep_and_disordered_pages_have_small_wrappers():
+    rng = random.Random(3)
+    pages = ["<div>" * 3000 + "deep", *("".join(f"<{rng.choice(['p', 'ul', 'h2', 'pre'])} class={prose(1)}{rng.choice('abcdefgh') * 3}>x" for _ in range(400)) for _ in range(20))]
+    assert len(str(page_text.infer_wrapper(pages))) < 200_000
