@@ -5,7 +5,7 @@ after the other, gives a regular expression without alternatives: a tag that all
 pages have is a constant, one that some lack is optional, neighbours of one form
 are a repeated group, and texts that differ are slots.  The wrapper says which
 element holds the article: the one around the text that changes from page to
-page.
+page.  It also tells a form or a widget around the article from one beside it.
 
 Every task aligns the pages that it reads, and the partial wrappers are aligned
 with each other, so pages aren't moved and a large host is shared by all tasks.
@@ -42,11 +42,13 @@ BROADCAST_WRAPPERS = 20_000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S | re.I)
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
 #: Elements that a new one of their kind closes.
 _CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+#: Elements whose id is an anchor to link to and says nothing about their part in the page.
+_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 section p dt a".split())
 #: Elements that templates put around an article.
 _CONTAINERS = frozenset("html body div section article main form td center".split())
 _BESIDE = frozenset("head nav footer aside form button menu dialog".split())
@@ -61,7 +63,7 @@ _ARTICLE = re.compile(r"^(?:article|main)\b|(?:^|[\s.])(?:articlebody|article-bo
 def walk(page: str) -> Iterator[tuple[str, str, bool]]:
     """Events of a page: ("open", element, beside), ("close", element, False) and ("text", text, False).
 
-    An element is its tag with its class, id and role, without digits.
+    An element is its tag with its class, id and role, without digits and ids that are mere anchors.
     ``beside`` is true for menus, adverts and the like.  Every opened element
     is closed, as browsers do for pages that lack end tags or break off.
     """
@@ -89,7 +91,8 @@ def walk(page: str) -> Iterator[tuple[str, str, bool]]:
                         break
                     if stack[i][0] not in _INLINE:
                         break
-            names = " ".join(re.sub(r"\d+", "", a or b or c) for a, b, c in _NAME.findall(token[4])) if token[4] else ""
+            names = " ".join(re.sub(r"\d+", "", a or b or c) for kind, a, b, c in _NAME.findall(token[4])
+                             if kind.lower() != "id" or tag not in _ANCHORS) if token[4] else ""
             element = f"{tag} {names}".strip()
             yield "open", element, tag in _BESIDE or bool(names and _BESIDE_NAMES.search(names) and tag not in ("html", "body", "article", "main"))
             if tag in _VOID or token[4].endswith("/"):
@@ -106,7 +109,7 @@ def template_of(page: str) -> str:
     for kind, value, beside in walk(page):
         if kind == "open":
             stack.append([value, 0, None])
-            if beside and skipped is None:
+            if beside and skipped is None and not value.startswith("form"):
                 skipped = len(stack)
         elif kind == "close":
             if skipped == len(stack):
@@ -245,7 +248,7 @@ def infer_wrapper(pages: list[str]) -> Node:
 
 
 def article_rules(wrapper: Node, pages: int) -> dict[str, list[str]]:
-    """``article``: the element that holds the article, if any.
+    """``article``: the element that holds the article, if any; ``around``: forms, widgets and the like that it lies in.
 
     An element named as an article goes first if it has more than half of the
     changing text.  Otherwise it is the innermost element around most of it.
@@ -254,26 +257,33 @@ def article_rules(wrapper: Node, pages: int) -> dict[str, list[str]]:
         """Characters that change from page to page, with or without what stands beside."""
         if node.element == "#text":
             return node.size if every or node.text is None or 2 * node.pages <= pages else 0
-        return 0 if node.beside and not whole else sum(weight(kid, whole) for kid in node.kids)
+        return 0 if node.beside and not whole and node.element not in around else sum(weight(kid, whole) for kid in node.kids)
 
     def named(node: Node) -> Iterator[Node]:
-        if not node.beside:
+        if not node.beside or node.element in around:
             if _ARTICLE.search(node.element):
                 yield node
             else:
                 for kid in node.kids:
                     yield from named(kid)
 
-    every = False
+    every, around = False, set[str]()
     every = not weight(wrapper, True)  # a single page, or copies of one
+    node, total = wrapper, weight(wrapper, True)
+    while node := next((k for k in node.kids if total and weight(k, True) >= MOST * total), None):
+        if node.beside:
+            if node.element.split(" ", 1)[0] in _BESIDE - {"form"}:
+                break
+            around.add(node.element)
     total = weight(wrapper, False)
     best = max(named(wrapper), key=lambda n: weight(n, False), default=None)
     if best is None or 2 * weight(best, False) <= total:
         best = node = wrapper
-        while node := next((k for k in node.kids if total and weight(k, False) >= MOST * total), None):
+        # A form or widget is only entered if nothing that changes lies outside it.
+        while node := next((k for k in node.kids if total and weight(k, False) >= (1 if k.beside else MOST) * total), None):
             if node.element.split(" ", 1)[0] in _CONTAINERS or " " in node.element:
                 best = node
-    return {"article": [best.element] if best.element != "page" else []}
+    return {"article": [best.element] if best.element != "page" else [], "around": sorted(around)}
 
 
 def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> str:
@@ -284,7 +294,8 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
     """
     if not page:
         return ""
-    events = list(walk(page))
+    around = set(rules["around"] if rules else [])
+    events = [(kind, value, beside and value not in around) for kind, value, beside in walk(page)]
     opened = {value for kind, value, beside in events if kind == "open" and not beside}
     wanted = set(rules["article"]) & opened if rules else {e for e in opened if _ARTICLE.search(e)}
     blocks, parts, depth, skipped, inside = [], [], 0, None, None if wanted else 0

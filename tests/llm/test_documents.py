@@ -216,6 +216,22 @@ def test_each_template_of_a_host_has_its_own_article_element(spark):
     assert extracted(spark, pages) == stories
 
 
+def test_article_inside_a_form_or_a_widget_is_kept(spark):
+    stories = [prose(60) for _ in range(8)]
+    for around in ("<form id=aspnetForm>{}</form>", "<div class=widget>{}</div>"):
+        pages = [f"<body><div class=menu>Home</div>{around.format(f'<div class=text><p>{s}</div>')}" for s in stories]
+        assert extracted(spark, pages) == stories
+    assert extracted(spark, [f"<body><form>{stories[0]}</form>", "<head><title>no article</title></head><body></body>"]) == [stories[0], ""]
+    commented = [f"<body><div class=text><p>{s[:40]}</div><div class=comments><p>{s * 3}</div>" for s in stories]
+    assert all(text.startswith(s[:40].strip()) for s, text in zip(stories, extracted(spark, commented)))
+
+
+def test_ids_of_headings_and_sections_are_anchors(spark):
+    page = "<article><p>{}</p><section id='related-work'><h2 id='search'>Search</h2><p>found</p></section><section class='related'>more</section></article>"
+    assert page_text.main_text(page.format("text")) == "text\nSearch\nfound"
+    assert extracted(spark, [page.format("text")]) == ["text\nSearch\nfound"]
+
+
 def test_deep_and_disordered_pages_have_small_wrappers():
     rng = random.Random(3)
     pages = ["<div>" * 3000 + "deep", *("".join(f"<{rng.choice(['p', 'ul', 'h2', 'pre'])} class={prose(1)}{rng.choice('abcdefgh') * 3}>x" for _ in range(400)) for _ in range(20))]
