@@ -3,7 +3,8 @@
 Byte-level BPE never merges across the border between a word and the space
 before the next one, so the ids of a text are the ids of its space-separated
 pieces in a row.  Each piece is encoded once by the library's model and
-remembered; texts with runs of white space go to the library whole.
+remembered; texts with runs of white space or with the content of an added token,
+like ``<|endoftext|>``, go to the library whole.
 """
 
 from __future__ import annotations
@@ -73,13 +74,13 @@ def _packed(tokens: list) -> bytes:
 
 
 class TextEncoder:
-    """Encodes whole texts; special tokens that are spelled out in a text are ordinary text."""
+    """Encodes whole texts as the library does, without adding special tokens; those spelled out in a text get their own ids."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo = _Memo(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
@@ -88,7 +89,7 @@ class TextEncoder:
             return b""
         if len(self.memo) > MEMO_WORDS:
             self.memo.turn_over()
-        if "\0" not in text:
+        if "\0" not in text and not any(token in text for token in self.added):
             try:
                 pieces = ("\0" + text.replace("\n", " \0\n \0")).split(" ")
                 return b"".join(map(self.memo.__getitem__, pieces))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from cohortlens.llm.packing import best_fit_plan, pack, token_pieces
 from cohortlens.llm.sharding import assign, load_map, rebalanced, save_map, slot_loads, with_slots
@@ -27,8 +28,12 @@ def test_words_encoded_one_by_one_give_the_ids_of_the_whole_text(text):
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == ids(text)
 
 
-def test_spelled_out_special_tokens_are_text():
-    assert 50256 not in np.frombuffer(ENCODER.encode("an <|endoftext|> here"), "<u4")
+def test_spelled_out_special_tokens_get_the_ids_of_the_library():
+    plain = Tokenizer.from_file(tokenizer_file())
+    for text in ("one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b\n<|endoftext|> <|endoftext", "one two"):
+        want = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == want
+        assert (50256 in want) == ("<|endoftext|>" in text)
 
 
 def test_pieces_and_packing_lose_nothing(odd_docs):
