@@ -15,18 +15,24 @@ the score left without the heaviest of them.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections import Counter
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import keep_rows, map_rows
+from cohortlens.llm.frames import keep_rows, map_rows, number_within, settled
+from cohortlens.sources.workspace import workspace
 
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
-#: Items per index; a larger benchmark is searched with several indexes, one after the other.
+#: Items per index; a larger benchmark is searched with several indexes, of which a worker holds one at a time.
 INDEX_ITEMS = 20_000
 #: Items per block of the index, and passages that are searched together.
 _BLOCK = 8
@@ -148,32 +154,62 @@ class BenchmarkIndex:
 
 
 def benchmark_indexes(items: DataFrame, id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
-                      overlap: float = LEAST_OVERLAP) -> list[BenchmarkIndex]:
-    """One index for each ``INDEX_ITEMS`` items; repeated items are indexed each time."""
+                      overlap: float = LEAST_OVERLAP) -> list[str]:
+    """Files in the workspace with one index for each ``INDEX_ITEMS`` items; repeated items are indexed each time.
+
+    Spark tasks build and store them, each attempt in a file of its own.
+    """
+    folder = f"{workspace(items.sparkSession)}/benchmark-{uuid.uuid4().hex}"
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-    rows = [tuple(r) for r in items.select(F.col(id_col).cast("long"), F.col(question_col), answer).toLocalIterator()]
-    return [BenchmarkIndex(rows[i:i + INDEX_ITEMS], overlap) for i in range(0, len(rows), INDEX_ITEMS)]
+    rows = settled(items.select(F.lit(0).alias("benchmark"), F.col(id_col).cast("long").alias("item_id"), F.col(question_col).alias("question"),
+                                answer.alias("answer")))
+
+    def store(block: pa.Table) -> pa.Table:
+        columns = block.sort_by("number").select(["item_id", "question", "answer"]).to_pydict()
+        system, root = fs.FileSystem.from_uri(folder)
+        system.create_dir(root)
+        name = f"{uuid.uuid4().hex}.index"
+        with system.open_output_stream(f"{root}/{name}") as sink:
+            pickle.dump(BenchmarkIndex(list(zip(*columns.values())), overlap), sink)
+        return pa.table({"path": [f"{folder}/{name}"]})
+
+    blocks = number_within(rows, "benchmark", "number").groupBy(F.floor(F.col("number") / INDEX_ITEMS))
+    return [r["path"] for r in blocks.applyInArrow(store, "path string").collect()]
 
 
-def find_leaks(docs: DataFrame, indexes: list[BenchmarkIndex], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+@lru_cache(maxsize=1)
+def _stored(path: str) -> BenchmarkIndex:
+    """The index in a file; the last one stays in memory for the next texts."""
+    _stored.cache_clear()
+    system, name = fs.FileSystem.from_uri(path)
+    with system.open_input_file(name) as source:
+        return pickle.load(source)
+
+
+def find_leaks(docs: DataFrame, indexes: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row for each document and item that it leaks: ``doc_id``, ``item_id``, ``score``, and both overlaps (1 for an empty part).
 
     Null and wordless texts leak nothing; repeated rows are searched each on its own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(indexes)
-
     def search(keys: list, texts: list) -> list[list]:
-        rows = [(key, item, *values) for key, text in zip(keys, texts) for index in shared.value for item, values in index.leaks(text).items()]
+        rows = []
+        for path in indexes:
+            rows += [(key, item, *values) for key, text in zip(keys, texts) for item, values in _stored(path).leaks(text).items()]
         return list(map(list, zip(*rows))) or [[]] * 5
 
     return map_rows(docs.select(F.col(id_col).cast("long"), text_col), lambda: search,
                     "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
 
 
-def without_leaks(docs: DataFrame, indexes: list[BenchmarkIndex], text_col: str = "text") -> DataFrame:
+def without_leaks(docs: DataFrame, indexes: list[str], text_col: str = "text") -> DataFrame:
     """The documents that leak no item, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(indexes)
-    return keep_rows(docs, [text_col], lambda: lambda texts: [not any(i.leaks(t) for i in shared.value) for t in texts])
+    def judge(texts: list) -> list[bool]:
+        clean = [True] * len(texts)
+        for path in indexes:
+            clean = [good and not _stored(path).leaks(text) for good, text in zip(clean, texts)]
+        return clean
+
+    return keep_rows(docs, [text_col], lambda: judge)
 
 
 def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:

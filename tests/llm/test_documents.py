@@ -1,5 +1,6 @@
 """Near duplicates, languages, quality, leaks, personal data and pages, each against a plain restatement."""
 
+import pickle
 import random
 import re
 
@@ -152,6 +153,17 @@ def test_leaks_of_odd_rows(spark, odd_docs):
     assert decontamination.find_leaks(odd_docs, []).count() == 0
 
 
+def test_large_benchmarks_are_searched_in_stored_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 3)
+    texts = [prose(400) for _ in range(10)]
+    items = spark.createDataFrame([*enumerate(texts), (None, "an item without a key")], "item_id long, text string").repartition(4)
+    indexes = decontamination.benchmark_indexes(items)
+    assert len(indexes) == 4 and len(pickle.dumps(indexes)) < 2000  # names of files, not what they hold
+    docs = spark.createDataFrame([*enumerate(texts), (10, "nothing"), (11, "AN item without a key!")], "doc_id long, text string")
+    assert {tuple(r)[:2] for r in decontamination.find_leaks(docs, indexes).collect()} == {*((i, i) for i in range(10)), (11, None)}
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, indexes).collect()] == [10]
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Made-up addresses and numbers; the card numbers are published test numbers.
     texts = ["é a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1", "+1 (301) 555-0346 4111111111111111", "card 4111 1111 1111 1112", None, "1" * 5000]
