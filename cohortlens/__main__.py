@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from cohortlens.plans import catalog, demographics, glucose, history, labs, participants, pregnancy, registry
+from cohortlens.plans import catalog, comparison, demographics, glucose, history, labs, participants, pregnancy, registry, review
 
-MODULES = (catalog, demographics, glucose, history, labs, participants, pregnancy, registry)
+MODULES = (catalog, comparison, demographics, glucose, history, labs, participants, pregnancy, registry, review)
 
 
 def jobs() -> dict:

@@ -45,6 +45,24 @@ def join_semi(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     return a.join(b.select(key), key, "left_semi")
 
 
+def join_not_in(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Rows of ``a`` whose key is not in ``b``, by SQL's rule for ``NOT IN (subquery)``.
+
+    A NULL in ``b`` could be any key, so then no row is certainly absent and
+    none is returned.  A NULL key in ``a`` is never returned either, unless
+    ``b`` is empty, when every row is.  One pass over ``b`` finds out which case
+    holds; what is left is a plain anti-join, of which neither side has to fit
+    into one task.
+    """
+    keys = b.select(key)
+    rows, known = keys.agg(F.count(F.lit(1)), F.count(key)).first()
+    if not rows:
+        return a
+    if known < rows:
+        return a.limit(0)
+    return a.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+
+
 def broadcast_if_few(groups: DataFrame, limit: int = 100_000) -> DataFrame:
     """Computes a table of groups first and marks it for broadcast if it has at most ``limit`` rows.
 

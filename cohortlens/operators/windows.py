@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,29 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "row_n
             .drop("_part", "_pos", "_offset"))
 
 
+def number_in_place(df: DataFrame, order: Sequence[str | Column], position: Column, name: str = "row_number",
+                    partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` like :func:`number_rows`, without keeping a copy of them.
+
+    ``position`` is a number, never NULL or NaN, that doesn't fall along
+    ``order``, such as an id or a day.  A quantile sketch of it gives
+    boundaries that cut the rows into ranges of about equal size.  The
+    boundaries are constants of the plan, so rows counted in one pass are the
+    same as those numbered in another.  Rows with equal positions share a range.
+    """
+    n = max(2, partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = df.withColumn("_at", position.cast("double"))
+    quantiles = placed.approxQuantile("_at", [i / n for i in range(1, n)], 0.25 / n)
+    cuts = sorted({q for q in quantiles if abs(q) != float("inf")}) or [0.0]
+    ranged = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at", outputCol="_range").transform(placed)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*_cols(order)))
+    return (ranged.withColumn(name, within).join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.col(name) + F.col("_offset")).select(*df.columns, name))
+
+
 def dense_rank_by(df: DataFrame, col: str, descending: bool = True, name: str = "dense_rank",
                   nth: int | None = None) -> DataFrame:
     """Dense rank of ``col`` (1 = highest when ``descending``); NULLs are not ranked.

@@ -16,7 +16,7 @@ from cohortlens.operators.dedup import distinct_rows, find_duplicates
 from cohortlens.operators.joins import join_inner, join_semi
 from cohortlens.operators.ordering import sample_k, top_k
 from cohortlens.operators.routines import impute_in_band
-from cohortlens.operators.windows import dense_rank_by, number_rows
+from cohortlens.operators.windows import dense_rank_by, number_in_place
 from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm, high_risk_pregnancy
 from cohortlens.sources import scan
@@ -222,7 +222,7 @@ def age_imputation(spark: SparkSession, data_dir: str, seed: int = 7, as_of_year
 def odd_numbered_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows numbered by ascending id (distributed numbering), keeping the odd numbers."""
     d = scan(spark, data_dir, "demographics")
-    numbered = number_rows(d, ["participant_id"], "odd_row_number")
+    numbered = number_in_place(d, ["participant_id"], F.col("participant_id"), "odd_row_number")
     return numbered.where(F.col("odd_row_number") % 2 == 1)
 
 

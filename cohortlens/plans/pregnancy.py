@@ -22,6 +22,7 @@ from cohortlens.operators.windows import number_rows
 from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm
 from cohortlens.sources import scan
+from cohortlens.sources.paging import read_page, write_pages
 from cohortlens.sources.sinks import define_view, session_snapshot
 from cohortlens.sources.workspace import job_dir
 
@@ -391,7 +392,7 @@ def infant_outcomes_batch_copy(spark: SparkSession, data_dir: str, size: int = 1
 
     i = scan(spark, data_dir, "infant_outcomes")
     path = f"{job_dir(spark, 'infant_outcomes_batch_copy', data_dir)}/infant_outcomes_copy"
-    return copy_in_batches(i, ["participant_id"], size, path)
+    return copy_in_batches(i, "participant_id", size, path)
 
 
 INFANT_OUTCOMES_BATCH_COPY_SQL = """
@@ -399,3 +400,43 @@ SELECT batch_no, count(*) AS batch_size, (batch_no - 1) * 100 + count(*) AS runn
 FROM (SELECT (row_number() OVER (ORDER BY participant_id) - 1) // 100 + 1 AS batch_no FROM infant_outcomes) t
 GROUP BY batch_no
 """
+
+
+def due_date_pages(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """All pregnancies by due date, stored in pages of ``size`` rows, and the list of pages with their first and last rows.
+
+    Rows without a due date come last; equal dates are ordered by participant.
+    :func:`due_date_page` opens any page without reading the others.
+    """
+    rows = scan(spark, data_dir, "pregnancy_info")
+    low, high = rows.agg(F.min("participant_id"), F.max("participant_id")).first()
+    # The day, and how far through all ids the participant is, so that a day with many rows can be cut too.
+    day = F.coalesce(F.unix_date("edd_v1"), F.lit(MAX_DAY))
+    position = day + (F.col("participant_id") - F.lit(low)) / F.lit(float((high or 0) - (low or 0) + 1))
+    order = [F.col("edd_v1").asc_nulls_last(), F.col("participant_id")]
+    return write_pages(rows, order, position, size, _due_date_folder(spark, data_dir), ["edd_v1", "participant_id"]).select(
+        "page", "page_rows", F.col("first_edd_v1").alias("first_edd"), "first_participant_id",
+        F.col("last_edd_v1").alias("last_edd"), "last_participant_id")
+
+
+#: A day number after every date that Spark can hold.
+MAX_DAY = 3_000_000
+
+DUE_DATE_PAGES_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (ORDER BY edd_v1 NULLS LAST, participant_id) AS n FROM pregnancy_info
+)
+SELECT (n - 1) // 100 + 1 AS page, count(*) AS page_rows,
+       arg_min_null(edd_v1, n) AS first_edd, min_by(participant_id, n) AS first_participant_id,
+       arg_max_null(edd_v1, n) AS last_edd, max_by(participant_id, n) AS last_participant_id
+FROM numbered GROUP BY page
+"""
+
+
+def _due_date_folder(spark: SparkSession, data_dir: str) -> str:
+    return f"{job_dir(spark, 'due_date_pages', data_dir)}/pages"
+
+
+def due_date_page(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
+    """One of the pages that :func:`due_date_pages` stored last, in order; no rows for a page beyond the last."""
+    return read_page(spark, _due_date_folder(spark, data_dir), page, scan(spark, data_dir, "pregnancy_info"))

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import div_round
+from cohortlens.functions import div_round, exact, group_label
 from cohortlens.operators.changes import block_deletes, parse_changes, replay_changes
+from cohortlens.operators.joins import join_not_in
 from cohortlens.operators.routines import generate_codes
 from cohortlens.operators.windows import number_rows, running_total
 from cohortlens.plans import sqltext as S
@@ -24,7 +25,7 @@ from cohortlens.plans.definitions import high_risk_pregnancy
 from cohortlens.sources import scan
 from cohortlens.sources.sinks import read_version, write_version
 from cohortlens.sources.workspace import job_dir, workspace
-from cohortlens.streaming.change_stream import change_log, run_change_stream
+from cohortlens.streaming.change_stream import Totals, change_log, current_totals, run_change_stream
 
 # Payload members of a demographics change and the column type each is read as.
 PAYLOAD_FIELDS = {
@@ -271,10 +272,35 @@ def demographics_change_stream(spark: SparkSession, data_dir: str, max_files_per
 def change_stream_from(spark: SparkSession, feed_path: str, base: DataFrame, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the demographics change stream over any feed folder, keeping its state under ``root``."""
-    table = run_change_stream(spark, feed_path, base, root, PAYLOAD_FIELDS, AUDITED, max_files_per_trigger)
+    table = run_change_stream(spark, feed_path, base, root, PAYLOAD_FIELDS, AUDITED, max_files_per_trigger, totals=_group_totals())
     return table.withColumn("high_risk_pregnancy", high_risk_pregnancy())
 
 
+def _group_totals() -> Totals:
+    """What the stream keeps per ethnicity: participants, those at high risk, and sum and number of known BMI values."""
+    bmi = F.nanvl("bmi_kgm2_v1", F.lit(None).cast("double"))
+    return Totals({"ethnicity": group_label("ethnicity")},
+                  {"participants": F.lit(1), "high_risk_participants": high_risk_pregnancy().cast("int"),
+                   "bmi_sum": exact(F.coalesce(bmi, F.lit(0.0))), "bmi_values": bmi.isNotNull().cast("int")})
+
+
+def live_registry_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Participants, those at high risk and the mean visit-1 BMI per ethnicity, kept current by the change stream.
+
+    The counts are carried on from the changed rows alone.  The call applies
+    what has arrived since the last one and returns the stored counts.
+    """
+    demographics_change_stream(spark, data_dir, max_files_per_trigger)
+    return registry_counts(spark, job_dir(spark, "demographics_change_stream", data_dir))
+
+
+def registry_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored counts per ethnicity of a change stream that keeps its state under ``root``."""
+    counts = current_totals(spark, root).where("participants > 0")
+    mean = F.try_divide(F.col("bmi_sum").cast("double"), F.nullif("bmi_values", F.lit(0)).cast("double"))
+    return counts.select("ethnicity", "participants", "high_risk_participants", mean.alias("mean_bmi_v1"))
+
+
 def change_stream_log(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
     """The audit log of a change stream that keeps its state under ``root``; equal to the batch job's."""
     return audit_rows(change_log(spark, base, root))
@@ -405,3 +431,52 @@ SELECT row_number() OVER (ORDER BY changed_at, change_id) AS log_id, change_id,
        changed_at AS changed_date
 FROM s WHERE applied
 """
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The participant of each distinct change, valid or not, and the day on which it arrived."""
+    return (scan(spark, data_dir, "demographics_changes")
+            .select("change_id", "participant_id", F.col("received_at").cast("date").alias("received_on")).dropDuplicates(["change_id"]))
+
+
+def untouched_participants_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many participants its registration changes certainly don't concern, so that their results can be kept.
+
+    A change without a participant could concern anyone, so a day with one
+    leaves nobody untouched, as SQL's ``NOT IN`` has it.  On other days the
+    participants changed are counted and taken from all: no list of participants is made per day.
+    """
+    changes = _arrivals(spark, data_dir)
+    enrolled = scan(spark, data_dir, "demographics").select("participant_id")
+    touched = (changes.select("received_on", "participant_id").distinct().join(enrolled, "participant_id")
+               .groupBy("received_on").agg(F.count(F.lit(1)).alias("_touched")))
+    days = changes.groupBy("received_on").agg(F.count(F.lit(1)).alias("changes"),
+                                              F.count_if(F.col("participant_id").isNull()).alias("unattributed_changes"))
+    untouched = F.lit(enrolled.count()) - F.coalesce("_touched", F.lit(0))
+    return days.join(touched, "received_on", "left").select(
+        "received_on", "changes", "unattributed_changes",
+        F.when(F.col("unattributed_changes") > 0, F.lit(0)).otherwise(untouched).cast("long").alias("untouched_participants"))
+
+
+UNTOUCHED_PARTICIPANTS_BY_DAY_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) CAST(received_at AS DATE) AS received_on, participant_id FROM demographics_changes)
+SELECT received_on, count(*) AS changes, count(*) - count(participant_id) AS unattributed_changes,
+       (SELECT count(*) FROM demographics d
+        WHERE d.participant_id NOT IN (SELECT participant_id FROM c WHERE c.received_on = days.received_on)) AS untouched_participants
+FROM c days GROUP BY received_on
+"""
+
+
+def untouched_participants(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Participants whom the registration changes of a day (by default the last) certainly don't concern."""
+    changes = _arrivals(spark, data_dir)
+    received = F.lit(day).cast("date") if day else F.lit(changes.agg(F.max("received_on")).first()[0])
+    return join_not_in(scan(spark, data_dir, "demographics").select("participant_id"), changes.where(F.col("received_on") == received),
+                       "participant_id")
+
+
+UNTOUCHED_PARTICIPANTS_SQL = """
+WITH c AS (SELECT participant_id, CAST(received_at AS DATE) AS received_on FROM demographics_changes)
+SELECT participant_id FROM demographics
+WHERE participant_id NOT IN (SELECT participant_id FROM c WHERE received_on = (SELECT max(received_on) FROM c))
+"""

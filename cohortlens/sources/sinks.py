@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.windows import number_rows
+from cohortlens.operators.windows import number_in_place
 
 _VERSION_PREFIX = "version="
 
@@ -148,16 +148,16 @@ def append_rows(target: DataFrame, rows: DataFrame, defaults: dict[str, Column]
     return target.unionByName(rows.withColumns(fill).select(*target.columns))
 
 
-def copy_in_batches(df: DataFrame, order: Sequence[str], size: int, path: str) -> DataFrame:
+def copy_in_batches(df: DataFrame, key: str, size: int, path: str) -> DataFrame:
     """Copy ``df`` to ``path`` with the same schema, assigning rows to batches of ``size``.
 
-    Rows are numbered in ``order`` with the distributed numbering of
-    :func:`number_rows`; batch ``n`` holds rows ``size*(n-1)+1 .. size*n``.  The
+    Rows are numbered in the order of the numeric ``key`` with the distributed
+    numbering of :func:`number_in_place`; batch ``n`` holds rows ``size*(n-1)+1 .. size*n``.  The
     copy is a single write (every row exactly once); the report has one row
     per batch with its size and the running total, computed without any
     global window because only the last batch can be partial.
     """
-    numbered = number_rows(df, order, "_row_no")
+    numbered = number_in_place(df, [key], F.col(key), "_row_no")
     batched = numbered.withColumn("batch_no", F.expr(f"(_row_no - 1) div {int(size)} + 1"))
     batched.select(*df.columns).write.mode("overwrite").parquet(path)
     return (batched.groupBy("batch_no").agg(F.count(F.lit(1)).alias("batch_size"))

@@ -2,8 +2,8 @@
 
 The feed is read with Structured Streaming from a folder (or file) of
 Parquet change messages.  The table, and the changes received so far, are
-split into parts by a hash of the participant, and each micro-batch reads
-and rewrites only the parts that its changes touch:
+split into parts by a hash of the participant.  A micro-batch reads only the
+parts that its changes touch, and writes only the rows that they change:
 
 1. change ids received before are dropped, so a re-delivered message is
    applied at most once; the others are stored, and invalid ones reported;
@@ -15,7 +15,12 @@ and rewrites only the parts that its changes touch:
    participant anew and its row notes since when, so :func:`change_log`
    leaves out what was logged before, and neither the table nor the log
    depends on how the feed was cut into micro-batches;
-4. the touched parts of the table are written, which completes the step.
+4. totals per group of the table, if asked for, are carried on: what the
+   changed rows held before is taken away, and what they hold now is added;
+5. the changed rows are written, which completes the step.
+
+A reader takes the newest row of each participant.  Now and then a step also
+stores the merged table, so that readers never merge more than `MERGE_EVERY` steps.
 
 Micro-batch ``n`` writes folders of its own and reads only those of earlier
 ones that were completed.  If it was stopped anywhere, the restarted stream
@@ -24,6 +29,8 @@ runs it again with the same result.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +41,8 @@ from cohortlens.sources.tables import schema_of
 from cohortlens.sources.workspace import workspace
 
 _STEP, _PART = "_step", "_part"
+#: Steps after which the merged table is stored anew.
+MERGE_EVERY = 20
 
 
 def _write_step(df: DataFrame, root: str, store: str, step: int) -> None:
@@ -42,36 +51,70 @@ def _write_step(df: DataFrame, root: str, store: str, step: int) -> None:
 
 
 def _read_steps(spark: SparkSession, root: str, store: str, schema: T.StructType, before: int,
-                parts: set[int] | None = None, newest: bool = False) -> DataFrame:
-    """What completed steps before ``before`` stored for some parts (default: all), or only the newest of each part."""
+                parts: set[int] | None = None, since: int = 0) -> DataFrame:
+    """What the completed steps from ``since`` up to ``before`` stored for some parts (default: all)."""
     path = f"{root}/{store}"
-    folders, seen = [], set()
-    for step in reversed([s for s in committed_versions(spark, path, f"{_STEP}=") if s < before]):
-        if newest and parts is not None and seen >= parts:
-            break
-        for part in folder_numbers(spark, f"{path}/{_STEP}={step}", f"{_PART}="):
-            if (parts is None or part in parts) and not (newest and part in seen):
-                folders.append(f"{path}/{_STEP}={step}/{_PART}={part}")
-                seen.add(part)
+    folders = [f"{path}/{_STEP}={step}/{_PART}={part}"
+               for step in committed_versions(spark, path, f"{_STEP}=") if since <= step < before
+               for part in folder_numbers(spark, f"{path}/{_STEP}={step}", f"{_PART}=") if parts is None or part in parts]
     if not folders:
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(_STEP, T.IntegerType()),
                                                        T.StructField(_PART, T.IntegerType())]))
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
+def _newest_rows(spark: SparkSession, root: str, schema: T.StructType, key: str, before: int, parts: set[int] | None = None,
+                 only: DataFrame | None = None) -> DataFrame:
+    """The row of each participant (of ``only``, if given) after the steps before ``before``.
+
+    Takes the last merged table and replaces what was changed since; the changed
+    rows are few, so the table itself is usually not moved between tasks.
+    """
+    merged = max((s for s in committed_versions(spark, f"{root}/merged", f"{_STEP}=") if s < before), default=0)
+    whole = _read_steps(spark, root, "merged" if merged else "table", schema, merged + 1, parts, merged)
+    changed = _read_steps(spark, root, "table", schema, before, parts, merged + 1)
+    if only is not None:
+        whole, changed = (rows.join(only.select(key), key, "left_semi") for rows in (whole, changed))
+    newest = (changed.groupBy(key).agg(F.max_by(F.struct(*[c for c in changed.columns if c != key]), _STEP).alias("_row"))
+              .select(key, "_row.*"))
+    return whole.join(newest.select(key), key, "left_anti").unionByName(newest).drop(_STEP)
+
+
+class Totals(NamedTuple):
+    """Sums to keep per group of the table's rows: group columns and summed columns, as expressions of a row."""
+
+    by: dict[str, Column]
+    sums: dict[str, Column]
+
+    def of(self, rows: DataFrame, sign: int = 1) -> DataFrame:
+        return (rows.select(*[c.alias(n) for n, c in self.by.items()], *[(c * sign).alias(n) for n, c in self.sums.items()])
+                .groupBy(*self.by).agg(*[F.sum(n).alias(n) for n in self.sums]))
+
+
+def _write_totals(totals: DataFrame, root: str, step: int) -> None:
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{root}/totals/{_STEP}={step}")
+
+
+def _read_totals(spark: SparkSession, root: str, before: int) -> DataFrame:
+    step = max(s for s in committed_versions(spark, f"{root}/totals", f"{_STEP}=") if s < before)
+    return spark.read.parquet(f"{root}/totals/{_STEP}={step}")
+
+
 def _with_state(base: DataFrame) -> DataFrame:
     """Original rows as the table keeps them: whether the row exists, its last change, and the step its log starts at."""
     return base.withColumns({"_exists": F.lit(True), "_logged_from": F.lit(0),
                              "_last": F.lit(None).cast("struct<changed_at:timestamp_ntz,change_id:bigint>")})
 
 
-def _start(spark: SparkSession, base: DataFrame, root: str, key: str, parts: int) -> int:
-    """Splits the original table into parts unless an earlier run did; returns their number, which then stays."""
+def _start(spark: SparkSession, base: DataFrame, root: str, key: str, parts: int, totals: Totals | None) -> int:
+    """Stores the original table in parts, and its totals, unless an earlier run did; returns the number of parts, which then stays."""
     if not path_exists(spark, f"{root}/parts/_SUCCESS"):
         spark.createDataFrame([(parts,)], "parts int").write.mode("overwrite").parquet(f"{root}/parts")
     parts = spark.read.parquet(f"{root}/parts").first()["parts"]
     if 0 not in committed_versions(spark, f"{root}/table", f"{_STEP}="):
         _write_step(_with_state(base).withColumn(_PART, _part_of(key, parts)), root, "table", 0)
+    if totals and not committed_versions(spark, f"{root}/totals", f"{_STEP}="):
+        _write_totals(totals.of(base), root, 0)
     return parts
 
 
@@ -81,7 +124,7 @@ def _part_of(key: str, parts: int) -> Column:
 
 def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, base: DataFrame, root: str,
                       payload_fields: dict, audited: tuple, parts: int, key: str = "participant_id",
-                      chunks: int | None = None) -> None:
+                      totals: Totals | None = None, chunks: int | None = None) -> None:
     """Apply one micro-batch of raw change messages (see the module docstring)."""
     step = batch_id + 1
     workspace(spark)
@@ -92,13 +135,12 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     touched_parts = {r[0] for r in parsed.select(_PART).distinct().collect()}
     received = _read_steps(spark, root, "changes", change_schema, step, touched_parts)
     _write_step(parsed.join(received.select("change_id"), "change_id", "left_anti"), root, "changes", step)
-    history = _read_steps(spark, root, "changes", change_schema, step + 1, touched_parts)
-    fresh = history.where(F.col(_STEP) == step)
+    fresh = _read_steps(spark, root, "changes", change_schema, step + 1, touched_parts, step)
     _write_step(fresh.where(F.col("reason").isNotNull()).select("change_id", key, "operation", "reason", _PART),
                 root, "quarantine", step)
 
     valid = fresh.where(F.col("reason").isNull())
-    current = _read_steps(spark, root, "table", table_schema, step, touched_parts, newest=True).drop(_STEP)
+    current = _newest_rows(spark, root, table_schema, key, step, touched_parts, valid.select(key).distinct()).checkpoint(eager=True)
     position = F.struct("changed_at", "change_id")
     touched = (valid.groupBy(key).agg(F.min(position).alias("_from"), F.max(position).alias("_to"))
                .join(current.select(key, "_last", "_logged_from"), key, "left")
@@ -109,6 +151,7 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     to_replay = valid.join(in_order, key, "left_semi")
     if not late.isEmpty():
         original = _read_steps(spark, root, "table", table_schema, 1, touched_parts).select(*base.columns)
+        history = _read_steps(spark, root, "changes", change_schema, step + 1, touched_parts)
         rows = rows.unionByName(original.join(late, key, "left_semi"))
         to_replay = to_replay.unionByName(history.where(F.col("reason").isNull()).join(late, key, "left_semi"))
     final, events = replay_changes(rows, to_replay, key, list(payload_fields), chunks, audited, materialize=True)
@@ -118,47 +161,63 @@ def apply_micro_batch(spark: SparkSession, changes: DataFrame, batch_id: int, ba
     replaced = (touched.select(key, logged_from.alias("_logged_from"), F.greatest("_to", "_last").alias("_last"))
                 .join(final.withColumn("_exists", F.lit(True)), key, "left")
                 .withColumns({"_exists": F.coalesce("_exists", F.lit(False)), _PART: _part_of(key, parts)}))
-    _write_step(current.join(touched.select(key), key, "left_anti").unionByName(replaced), root, "table", step)
+    if totals:
+        replaced = replaced.checkpoint(eager=True)
+        _write_totals(_read_totals(spark, root, step).unionByName(totals.of(current.where("_exists"), -1))
+                      .unionByName(totals.of(replaced.where("_exists"))).groupBy(*totals.by)
+                      .agg(*[F.sum(n).alias(n) for n in totals.sums]), root, step)
+    _write_step(replaced, root, "table", step)
+    if step % MERGE_EVERY == 0:
+        _write_step(_newest_rows(spark, root, table_schema, key, step + 1), root, "merged", step)
 
 
-def current_table(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+def _last_step(spark: SparkSession, root: str) -> int:
+    return max(committed_versions(spark, f"{root}/table", f"{_STEP}="), default=0)
+
+
+def current_table(spark: SparkSession, base: DataFrame, root: str, key: str = "participant_id") -> DataFrame:
     """The table after the last completed micro-batch, with the columns of ``base``."""
-    steps = committed_versions(spark, f"{root}/table", f"{_STEP}=")
-    table = _read_steps(spark, root, "table", _with_state(base).schema, max(steps, default=0) + 1, newest=True)
+    table = _newest_rows(spark, root, _with_state(base).schema, key, _last_step(spark, root) + 1)
     return table.where("_exists").select(*base.columns)
 
 
+def current_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The stored totals after the last completed micro-batch; groups that lost all their rows are still listed."""
+    return _read_totals(spark, root, _last_step(spark, root) + 1)
+
+
 def change_log(spark: SparkSession, base: DataFrame, root: str, key: str = "participant_id") -> DataFrame:
     """Every change applied up to the last completed micro-batch, once, with its images."""
-    last = max(committed_versions(spark, f"{root}/table", f"{_STEP}="), default=0)
+    last = _last_step(spark, root)
     steps = [s for s in committed_versions(spark, f"{root}/audit", f"{_STEP}=") if s <= last]
     with_rows = [s for s in steps if folder_numbers(spark, f"{root}/audit/{_STEP}={s}", f"{_PART}=")]
     if not with_rows:
         raise FileNotFoundError(f"no change was applied under {root}")
     schema = spark.read.parquet(f"{root}/audit/{_STEP}={with_rows[0]}").drop(_PART).schema
     logged = _read_steps(spark, root, "audit", schema, last + 1)
-    rows = _read_steps(spark, root, "table", _with_state(base).schema, last + 1, newest=True)
+    rows = _newest_rows(spark, root, _with_state(base).schema, key, last + 1)
     return (logged.join(rows.select(key, "_logged_from"), key).where(F.col(_STEP) >= F.col("_logged_from"))
             .drop(_STEP, _PART, "_logged_from"))
 
 
 def run_change_stream(spark: SparkSession, feed_path: str, base: DataFrame, root: str, payload_fields: dict,
                       audited: tuple, max_files_per_trigger: int | None = None, key: str = "participant_id",
-                      parts: int = 64) -> DataFrame:
+                      parts: int = 64, totals: Totals | None = None) -> DataFrame:
     """Process every message now in ``feed_path`` (resuming from the checkpoint under ``root``) and
     return the current table.
 
     ``parts`` counts when a stream starts for the first time; choose it so that
-    a part of the table fits a few tasks.
+    a part of the table fits a few tasks.  ``totals`` are kept from the start
+    or not at all; see :func:`current_totals`.
     """
-    parts = _start(spark, base, root, key, parts)
+    parts = _start(spark, base, root, key, parts, totals)
     reader = spark.readStream.schema(schema_of("demographics_changes"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(feed_path)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: apply_micro_batch(spark, df, batch_id, base, root, payload_fields,
-                                                                  audited, parts, key))
+                                                                  audited, parts, key, totals))
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True)
              .start())

@@ -10,10 +10,10 @@ import os
 
 import pytest
 
-from cohortlens.plans import catalog, demographics, glucose, labs, pregnancy, registry
+from cohortlens.plans import catalog, comparison, demographics, glucose, labs, pregnancy, registry, review
 from tests.conftest import assert_matches_sql, data_root
 
-MODULES = (glucose, demographics, labs, pregnancy, registry, catalog)
+MODULES = (glucose, demographics, labs, pregnancy, registry, catalog, comparison, review)
 
 
 def _pairs():

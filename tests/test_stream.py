@@ -120,13 +120,36 @@ def test_stop_inside_a_write_changes_neither_table_nor_log(spark, tmp_path, monk
     assert sorted(r.change_id for r in spark.read.parquet(f"{root}/quarantine").collect()) == [3]
 
 
-def test_a_small_batch_rewrites_only_the_parts_it_touches(spark, tmp_path):
+def test_a_batch_writes_only_the_rows_it_changes(spark, tmp_path):
     folder = write_tables(spark, tmp_path / "in", demographics=[{"participant_id": i} for i in range(500)])
-    _messages(spark, tmp_path / "landing" / "s1", [(1, 7, "delete", 1, None), (2, 8, "delete", 1, None)])
+    _messages(spark, tmp_path / "landing" / "s1", [(i, 3 * i, "delete", 1, None) for i in range(150)])
     root = tmp_path / "state"
-    R.change_stream_from(spark, str(tmp_path / "landing" / "*" / "*.parquet"), scan(spark, folder, "demographics"), str(root))
-    assert len(list(root.glob("table/_step=0/_part=*"))) > 50
-    assert len(list(root.glob("table/_step=1/_part=*"))) <= 2
+    final = R.change_stream_from(spark, str(tmp_path / "landing" / "*" / "*.parquet"), scan(spark, folder, "demographics"), str(root))
+    assert final.count() == 350
+    assert len(list(root.glob("table/_step=1/_part=*"))) > 40
+    assert spark.read.parquet(str(root / "table" / "_step=1")).count() == 150
+
+
+def _recount(table):
+    """The counts per ethnicity from the whole table."""
+    label = F.initcap(F.trim(F.lower("ethnicity")))
+    return table.groupBy(F.nullif(label, F.lit("")).alias("ethnicity")).agg(
+        F.count("*").alias("participants"), F.sum(F.col("high_risk_pregnancy").cast("int")).alias("high_risk_participants"),
+        F.round(F.avg(F.when(~F.isnan("bmi_kgm2_v1"), F.col("bmi_kgm2_v1"))), 6).alias("mean_bmi_v1"))
+
+
+def test_counts_and_table_stay_right_through_merges(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_stream, "MERGE_EVERY", 1)
+    base = scan(spark, tiny_dir, "demographics")
+    staged = scan(spark, tiny_dir, "demographics_changes").withColumn("_slot", F.ntile(3).over(Window.orderBy("received_at", "change_id"))).cache()
+    root = str(tmp_path / "state")
+    for i in range(1, 4):
+        staged.where(F.col("_slot") == i).drop("_slot").coalesce(1).write.parquet(str(tmp_path / "landing" / f"s{i}"))
+        table = R.change_stream_from(spark, str(tmp_path / "landing" / "*" / "*.parquet"), base, root)
+        counts = R.registry_counts(spark, root).withColumn("mean_bmi_v1", F.round("mean_bmi_v1", 6))
+        assert _same(counts, _recount(table))
+    assert _same(table, R.demographics_change_apply(spark, tiny_dir))
+    assert len(list((tmp_path / "state" / "merged").glob("_step=*"))) == 3
 
 
 def test_stream_starts_again_after_a_first_write_that_was_cut_off(spark, tiny_dir, tmp_path):
