@@ -9,7 +9,7 @@ of its first (or last) word.  The first round grows phrases that begin or end
 with words rare enough to reach a high score.  Languages with enough phrases
 above it are done, ties included; the others go on to the next, lower score.
 
-Tasks look words and shorter phrases up in bit filters of a fixed size.  A
+Tasks look words and shorter phrases up in bit filters of limited size.  A
 false hit there only makes a phrase be counted in vain: all counts that matter
 are taken from the words themselves.
 """
@@ -17,12 +17,12 @@ are taken from the words themselves.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +33,10 @@ LEAST = 100
 MOST = 2000
 #: Scores down to which phrases are grown, round by round; the last must be 0.
 SCORES = (4_000_000, 0)
-#: Size of the bit filters: 2 ** 26 bits are 8 MB.
+#: Largest size of the bit filters: 2 ** 26 bits are 8 MB.  Up to it they have some 64 bits for each entry.
 FILTER_BITS = 26
-#: Texts are handled in blocks of about this many bytes, cut where a piece ends.
-BLOCK = 4 << 20
+#: Texts are handled in blocks of about this many bytes, cut where a piece ends; a worker needs some fifty times as much memory.
+BLOCK = 1 << 20
 #: Capitals to small letters, ends of pieces to line ends, tabs to spaces.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 
@@ -64,18 +64,16 @@ class _Coder:
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     """Language and joined plain text, in blocks that end where a piece ends."""
-    for language in batch[0].unique().to_pylist():
-        texts = batch.filter(pa.compute.equal(batch[0], language))[1].cast(pa.binary())
-        held: list[bytes] = []
-        size = 0
-        for text in (t.as_py() for t in texts):
-            held.append(text)
-            size += len(text) + 1
-            if size >= BLOCK:
-                yield from _cut(language, b"\n".join(held).translate(_PLAIN))
-                held, size = [], 0
-        if held:
-            yield from _cut(language, b"\n".join(held).translate(_PLAIN))
+    held: dict[str, list[bytes]] = {}
+    sizes: Counter = Counter()
+    for language, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary())):
+        held.setdefault(language, []).append(text.as_py())
+        sizes[language] += len(held[language][-1]) + 1
+        if sizes[language] >= BLOCK:
+            yield from _cut(language, b"\n".join(held.pop(language)).translate(_PLAIN))
+            del sizes[language]
+    for language, texts in held.items():
+        yield from _cut(language, b"\n".join(texts).translate(_PLAIN))
 
 
 def _cut(language: str, joined: bytes) -> Iterator[tuple[str, bytes]]:
@@ -121,34 +119,32 @@ def word_counts(docs: DataFrame, seed: int = 0, text_col: str = "text", lang_col
     return found.groupBy("lang", "word", "code").agg(F.sum("f").alias("f"))
 
 
-def _slot(codes: list[Column]) -> Column:
-    """Place of a phrase in the bit filters; `_grow` computes the same."""
-    joint = reduce(lambda a, b: F.shiftleft(a, 23).bitwiseOR(F.shiftrightunsigned(a, 41)).bitwiseXOR(b), codes)
-    return F.shiftrightunsigned(joint, 64 - FILTER_BITS)
-
-
 def _bit_filter(phrases: DataFrame, codes: list[Column]) -> np.ndarray:
-    """One bit for each phrase, in `FILTER_BITS` bits however many phrases there are."""
-    slot = _slot(codes)
+    """One bit for each phrase, at a place that `_grow` computes in the same way."""
+    size = min(FILTER_BITS, max(15, (64 * phrases.count()).bit_length()))
+    joint = reduce(lambda a, b: F.shiftleft(a, 23).bitwiseOR(F.shiftrightunsigned(a, 41)).bitwiseXOR(b), codes)
+    slot = F.shiftrightunsigned(joint, 64 - size)
     parts = (phrases.groupBy(F.shiftright(slot, 15).cast("int").alias("part"))
              .agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits")).collect())
-    bits = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
+    bits = np.zeros((1 << (size - 15), 4096), np.uint8)
     for row in parts:
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(-1)
 
 
-def _grow(docs: DataFrame, size: int, seed: int, frequent: np.ndarray, edge: np.ndarray, shorter: np.ndarray) -> DataFrame:
-    """Every occurrence of phrases of ``size`` words (columns ``c0``, ...) that can matter.
+def _grow(docs: DataFrame, size: int, seed: int, least: int, filters: list[np.ndarray]) -> DataFrame:
+    """Phrases of ``size`` words (columns ``c0``, ...) that can matter and occur at least ``least`` times.
+
+    ``filters`` hold frequent words, edge words and the frequent phrases with a word less.
 
     All words are frequent, the first or the last is an edge word, and so far
     as they were counted, both parts that lack one word at an end are frequent.
     """
-    send = docs.sparkSession.sparkContext.broadcast((frequent, edge, shorter))
+    send = docs.sparkSession.sparkContext.broadcast(filters)
     names = [f"c{i}" for i in range(size)]
 
     def hit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        slots = keys >> np.uint64(64 - FILTER_BITS)
+        slots = keys >> np.uint64(65 - (8 * len(bits)).bit_length())
         return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +171,10 @@ def _grow(docs: DataFrame, size: int, seed: int, frequent: np.ndarray, edge: np.
                     at = at[(hit(shorter, head) | ~at_edge[at]) & (hit(shorter, tail) | ~at_edge[at + size - 1])]
                 yield pa.RecordBatch.from_arrays([pa.array(codes[at + i].view(np.int64)) for i in range(size)], names)
 
-    return docs.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    found = docs.mapInArrow(run, ", ".join(f"{n} long" for n in names)).groupBy(*names).agg(F.count(F.lit(1)).alias("f"))
+    grown = settled(found.where(F.col("f") >= least))
+    send.destroy()
+    return grown
 
 
 def _weakest_cuts(counts: DataFrame) -> DataFrame:
@@ -223,8 +222,7 @@ def collocations(docs: DataFrame, most: int = MOST, least: int = LEAST, scores:
         shorter = filters[0]
         for size in range(2, LONGEST + 1):
             names = [f"c{i}" for i in range(size)]
-            grown = settled(_grow(texts, size, seed, *filters, shorter).groupBy(*names).agg(F.count(F.lit(1)).alias("f"))
-                            .where(F.col("f") >= least))
+            grown = _grow(texts, size, seed, least, [*filters, shorter])
             counts.append(grown.select(F.array(*names).alias("codes"), "f", F.lit(None).cast("string").alias("lang"),
                                        F.lit(None).cast("long").alias("n")))
             shorter = _bit_filter(grown, [F.col(n) for n in names])
