@@ -6,7 +6,8 @@ above their threshold: the largest weights that a passage's words have in a
 block of items are added up, and only blocks whose sum reaches the threshold
 are scored.  This runs a block at a time for all passages of a document
 together.  An item counts as leaked if the passage also holds enough of the
-five-word shingles of both its question and its answer.
+five-word shingles of both its question and its answer, within a window of the
+item's own length.
 
 Thresholds are set so that no such item can score below its own: an item with
 ``n`` shingles may miss ``(1 - overlap) * n`` words at most, and its threshold is
@@ -16,6 +17,8 @@ the score left without the heaviest of them.
 from __future__ import annotations
 
 import pickle
+import re
+import unicodedata
 import uuid
 from collections import Counter
 from functools import lru_cache
@@ -41,20 +44,53 @@ _PASSAGES = 256
 _REACHED = 1 - 1e-9
 _K1, _B = 1.2, 0.75
 _WORDS_ONLY = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+#: Punctuation, symbols, white space and invisible characters beyond ASCII.
+_BETWEEN = re.compile("[" + "".join(c for c in map(chr, range(128, 0x3100)) if unicodedata.category(c)[0] in "PSZC")
+                      + "\ufe10-\ufe6f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+#: Characters of scripts that put no space between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile("([\u0e01-\u0e5b\u0e81-\u0edf\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words; ASCII punctuation separates them."""
-    return (text or "").lower().encode().translate(_WORDS_ONLY).split()
+    """Lower-case words, separated by all that is neither letter nor digit; where a script has no spaces, every character is a word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", _BETWEEN.sub(" ", text))
+    return text.encode().translate(_WORDS_ONLY).split()
 
 
-def _windows(ids: list[int], size: int) -> set[tuple]:
-    return {tuple(ids[i:i + size]) for i in range(len(ids) - size + 1)}
+def _windows(ids: list[int], size: int) -> list[tuple]:
+    return [tuple(ids[i:i + size]) for i in range(len(ids) - size + 1)]
 
 
 def _shingles(ids: list[int], size: int = SHINGLE_WORDS) -> set[tuple]:
     """Word shingles; a shorter text is one shingle, an empty one has none."""
-    return _windows(ids, min(size, len(ids))) if ids else set()
+    return set(_windows(ids, min(size, len(ids)))) if ids else set()
+
+
+def _span(words: int) -> int:
+    """Words that a copy of an item of so many words may span, with room for a few inserted ones."""
+    return words * 5 // 4 + SHINGLE_WORDS
+
+
+def overlaps(held: list[int], parts: list[set[tuple]], width: int) -> tuple[float, ...]:
+    """The shares of each part's shingles in the window of ``width`` words that holds most of the part it holds least of."""
+    hits = sorted((at, at + len(shingle), part, shingle) for part, shingles in enumerate(parts) if shingles
+                  for at, shingle in enumerate(_windows(held, len(next(iter(shingles))))) if shingle in shingles)
+    inside: Counter = Counter()
+    found = [0] * len(parts)
+    best, first = tuple(0.0 if shingles else 1.0 for shingles in parts), 0
+    for at, end, part, shingle in hits:
+        found[part] += not inside[part, shingle]
+        inside[part, shingle] += 1
+        while end - hits[first][0] > width:
+            gone = hits[first][2:]
+            inside[gone] -= 1
+            found[gone[0]] -= not inside[gone]
+            first += 1
+        shares = tuple(n / len(shingles) if shingles else 1.0 for n, shingles in zip(found, parts))
+        best = max(best, shares, key=lambda s: (min(s), sum(s)))
+    return best
 
 
 class _Postings:
@@ -91,13 +127,13 @@ class BenchmarkIndex:
         self.keys = [key for key, _ in kept]
         self.parts = [[_shingles(ids) for ids in parts] for _, parts in kept]
         sizes = [sum(map(len, parts)) for _, parts in kept]
-        #: Words that a copy of an item may span, with room for a few inserted ones.
-        self.span = max(sizes, default=0) * 5 // 4 + SHINGLE_WORDS
+        self.span = _span(max(sizes, default=0))
         spread = Counter(t for _, parts in kept for t in {t for ids in parts for t in ids})
         mean = sum(sizes) / max(len(sizes), 1)
         # Items with the same most widespread word, mostly of one language, share blocks, which keeps the sums low.
         order = sorted(range(len(kept)), key=lambda i: max((spread[t], t) for ids in kept[i][1] for t in ids))
         self.keys, self.parts = [self.keys[i] for i in order], [self.parts[i] for i in order]
+        self.widths = [_span(sizes[i]) for i in order]
         entries = []  # word, item, weight
         for item, old in enumerate(order):
             counts = Counter(t for ids in kept[old][1] for t in ids)
@@ -147,7 +183,7 @@ class BenchmarkIndex:
             for passage, item, score in self.above_threshold(passages - at, terms):
                 start = (at + passage) * self.span
                 held = ids[start:start + 2 * self.span].tolist()
-                shares = [len(part & _windows(held, len(next(iter(part))))) / len(part) if part else 1.0 for part in self.parts[item]]
+                shares = overlaps(held, self.parts[item], self.widths[item])
                 if min(shares) >= self.overlap:
                     out[self.keys[item]] = max(out.get(self.keys[item], (0.0,)), (score, *shares))
         return out

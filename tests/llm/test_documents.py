@@ -123,6 +123,21 @@ def test_grades_of_held_out_texts():
     assert np.mean(np.round(expected) == [texts[i][0] for i in held]) > 0.9
 
 
+def held_in_a_window(text, parts):
+    """Whether one window of the item's length, and a quarter more and five words, holds 0.8 of each part's five-word shingles."""
+    words, wanted = re.findall(r"\w+", text.lower()), [re.findall(r"\w+", p.lower()) for p in parts if p]
+    width = sum(map(len, wanted)) * 5 // 4 + 5
+    for at in range(max(1, len(words) - width + 1)):
+        window, shares = words[at:at + width], []
+        for want in wanted:
+            size = min(5, len(want))
+            shingles, there = ({tuple(w[i:i + size]) for i in range(len(w) - size + 1)} for w in (want, window))
+            shares.append(len(shingles & there) / len(shingles))
+        if min(shares) >= 0.8:
+            return True
+    return False
+
+
 def test_leaks_equal_brute_force():
     items = [(i, prose(RANDOM.randint(3, 40)), prose(4) if i % 2 else None) for i in range(60)]
     index = decontamination.BenchmarkIndex(items)
@@ -132,17 +147,25 @@ def test_leaks_equal_brute_force():
         if RANDOM.random() < 0.5:
             copy[RANDOM.randrange(len(copy))] = "changed"
         text = f"{prose(RANDOM.randint(0, 200))} {' '.join(copy).upper()}. {prose(RANDOM.randint(0, 200))}"
-        words = decontamination.words_of(text)
+        assert set(index.leaks(text)) == {k for k, q, a in items if held_in_a_window(text, (q, a))}
 
-        def share(part):
-            want = part.split()
-            size = min(5, len(want))
-            shingles = {tuple(want[i:i + size]) for i in range(len(want) - size + 1)}
-            there = {tuple(w.decode() for w in words[i:i + size]) for i in range(len(words) - size + 1)}
-            return len(shingles & there) / len(shingles)
 
-        want = {k for k, q, a in items if share(q) >= 0.8 and (a is None or share(a) >= 0.8)}
-        assert set(index.leaks(text)) == want
+def test_leaks_between_other_marks_and_in_scripts_without_spaces():
+    items = [(1, "Which river flows through the old town of the capital?", None), (2, "水在标准大气压下的沸点是多少度", None), (3, "แม่น้ำสายใดยาวที่สุดในโลก", None)]
+    index = decontamination.BenchmarkIndex(items)
+    assert set(index.leaks("They asked: “Which—river flows through the ‘old’ town of the capital？” and left…")) == {1}
+    assert set(index.leaks("考试题目如下：水在标准大气压下的沸点是多少度？请回答。")) == {2}
+    assert set(index.leaks("คำถามคือแม่น้ำสายใดยาวที่สุดในโลกและอื่นๆ")) == {3}
+    assert not index.leaks("水的沸点与大气压有关，标准是多少？")
+
+
+def test_a_leak_does_not_depend_on_the_other_items():
+    words = prose(12).split()
+    scattered = f"{' '.join(words[:6])} {prose(60)} {' '.join(words[6:])}"
+    item = (1, " ".join(words), " ".join(words[7:]))
+    for others in ([], [(2, prose(400), None)]):
+        index = decontamination.BenchmarkIndex([item, *others])
+        assert not index.leaks(scattered) and set(index.leaks(f"{item[1]} {item[2]}")) == {1}
 
 
 def test_leaks_of_odd_rows(spark, odd_docs):
