@@ -40,11 +40,13 @@ _WIDTH, _DEPTH = 32, 60
 #: Wrappers are sent to all executors up to this number, about a kilobyte each; beyond it pages and wrappers are joined by host.
 BROADCAST_WRAPPERS = 20_000
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"""
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:script|style|noscript|template|textarea|svg|iframe|object|select)\b(?:[^'">]|"[^"]*"|'[^']*')*(?<![=/])/>|<(script|style|noscript|template|textarea|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S | re.I)
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
+#: An element that ends with its start tag, unless the slash belongs to an attribute without quotes.
+_CLOSED = re.compile(r"""(?:^|[\s"']|(?:^|\s)[^\s"'=]+)/\Z""")
 #: Elements that a new one of their kind closes.
 _CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 #: Elements whose id is an anchor to link to and says nothing about their part in the page.
@@ -55,8 +57,12 @@ _BESIDE = frozenset("head nav footer aside form button menu dialog".split())
 #: Words in class, id or role that mark what stands beside an article.
 _BESIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|popup|promo\w*|recommend\w*|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|"
-    r"widget|contentinfo|complementary)(?=$|[\s_-])", re.I)
+    r"newsletter|notices?|popup|promo\w*|recommend\w*|related|replies|respond|sharing|sidebar|signup|skip|sponsor\w*|subscribe|toolbar|"
+    r"widget|contentinfo|complementary)(?=$|[\s_-])"
+    # Words that name a subject as often as a control: only alone or with the name of a control.
+    r"|(?:^|\s)(?:\w+[_-])?(?:search|share|social)(?:[_-](?:bar|box|buttons?|field|form|icons?|links?|list|media|menu|tools?))*(?=$|\s)", re.I)
+#: A page's own header, as against that of an article.
+_PAGE_HEADER = re.compile(r"^header\b|\s(?:(?:site|page|main|top)[_-]?)?header(?=$|\s)", re.I)
 _ARTICLE = re.compile(r"^(?:article|main)\b|(?:^|[\s.])(?:articlebody|article-body|post-body|entry-content|main-content)(?=$|\s)", re.I)
 
 
@@ -95,7 +101,7 @@ def walk(page: str) -> Iterator[tuple[str, str, bool]]:
                              if kind.lower() != "id" or tag not in _ANCHORS) if token[4] else ""
             element = f"{tag} {names}".strip()
             yield "open", element, tag in _BESIDE or bool(names and _BESIDE_NAMES.search(names) and tag not in ("html", "body", "article", "main"))
-            if tag in _VOID or token[4].endswith("/"):
+            if tag in _VOID or _CLOSED.search(token[4]):
                 yield "close", element, False
             else:
                 stack.append((tag, element))
@@ -290,7 +296,9 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
     """The article's blocks, one a line, with character references decoded and white space as single spaces.
 
     Without rules it is what an article element holds.  Where there is no such
-    element, or not the one that the rules name, it is the whole page.  What stands beside is left out.
+    element, or not the one that the rules name, it is the whole page without
+    its header.  What stands beside is left out, and so are further elements of
+    the article's kind with less than half its text: they announce other pages.
     """
     if not page:
         return ""
@@ -298,7 +306,18 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
     events = [(kind, value, beside and value not in around) for kind, value, beside in walk(page)]
     opened = {value for kind, value, beside in events if kind == "open" and not beside}
     wanted = set(rules["article"]) & opened if rules else {e for e in opened if _ARTICLE.search(e)}
-    blocks, parts, depth, skipped, inside = [], [], 0, None, None if wanted else 0
+    if not wanted:
+        headless = [(kind, value, beside or kind == "open" and bool(_PAGE_HEADER.search(value))) for kind, value, beside in events]
+        return "\n".join(_blocks(headless, wanted)[0] or _blocks(events, wanted)[0])
+    articles = _blocks(events, wanted)
+    most = max(sum(map(len, blocks)) for blocks in articles)
+    return "\n".join(block for blocks in articles if 2 * sum(map(len, blocks)) >= most for block in blocks)
+
+
+def _blocks(events: list[tuple[str, str, bool]], wanted: set[str]) -> list[list[str]]:
+    """The blocks of text in each wanted element, or in the whole page if none is wanted."""
+    articles: list[list[str]] = [[]]
+    parts, depth, skipped, inside = [], 0, None, None if wanted else 0
     for kind, value, beside in [*events, ("open", "end", False)]:
         if kind == "text":
             if skipped is None and inside is not None:
@@ -310,7 +329,7 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
         elif tag not in _INLINE:
             block = " ".join("".join(parts).split())
             if block:
-                blocks.append(block)
+                articles[-1].append(block)
             parts = []
         if kind == "open":
             depth += 1
@@ -318,13 +337,14 @@ def main_text(page: str | None, rules: dict[str, list[str]] | None = None) -> st
                 skipped = depth
             if inside is None and skipped is None and value in wanted:
                 inside = depth
+                articles.append([])
         else:
             if skipped == depth:
                 skipped = None
             if inside == depth:
                 inside = None
             depth -= 1
-    return "\n".join(blocks)
+    return articles
 
 
 def host_rules(pages: DataFrame) -> DataFrame:

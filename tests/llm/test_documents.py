@@ -271,3 +271,19 @@ def test_deep_and_disordered_pages_have_small_wrappers():
     rng = random.Random(3)
     pages = ["<div>" * 3000 + "deep", *("".join(f"<{rng.choice(['p', 'ul', 'h2', 'pre'])} class={prose(1)}{rng.choice('abcdefgh') * 3}>x" for _ in range(400)) for _ in range(20))]
     assert len(str(page_text.infer_wrapper(pages))) < 200_000
+
+
+@pytest.mark.parametrize("page,text", [  # pages made up for the test
+    ('<p>one <svg class="i"/> two</p><p>three</p>', "one two\nthree"),
+    ('<p>one <svg><title>x</title></svg> two</p>', "one two"),
+    ('<article>a<div class="share-price">12</div><div class="search-results">r</div><div class="share-buttons">x</div></article>', "a\n12\nr"),
+    ("<article data-u=/x/><p>in</p></article><footer>f</footer>", "in"),
+    ("<header>My Site Slogan</header><p>text</p>", "text"),
+    ("<div id=header>Slogan</div><p>text</p>", "text"),
+    ('<div class="header">nothing else</div>', "nothing else"),
+    ("<article><header><h1>Title</h1></header>text</article>", "Title\ntext"),
+    ("<article><p>the long text of an article</p></article><article><a>teaser</a></article>", "the long text of an article"),
+    ("<article>first of two posts</article><article>second of two</article>", "first of two posts\nsecond of two"),
+])
+def test_nothing_of_the_article_is_lost(page, text):
+    assert page_text.main_text(page) == text
