@@ -71,6 +71,17 @@ def _slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.Rec
         yield batch.slice(start, rows)
 
 
+def unused(columns: list[str], *names: str) -> list[str]:
+    """The names, each with as many underscores as it takes to clash with no column; Spark ignores case."""
+    taken, out = {c.lower() for c in columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def number_within(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Adds ``name``: gapless numbers from 0 within each value of ``key``.
 
@@ -78,15 +89,13 @@ def number_within(rows: DataFrame, key: str, name: str) -> DataFrame:
     partition and then moved up by what earlier partitions hold, so that a key
     with a large share of all rows is still numbered by many tasks.
     """
-    clash = {key, name, *rows.columns}
-    part, place, before = (next(n for n in (f"{base}{'_' * i}" for i in range(99)) if n not in clash)
-                           for base in ("part", "place", "before"))
+    part, place, before, own_key, own_part = unused([name, *rows.columns], "part", "place", "before", "own_key", "own_part")
     placed = rows.withColumn(part, F.spark_partition_id()).withColumn(place, F.monotonically_increasing_id())
     counts = placed.groupBy(key, part).agg(F.count(F.lit(1)).alias(before))
     earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(F.col(key).alias("own_key"), F.col(part).alias("own_part"),
+    counts = counts.select(F.col(key).alias(own_key), F.col(part).alias(own_part),
                            F.coalesce(F.sum(before).over(earlier), F.lit(0)).alias(before))
     within = F.row_number().over(Window.partitionBy(key, part).orderBy(place)) - 1
     return (placed.withColumn(name, within)
-            .join(counts, F.col(key).eqNullSafe(F.col("own_key")) & (F.col(part) == F.col("own_part")))
+            .join(counts, F.col(key).eqNullSafe(F.col(own_key)) & (F.col(part) == F.col(own_part)))
             .withColumn(name, F.col(name) + F.col(before)).select(*rows.columns, name))

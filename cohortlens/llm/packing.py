@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import map_rows, number_within, settled
+from cohortlens.llm.frames import map_rows, number_within, settled, unused
 from cohortlens.llm.tokens import TextEncoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -99,17 +99,15 @@ def pack(pieces: DataFrame, length_col: str = "length", size: int = SEQUENCE_TOK
     pieces = settled(pieces)
     fits = F.col(length_col).between(1, size)
     counts = {r[0]: r[1] for r in pieces.where(fits).groupBy(length_col).count().collect()}  # at most `size` rows
-    plan = spark.createDataFrame(best_fit_plan(counts, size) or [(0,) * 6],
-                                 "plan_length long, plan_first long, plan_pieces long, plan_sequence long, plan_each long, "
-                                 "plan_offset long")
-    ranked = number_within(pieces, length_col, "plan_rank")
-    into = F.col("plan_rank") - F.col("plan_first")
+    names = unused(pieces.columns, "plan_length", "plan_first", "plan_pieces", "plan_sequence", "plan_each", "plan_offset", "plan_rank")
+    plan = spark.createDataFrame(best_fit_plan(counts, size) or [(0,) * 6], ", ".join(f"{name} long" for name in names[:-1]))
+    ranked = number_within(pieces, length_col, names[-1])
+    length, first, planned, sequence, each, offset, rank = map(F.col, names)
+    into = rank - first
     # The plan depends on the number of lengths only, never on the number of pieces.
-    return (ranked.join(F.broadcast(plan), (F.col(length_col) == F.col("plan_length")) & (into >= 0)
-                        & (into < F.col("plan_pieces")), "left")
-            .select(*pieces.columns,
-                    (F.col("plan_sequence") + F.floor(into / F.col("plan_each"))).alias("sequence_id"),
-                    (F.col("plan_offset") + (into % F.col("plan_each")) * F.col("plan_length")).alias("offset")))
+    return (ranked.join(F.broadcast(plan), (F.col(length_col) == length) & (into >= 0) & (into < planned), "left")
+            .select(*pieces.columns, (sequence + F.floor(into / each)).alias("sequence_id"),
+                    (offset + (into % each) * length).alias("offset")))
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:

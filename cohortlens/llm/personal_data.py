@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import settled
+from cohortlens.llm.frames import settled, unused
 
 KINDS = ["email", "ip", "card", "phone"]
 _NAME = "[A-Za-z0-9._%+-]"
@@ -204,17 +204,18 @@ def text_key(text_col: str) -> Column:
 def mask(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every span replaced by its kind, as in ``<email>``; other columns stay as they are."""
     _, spans = find_spans(docs, id_col, text_col)
+    mask_id, mask_key, mask_parts = unused(docs.columns, "mask_id", "mask_key", "mask_parts")
     order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     covered = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = (spans.withColumn("from", covered).where(F.col("end") > F.col("from"))
-             .groupBy(F.col("doc_id").alias("mask_id"), F.col("text_key").alias("mask_key"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "from", "end", "kind"))).alias("mask_parts")))
+             .groupBy(F.col("doc_id").alias(mask_id), F.col("text_key").alias(mask_key))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "from", "end", "kind"))).alias(mask_parts)))
     text = F.col(text_col)
-    kept = F.transform("mask_parts", lambda p: F.concat(
+    kept = F.transform(mask_parts, lambda p: F.concat(
         F.substring(text, (p["from"] + 1).cast("int"), F.greatest(p["start"] - p["from"], F.lit(0)).cast("int")), F.lit("<"), p["kind"], F.lit(">")))
-    rest = F.substring(text, (F.element_at("mask_parts", -1)["end"] + 1).cast("int"), F.length(text))
-    masked = F.when(F.col("mask_parts").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
-    joined = docs.join(parts, F.col(id_col).eqNullSafe(F.col("mask_id")) & (text_key(text_col) == F.col("mask_key")), "left")
+    rest = F.substring(text, (F.element_at(mask_parts, -1)["end"] + 1).cast("int"), F.length(text))
+    masked = F.when(F.col(mask_parts).isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
+    joined = docs.join(parts, F.col(id_col).eqNullSafe(F.col(mask_id)) & (text_key(text_col) == F.col(mask_key)), "left")
     return joined.select(*[masked.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
 

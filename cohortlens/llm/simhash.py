@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.frames import map_rows, settled
+from cohortlens.llm.frames import map_rows, settled, unused
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -159,22 +159,23 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
                             radius: int = RADIUS) -> DataFrame:
     """One document of each near-duplicate group, with all its columns: the one with the smallest key.
 
-    Of rows that repeat key and text, one stays.
+    Of rows that repeat key and text, one stays; a null text is an empty one.
     """
     rows, groups = _grouped(docs, id_col, text_col, shingle, radius)
+    kept_id, kept_key, own_key = unused(docs.columns, "kept_id", "kept_key", "own_key")
     kept = (rows.join(groups, "print").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
-            .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")))
-    copies = rows.groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).agg(F.count(F.lit(1)).alias("copies"))
-    kept = kept.join(copies, F.col("kept_id").eqNullSafe(F.col("own_id")) & (F.col("kept_key") == F.col("own_key"))).select("kept_id", "kept_key", "copies")
+            .select(F.col("kept.doc_id").alias(kept_id), F.col("kept.text_key").alias(kept_key)))
+    copies = rows.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    kept = settled(kept.join(copies, F.col(kept_id).eqNullSafe(F.col("doc_id")) & (F.col(kept_key) == F.col("text_key")))
+                   .select(kept_id, kept_key, "copies"))
+    once, repeated = (kept.where(c).select(kept_id, kept_key) for c in ("copies = 1", "copies > 1"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(chosen, F.col(id_col).cast("long").eqNullSafe(F.col("kept_id")) & (_text_key(text_col) == F.col("kept_key")), "left_semi")
+        return docs.join(chosen, F.col(id_col).cast("long").eqNullSafe(F.col(kept_id)) & (_text_key(text_col) == F.col(kept_key)), "left_semi")
 
-    kept = settled(kept)
-    repeated = kept.where("copies > 1")
     if repeated.isEmpty():
-        return rows_of(kept)
-    return rows_of(kept.where("copies = 1")).union(rows_of(repeated).dropDuplicates([id_col, text_col]))
+        return rows_of(once)
+    return rows_of(once).union(rows_of(repeated).withColumn(own_key, _text_key(text_col)).dropDuplicates([id_col, own_key]).drop(own_key))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
