@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions import div_round
 from cohortlens.operators.dedup import find_duplicates
@@ -26,38 +27,63 @@ PROFILED_TABLES = COHORT_TABLES + ("demographics_changes",)
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 
 
+def declared_columns(df: DataFrame, table: str) -> tuple[dict[str, Column], Column]:
+    """Each declared column of a table as its declared type, and why a stored value doesn't fit it, NULL if all do.
+
+    Files may hold a column as another type, such as a flag written as text.
+    A value fits if converting it keeps it: ``' 1'`` is a flag and ``1.5`` isn't.
+    A column that the files lack is NULL.
+    """
+    columns, misread = {}, F.lit(None).cast("string")
+    for name, kind in columns_of(table):
+        if name not in df.columns:
+            columns[name] = F.lit(None).cast(kind).alias(name)
+        elif dict(df.dtypes)[name] == kind:
+            columns[name] = F.col(name)
+        else:
+            stored, read = F.col(name), F.trim(name).try_cast(kind) if dict(df.dtypes)[name] == "string" else F.col(name).try_cast(kind)
+            changed = read.isNull()
+            if isinstance(df.schema[name].dataType, T.NumericType) and kind in ("int", "bigint"):
+                changed = changed | (read != stored)
+            misread = F.coalesce(misread, F.when(stored.isNotNull() & changed, F.lit(f"bad_value:{name}")))
+            columns[name] = read.alias(name)
+    return columns, misread
+
+
 def validation_reason(df: DataFrame, table: str) -> DataFrame:
     """Adds ``reason``: why a row fails validation, NULL when it passes.
 
-    A flag column holding anything but 0, 1 or NULL fails; in one-row-per-
-    participant tables every copy of a repeated ``participant_id`` fails.
-    Repeated ids are found with a partial aggregate and joined back, so a
-    hot id is not gathered into one task.
+    A value that doesn't fit the declared type of its column fails, and so
+    does a flag other than 0, 1 or NULL.  In one-row-per-participant tables
+    every copy of a repeated ``participant_id`` fails.  Repeated ids are found
+    with a partial aggregate and joined back, so a hot id is not gathered into
+    one task.
     """
-    flags = flag_columns(table)
-    bad_flag = None
-    for c in flags:
-        cond = F.col(c).isNotNull() & ~F.col(c).isin(0, 1)
-        bad_flag = F.when(cond, F.lit(f"bad_flag:{c}")) if bad_flag is None else bad_flag.when(cond, F.lit(f"bad_flag:{c}"))
-    reason = bad_flag.otherwise(F.lit(None).cast("string")) if bad_flag is not None else F.lit(None).cast("string")
-    if table in PARTICIPANT_TABLES:
-        dups = find_duplicates(df, ["participant_id"], "_copies").select("participant_id", F.lit(True).alias("_dup"))
-        df = df.join(dups, "participant_id", "left")
-        reason = F.when(F.col("_dup"), F.lit("duplicate_participant_id")).otherwise(reason)
-        return df.withColumn("reason", reason).drop("_dup").select(*[n for n, _ in columns_of(table)], "reason")
-    return df.withColumn("reason", reason)
+    columns, misread = declared_columns(df, table)
+    reason = misread
+    for flag in flag_columns(table):
+        reason = F.coalesce(reason, F.when(~columns[flag].isin(0, 1), F.lit(f"bad_flag:{flag}")))
+    if table not in PARTICIPANT_TABLES:
+        return df.withColumn("reason", reason)
+    repeated = find_duplicates(df, ["participant_id"], "_copies").select("participant_id", F.lit(True).alias("_repeated"))
+    checked = df.join(repeated, "participant_id", "left")
+    return checked.select(*df.columns, F.when(F.col("_repeated"), F.lit("duplicate_participant_id")).otherwise(reason).alias("reason"))
 
 
 def ingest_table(spark: SparkSession, data_dir: str, table: str, root: str) -> tuple[str, int, int, int]:
     """Validate one table and write its curated rows and its quarantine; returns the counts.
 
+    Curated rows have the declared columns with their declared types, then any
+    others that the files hold.  The quarantine keeps rows as they were stored.
     Each write validates the table for itself, so no copy of it is held on
     executors; the counts come from the files' own row counts.
     """
     rows = scan(spark, data_dir, table)
     tagged = validation_reason(rows, table)
+    declared, _ = declared_columns(rows, table)
     curated, quarantine = f"{root}/curated/{table}", f"{root}/quarantine/{table}"
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(curated)
+    (tagged.where(F.col("reason").isNull()).select(*declared.values(), *[c for c in rows.columns if c not in declared])
+     .write.mode("overwrite").parquet(curated))
     (tagged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(table))
      .write.mode("overwrite").parquet(quarantine))
     return table, rows.count(), spark.read.parquet(curated).count(), spark.read.parquet(quarantine).count()
