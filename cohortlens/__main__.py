@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from cohortlens.plans import catalog, comparison, demographics, glucose, history, labs, participants, pregnancy, registry, review
+from cohortlens.plans import catalog, comparison, demographics, glucose, history, labs, participants, pregnancy, registry, release, review
 
-MODULES = (catalog, comparison, demographics, glucose, history, labs, participants, pregnancy, registry, review)
+MODULES = (catalog, comparison, demographics, glucose, history, labs, participants, pregnancy, registry, release, review)
 
 
 def jobs() -> dict:

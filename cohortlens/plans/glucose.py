@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,3 +319,56 @@ def gdm_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         report.append((name, int(x[:, i] @ n), int(x[:, i] @ hits), *ratios))
     return spark.createDataFrame(report, "factor string, participants bigint, gdm_participants bigint, "
                                          "odds_ratio double, ci_low double, ci_high double")
+
+
+#: Typical values of the measurements, from which their distance is taken.
+TYPICAL = {"hba1c_v1": 34.0, "hba1c_v2": 34.0, "hba1c_v3": 34.5, "ogtt_0h": 4.6, "ogtt_1h": 7.8, "ogtt_2h": 6.5}
+#: Parts of the participants, each of which is judged by what the others teach.
+FOLDS = 4
+
+
+def _signs_of_gdm() -> dict[str, Column]:
+    """Every other column of the glucose tests as numbers; what is unknown gets a number of its own."""
+    signs = {}
+    for name, typical in TYPICAL.items():
+        value = F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")) - typical
+        signs |= {name: F.coalesce(value, F.lit(0.0)), f"{name}_squared": F.coalesce(value * value, F.lit(0.0)),
+                  f"{name}_known": value.isNotNull().cast("double")}
+    for name in ("ogtt_high_10", "glucose_lowering_therapy"):
+        signs |= {f"{name}_{answer}": F.coalesce((F.col(name) == answer).cast("double"), F.lit(0.0)) for answer in (0, 1)}
+    for drug in ("no", "insulin", "metformin", "metformininsulin"):
+        signs[drug] = F.coalesce((drug_key("insulin_metformnin") == drug).cast("double"), F.lit(0.0))
+    return signs
+
+
+def missing_diagnosis_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each participant has GDM, by the glucose tests of the others, to follow up those without a diagnosis.
+
+    A logistic regression is fitted for each of four parts of the participants
+    on the diagnoses of the other three, so nobody's own diagnosis has a say.
+    The probability is NULL if not both diagnoses are on record.
+    """
+    signs = _signs_of_gdm()
+    fold = F.pmod(F.xxhash64("participant_id"), F.lit(FOLDS)).cast("int")
+    rows = scan(spark, data_dir, "glucose_tests").select("participant_id", "diagnosed_gdm", fold.alias("_fold"),
+                                                         *[c.alias(f"_{name}") for name, c in signs.items()])
+    rows = VectorAssembler(inputCols=[f"_{name}" for name in signs], outputCol="_signs").transform(rows)
+    known = rows.where(F.col("diagnosed_gdm").isin(0, 1)).withColumn("_gdm", F.col("diagnosed_gdm").cast("double"))
+    found = {r["_fold"]: (r["n"], r["hits"]) for r in
+             known.groupBy("_fold").agg(F.count(F.lit(1)).alias("n"), F.count_if(gdm()).alias("hits")).collect()}
+    n, hits = (sum(c[i] for c in found.values()) for i in (0, 1))
+    judged = None
+    for part in range(FOLDS):
+        others, other_hits = (total - own for total, own in zip((n, hits), found.get(part, (0, 0))))
+        own = rows.where(F.col("_fold") == part)
+        if not 0 < hits < n:
+            estimate = F.lit(None).cast("double")
+        elif 0 < other_hits < others:
+            model = LogisticRegression(featuresCol="_signs", labelCol="_gdm", probabilityCol="_p", regParam=1e-3, maxIter=30)
+            own = model.fit(known.where(F.col("_fold") != part)).transform(own)
+            estimate = vector_to_array("_p")[1]
+        else:  # the others all have the same diagnosis, or none
+            estimate = F.lit((other_hits + 1) / (others + 2))
+        own = own.select("participant_id", "diagnosed_gdm", estimate.alias("gdm_probability"))
+        judged = own if judged is None else judged.unionByName(own)
+    return judged

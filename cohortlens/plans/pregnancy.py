@@ -18,7 +18,7 @@ from cohortlens.operators.joins import broadcast_if_few, date_offset_pairs, join
 from cohortlens.operators.routines import cohort_outcomes
 from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.ordering import top_k
-from cohortlens.operators.windows import number_rows
+from cohortlens.operators.windows import number_rows, running_total
 from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm
 from cohortlens.sources import scan
@@ -440,3 +440,39 @@ def _due_date_folder(spark: SparkSession, data_dir: str) -> str:
 def due_date_page(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
     """One of the pages that :func:`due_date_pages` stored last, in order; no rows for a page beyond the last."""
     return read_page(spark, _due_date_folder(spark, data_dir), page, scan(spark, data_dir, "pregnancy_info"))
+
+
+def birth_weight_centiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newborn's centile by weight among those born in the same completed week: small, appropriate or large.
+
+    Weights are counted per week first.  Running sums over these counts give
+    the lighter newborns, so a week with many newborns is never sorted in one task.
+    """
+    weeks = F.col("ga_delivery")
+    rows = (scan(spark, data_dir, "infant_outcomes").where((F.col("birth_weight") > 0) & (F.col("birth_weight") < 6))
+            .join(scan(spark, data_dir, "pregnancy_info").where(F.abs(weeks) < float("inf")), "participant_id")
+            .select("participant_id", F.floor(weeks).cast("int").alias("completed_weeks"), "birth_weight"))
+    equal = rows.groupBy("completed_weeks", "birth_weight").agg(F.count(F.lit(1)).alias("_equal"))
+    upto = running_total(equal, "_equal", ["birth_weight"], ["completed_weeks"], "_upto")
+    size = equal.groupBy("completed_weeks").agg(F.sum("_equal").alias("_size"))
+    centile = F.lit(100.0) * (F.col("_upto") - F.col("_equal") / 2) / F.col("_size")
+    ranks = upto.join(size, "completed_weeks").select("completed_weeks", "birth_weight", centile.alias("centile"))
+    size_class = (F.when(F.col("centile") < 10, F.lit("small")).when(F.col("centile") > 90, F.lit("large"))
+                  .otherwise(F.lit("appropriate")))
+    return (rows.join(broadcast_if_few(ranks), ["completed_weeks", "birth_weight"])
+            .select("participant_id", "completed_weeks", "birth_weight", "centile", size_class.alias("size_class")))
+
+
+BIRTH_WEIGHT_CENTILES_SQL = """
+WITH born AS (
+  SELECT participant_id, CAST(floor(ga_delivery) AS INT) AS completed_weeks, birth_weight
+  FROM infant_outcomes JOIN pregnancy_info USING (participant_id)
+  WHERE birth_weight > 0 AND birth_weight < 6 AND isfinite(ga_delivery)
+), ranked AS (
+  SELECT *, 100.0 * ((SELECT count(*) FROM born b WHERE b.completed_weeks = a.completed_weeks AND b.birth_weight < a.birth_weight)
+    + (SELECT count(*) FROM born b WHERE b.completed_weeks = a.completed_weeks AND b.birth_weight = a.birth_weight) / 2)
+    / (SELECT count(*) FROM born b WHERE b.completed_weeks = a.completed_weeks) AS centile
+  FROM born a
+)
+SELECT *, CASE WHEN centile < 10 THEN 'small' WHEN centile > 90 THEN 'large' ELSE 'appropriate' END AS size_class FROM ranked
+"""

@@ -10,10 +10,10 @@ import os
 
 import pytest
 
-from cohortlens.plans import catalog, comparison, demographics, glucose, labs, pregnancy, registry, review
+from cohortlens.plans import catalog, comparison, demographics, glucose, labs, pregnancy, registry, release, review
 from tests.conftest import assert_matches_sql, data_root
 
-MODULES = (glucose, demographics, labs, pregnancy, registry, catalog, comparison, review)
+MODULES = (glucose, demographics, labs, pregnancy, registry, catalog, comparison, release, review)
 
 
 def _pairs():
