@@ -6,7 +6,7 @@ Dates are plain ``date`` columns; day counts use ``datediff`` and shifts
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import (
@@ -23,7 +23,7 @@ from cohortlens.plans import sqltext as S
 from cohortlens.plans.definitions import gdm
 from cohortlens.sources import scan
 from cohortlens.sources.paging import read_page, write_pages
-from cohortlens.sources.sinks import define_view, session_snapshot
+from cohortlens.sources.sinks import define_view, session_snapshot, write_interleaved
 from cohortlens.sources.workspace import job_dir
 
 
@@ -476,3 +476,22 @@ WITH born AS (
 )
 SELECT *, CASE WHEN centile < 10 THEN 'small' WHEN centile > 90 THEN 'large' ELSE 'appropriate' END AS size_class FROM ranked
 """
+
+
+def due_date_bmi_layout(spark: SparkSession, data_dir: str, files: int = 16) -> DataFrame:
+    """Pregnancies with the mother's BMI, stored so that a filter on due date or on BMI reads only a few files.
+
+    Returns what each file covers: its number, rows, first and last due date,
+    and lowest and highest BMI.  Spark keeps the same limits in the files and skips by them.
+    """
+    rows = scan(spark, data_dir, "pregnancy_info").join(
+        scan(spark, data_dir, "demographics").select("participant_id", "ethnicity", "bmi_kgm2_v1"), "participant_id", "left")
+    path = f"{job_dir(spark, 'due_date_bmi_layout', data_dir)}/pregnancies"
+    stored = write_interleaved(rows, [F.unix_date("edd_v1"), F.col("bmi_kgm2_v1")], path, files)
+    bmi = F.nanvl("bmi_kgm2_v1", F.lit(None).cast("double"))
+    covered = stored.groupBy(F.col("_metadata.file_name").alias("_file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("edd_v1").alias("first_edd"), F.max("edd_v1").alias("last_edd"),
+        F.min(bmi).alias("lowest_bmi"), F.max(bmi).alias("highest_bmi"))
+    numbered = Window.orderBy("_file")  # one row per file
+    return covered.withColumn("file_number", F.row_number().over(numbered)).select(
+        "file_number", "rows", "first_edd", "last_edd", "lowest_bmi", "highest_bmi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,3 +209,32 @@ def write_clustered(df: DataFrame, cols: Sequence[str], path: str, where: Column
         (part.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
          .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
+
+
+def write_interleaved(df: DataFrame, positions: Sequence[Column], path: str, files: int | None = None) -> DataFrame:
+    """Lay out a table so that a filter on any of several columns skips most files.
+
+    :func:`write_clustered` serves filters on its first column only.  Here the
+    rows follow a space-filling curve: quantiles cut each column into cells,
+    and the cell numbers are interleaved bit by bit, so a file covers a narrow
+    range of every column.  ``positions`` are numbers (a day, a measurement);
+    NULL and NaN come last.
+    """
+    spark = df.sparkSession
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(1, -(-files.bit_length() // len(positions))) + 1
+    names = [f"_at{i}" for i in range(len(positions))]
+    last = F.lit(float("inf"))
+    placed = df.withColumns({n: F.coalesce(F.nanvl(c.cast("double"), last), last) for n, c in zip(names, positions)})
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    for name, quantiles in zip(names, placed.approxQuantile(names, shares, 0.1 / (1 << bits))):
+        cuts = sorted({q for q in quantiles if abs(q) != float("inf")}) or [0.0]
+        placed = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol=name, outputCol=f"{name}_cell").transform(placed)
+    curve = F.lit(0).cast("long")
+    for bit in reversed(range(bits)):
+        for name in names:
+            cell = F.shiftright(F.col(f"{name}_cell").cast("long"), bit).bitwiseAND(F.lit(1))
+            curve = F.shiftleft(curve, 1).bitwiseOR(cell)
+    (placed.withColumn("_curve", curve).repartitionByRange(files, "_curve", *names).sortWithinPartitions("_curve", *names)
+     .select(*df.columns).write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)

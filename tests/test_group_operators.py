@@ -11,7 +11,9 @@ from cohortlens.operators.marks import mark_groups
 from cohortlens.operators.matching import nearest_controls
 from cohortlens.operators.windows import number_in_place
 from cohortlens.plans import comparison, pregnancy, registry
+from cohortlens.sources import scan
 from cohortlens.sources.paging import PAGES_PER_SHELF, read_page, write_pages
+from cohortlens.sources.sinks import write_interleaved
 from tests.conftest import write_tables
 
 
@@ -119,3 +121,23 @@ def test_due_date_pages_of_one_day_and_of_nobody(spark, tmp_path):
         (1, 4, None, 1, None, 4), (2, 1, None, 5, None, 5)]
     assert [r["participant_id"] for r in pregnancy.due_date_page(spark, folder, 1).collect()] == [1, 2, 3, 4]
     assert pregnancy.due_date_pages(spark, write_tables(spark, tmp_path / "b")).count() == 0
+
+
+def test_either_filter_skips_most_files(spark, data_dir):
+    files = pregnancy.due_date_bmi_layout(spark, data_dir, 16).collect()
+    table = scan(spark, data_dir, "pregnancy_info")
+    assert sum(r["rows"] for r in files) == table.count()
+    assert len(files) == 16
+    days = sorted(r[0] for r in table.select("edd_v1").dropna().collect())
+    day = days[len(days) // 3]
+    by_day = [r for r in files if r["first_edd"] and r["first_edd"] <= day <= r["last_edd"]]
+    by_bmi = [r for r in files if r["lowest_bmi"] and r["lowest_bmi"] <= 23.4 <= r["highest_bmi"]]
+    assert 0 < len(by_day) <= 8 and 0 < len(by_bmi) <= 8
+
+
+def test_interleaved_layout_keeps_every_row(spark, tmp_path):
+    rows = [(i, float(i % 7) if i % 5 else None, math.nan if i % 11 == 0 else -i / 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    stored = write_interleaved(df, [F.col("x"), F.col("y")], str(tmp_path / "t"), 8)
+    assert stored.columns == df.columns and sorted(map(str, stored.collect())) == sorted(map(str, df.collect()))
+    assert write_interleaved(df.limit(0), [F.col("x")], str(tmp_path / "none"), 8).count() == 0
