@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources.sinks import committed_versions
+
 SCHEMA_COLUMNS = "table_name string, column_name string, position int, data_type string"
 
 
@@ -92,3 +94,45 @@ def table_diff(base: DataFrame, backup: DataFrame, key: str) -> DataFrame:
                .join(backup.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("missing_ids")))
     return (left.join(right, "column_name", "left").withColumn("missing_ids", missing.scalar())
             .select("column_name", "position", "data_type", "backup_data_type", "missing_ids"))
+
+
+#: Size of the distinct-count sketches: 2 to this power registers, for estimates within about 1.6 % in 95 of 100 cases.
+SKETCH_SIZE = 14
+
+
+def profile_files(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Profile of a Parquet table that reads only files which no earlier call has read.
+
+    Each file's row count, and per column its non-NULL values and a sketch of
+    its distinct ones, are kept under ``store``.  They are merged for the files
+    that the table has now, so a file that went or was written anew no longer
+    counts.  Returns ``column_name``, ``row_count``, ``null_count`` and
+    ``distinct_estimate`` (see `SKETCH_SIZE`).
+    """
+    file = ["path", "length", "modificationTime"]
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path)
+              .select(*file))  # lists the files; their content isn't read
+    kept = "path string, length bigint, modificationTime timestamp, column_name string, n_rows bigint, n_values bigint, sketch binary"
+    steps = committed_versions(spark, store)
+    known = [f"{store}/version={step:06d}" for step in steps]
+    fresh = [r["path"] for r in (listed.join(spark.read.schema(kept).parquet(*known), file, "left_anti") if known else listed).collect()]
+    if fresh:
+        _profiled(spark.read.parquet(*fresh), listed).write.mode("overwrite").parquet(f"{store}/version={max(steps, default=0) + 1:06d}")
+    stored = spark.read.schema(kept).parquet(*[f"{store}/version={step:06d}" for step in committed_versions(spark, store)])
+    return (stored.join(listed, file, "left_semi").groupBy("column_name")
+            .agg(F.sum("n_rows").alias("row_count"), (F.sum("n_rows") - F.sum("n_values")).alias("null_count"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")))
+
+
+def _profiled(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per file and column."""
+    def sketch(field: T.StructField) -> Column:
+        whole = isinstance(field.dataType, (T.IntegerType, T.LongType, T.StringType))
+        return F.hll_sketch_agg(F.col(field.name) if whole else F.col(field.name).cast("string"), SKETCH_SIZE)
+
+    of_file = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("n_rows"), *[
+        F.struct(F.lit(f.name).alias("column_name"), F.count(f.name).alias("n_values"), sketch(f).alias("sketch")).alias(f"_{i}")
+        for i, f in enumerate(rows.schema.fields)])
+    columns = F.explode(F.array(*[f"_{i}" for i in range(len(rows.columns))])).alias("c")
+    return (of_file.select("_file", "n_rows", columns).join(listed, F.col("_file") == F.col("path"))
+            .select("path", "length", "modificationTime", "c.column_name", "n_rows", "c.n_values", "c.sketch"))

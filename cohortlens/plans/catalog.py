@@ -13,10 +13,10 @@ from cohortlens.functions import div_round
 from cohortlens.operators.dedup import find_duplicates
 from cohortlens.operators.joins import join_cohort
 from cohortlens.operators.profiling import key_coverage as _key_coverage
-from cohortlens.operators.profiling import profile_columns, schema_summary, table_diff
+from cohortlens.operators.profiling import profile_columns, profile_files, schema_summary, table_diff
 from cohortlens.plans import sqltext as S
 from cohortlens.sources import COHORT_TABLES, PARTICIPANT_TABLES, flag_columns, scan, scan_all
-from cohortlens.sources.tables import columns_of
+from cohortlens.sources.tables import columns_of, table_path
 from cohortlens.sources.sinks import snapshot
 from cohortlens.sources.workspace import input_tag, job_dir
 
@@ -147,6 +147,19 @@ def column_profile(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFA
     return profile_columns(scan_all(spark, data_dir, PROFILED_TABLES), as_of)
 
 
+def running_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column profile with estimated distinct counts, kept current by reading only files that are new since the last run.
+
+    Estimates lie within about 1.6 % in 95 of 100 cases; ``column_profile`` counts exactly, over all files.
+    """
+    root = job_dir(spark, "running_column_profile", data_dir)
+    tables = None
+    for table in PROFILED_TABLES:
+        profile = profile_files(spark, table_path(data_dir, table), f"{root}/{table}").select(F.lit(table).alias("table_name"), "*")
+        tables = profile if tables is None else tables.unionByName(profile)
+    return tables
+
+
 def _profile_sql() -> str:
     parts = []
     for t in PROFILED_TABLES:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.windows import running_total
 from cohortlens.plans.registry import parsed_changes, replay_feed
 from cohortlens.sources import COHORT_TABLES, scan
-from cohortlens.sources.workspace import job_dir, workspace
+from cohortlens.sources.sinks import path_exists
+from cohortlens.sources.workspace import input_tag, job_dir, workspace
 
 
 def registration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,17 @@ def registration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographics_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past and present versions of every ``demographics`` row, stored as a table to look up any date."""
-    path = f"{job_dir(spark, 'demographics_history', data_dir)}/history"
-    registration_versions(spark, data_dir).write.mode("overwrite").parquet(path)
+    """Past and present versions of every ``demographics`` row, stored as a table to look up any date.
+
+    The history is stored under the state of the tables that it was made from,
+    and made again only when they have changed.
+    """
+    feed, table = (scan(spark, data_dir, t) for t in ("demographics_changes", "demographics"))
+    changes, last, digest = feed.agg(F.count(F.lit(1)), F.max("change_id"), F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)"))).first()
+    rows = table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()[0]
+    path = f"{job_dir(spark, 'demographics_history', data_dir)}/{input_tag(f'{changes} {last} {digest} {rows}')}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        registration_versions(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -57,7 +66,7 @@ def baseline_at_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     then, the version and its values are NULL.
     """
     signed = scan(spark, data_dir, "documentation_track").select("participant_id", "date_form_signed")
-    versions = registration_versions(spark, data_dir)
+    versions = demographics_history(spark, data_dir)
     start = F.col("date_form_signed").cast("timestamp_ntz")
     # An inner join first: its skewed side can be split, and at most one version per participant is left.
     held = (versions.join(signed, "participant_id")
