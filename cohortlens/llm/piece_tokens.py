@@ -35,8 +35,10 @@ MEMO_PAIRS = 1_000_000
 MEMO_CHARS = 64
 #: How the library writes a space.
 SPACE = "▁"
-#: A line end, or a word with the spaces before it; no piece reaches over these borders.
-_WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+#: Letters, roughly: no piece has them beside digits, punctuation or symbols.
+_LETTERS = "a-zA-Z\u00c0-\u1fff\u2070-\u2580\u2582-\U0010ffff"
+#: A word or a run of other characters, with the spaces before it, or a line end; no piece reaches over these borders.
+_WORD = re.compile(f"{SPACE}*[{_LETTERS}]+|{SPACE}*[^{_LETTERS}{SPACE}\n]+|{SPACE}+|\n")
 
 
 class PieceCodec:
@@ -48,13 +50,15 @@ class PieceCodec:
 
         self.library = model = SentencePieceProcessor(model_file=path)
         self.end_id = model.eos_id()
+        self.names = list(map(str, range(model.get_piece_size())))
         self.ids: dict[str, int] = {}
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         for i in range(model.get_piece_size()):
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)):
                 self.ids[model.id_to_piece(i)] = i
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids):
+        if any(_WORD.findall(piece) != [piece] for piece in self.ids):
             raise ValueError(f"{path}: pieces reach over the borders of words")
+        self.packed = {piece: _packed([i]) for piece, i in self.ids.items()}
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.endings = Automaton()
         for piece in self.ids:
@@ -75,14 +79,13 @@ class PieceCodec:
 
     def _word(self, word: str) -> bytes:
         last = self.last_pieces(word)
-        pieces, at = [], len(word)
+        found, at = [], len(word)
         while at:
-            pieces.append(last[at])
-            at -= len(last[at])
-        ids: list[int] = []
-        for piece in reversed(pieces):
-            ids.extend([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+            piece = last[at] or word[at - 1]
+            found.append(self.packed.get(piece) or _packed([self.byte_ids[b] for b in piece.encode()]))
+            at -= len(piece)
+        found.reverse()
+        packed = b"".join(found)
         if len(word) <= MEMO_CHARS:
             if len(self.words) >= MEMO_WORDS:
                 self.words.clear()
@@ -90,28 +93,24 @@ class PieceCodec:
         return packed
 
     def last_pieces(self, word: str) -> list[str]:
-        """For every length, the last piece of the prefix of that length; a character without a piece stands for itself."""
+        """For every length, the last piece of the prefix of that length; empty if it is a character that no piece ends with."""
         last = [""] * (len(word) + 1)
-        done = 0
+        known = self.pairs.get
         for end, piece in self.endings.iter(word):
-            for at in range(done + 1, end + 1):  # no more pieces end before this one
-                last[at] = last[at] or word[at - 1]
-            done = end
-            if not last[end + 1] and self.can_follow(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
-        for at in range(done + 1, len(word) + 1):
-            last[at] = last[at] or word[at - 1]
+            if not last[end + 1]:
+                start = end + 1 - len(piece)
+                before = last[start] or word[start - 1:start]
+                fits = known((before, piece))
+                if fits or fits is None and self.can_follow(before, piece):
+                    last[end + 1] = piece
         return last
 
     def can_follow(self, before: str, piece: str) -> bool:
-        """Whether merging leaves ``piece`` whole and apart from ``before``, which is empty at the start."""
-        known = self.pairs.get((before, piece))
-        if known is None:
-            if len(self.pairs) >= MEMO_PAIRS:
-                self.pairs.clear()
-            known = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = known
-        return known
+        """Whether merging leaves ``piece`` whole and apart from ``before``, which is empty at the start; the answer is remembered."""
+        if len(self.pairs) >= MEMO_PAIRS:
+            self.pairs.clear()
+        fits = self.pairs[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return fits
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging neighbours, the best score first, then the leftmost."""
@@ -125,6 +124,10 @@ class PieceCodec:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @functools.cache
 def piece_codec(path: str) -> PieceCodec:
     """One codec a worker process, so that later tasks find the words of earlier ones."""
@@ -165,7 +168,7 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
             counts, of_ids, of_texts = [], [], []
             for ids in (np.frombuffer(p, "<u4") for p in packed):
                 counts.append(len(ids))
-                of_ids.append(hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest())
+                of_ids.append(hashlib.sha256(" ".join(map(codec.names.__getitem__, ids.tolist())).encode()).hexdigest())
                 of_texts.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
             return [keys, counts, of_ids, of_texts]
 
