@@ -9,13 +9,13 @@ records stay where they are.
 from __future__ import annotations
 
 import heapq
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import number_within, settled
-from cohortlens.sources.workspace import workspace
+from cohortlens.sources.sinks import committed_versions, read_version, write_version
+from cohortlens.sources.workspace import job_dir
 
 SLOTS = 8192
 SHARDS = 24
@@ -53,15 +53,20 @@ def rebalanced(loads: dict[int, int], shards: int, current: dict[int, int] | Non
         total[low] += loads[slot]
 
 
-def save_map(spark: SparkSession, folder: str, slot_map: dict[int, int], version: int) -> None:
-    """Stores the map as one more version; earlier versions stay readable."""
+def save_map(spark: SparkSession, folder: str, slot_map: dict[int, int]) -> int:
+    """Stores the map as one more version and returns its number; earlier versions stay readable."""
     rows = spark.createDataFrame(sorted(slot_map.items()), "virtual_slot int, shard int")
-    rows.coalesce(1).write.parquet(f"{folder}/version={version}")
+    return write_version(rows.coalesce(1), folder)
 
 
-def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
-    """One version of the map: ``virtual_slot``, ``shard``."""
-    return spark.read.schema("virtual_slot int, shard int").parquet(f"{folder}/version={version}")
+def updated_map(spark: SparkSession, folder: str, loads: dict[int, int], shards: int) -> DataFrame:
+    """The map (``virtual_slot``, ``shard``) for these loads: the last version, edited and stored anew if they are no longer even."""
+    stored = committed_versions(spark, folder)
+    current = {r["virtual_slot"]: r["shard"] for r in read_version(spark, folder).collect()} if stored else {}  # a row per slot
+    slot_map = rebalanced(loads, shards, current)
+    if slot_map != current:
+        save_map(spark, folder, slot_map)
+    return read_version(spark, folder)
 
 
 def with_slots(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
@@ -87,10 +92,9 @@ def assign(records: DataFrame, slot_map: DataFrame) -> DataFrame:
 
 
 def sharded_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents in 24 shards of near-equal bytes, through a stored map of virtual slots."""
+    """All documents in 24 shards of near-equal bytes, through a map of virtual slots that is kept from run to run."""
     records = with_slots(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    folder = f"{workspace(spark)}/slot-map-{uuid.uuid4().hex}"
-    save_map(spark, folder, rebalanced(slot_loads(records), SHARDS), version=1)
-    return assign(records, load_map(spark, folder, 1)).select(
+    slot_map = updated_map(spark, job_dir(spark, "slot_map", sf_dir), slot_loads(records), SHARDS)
+    return assign(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

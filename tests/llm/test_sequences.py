@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cohortlens.llm.packing import best_fit_plan, pack, token_pieces
-from cohortlens.llm.sharding import assign, load_map, rebalanced, save_map, slot_loads, with_slots
+from cohortlens.llm.sharding import assign, rebalanced, slot_loads, updated_map, with_slots
 from cohortlens.llm.token_files import SequenceFile, read_token_files, write_token_files
 from cohortlens.llm.tokens import TextEncoder, tokenizer_file
+from cohortlens.sources.sinks import committed_versions
 from tests.llm.conftest import ODD_TEXTS
 
 ENCODER = TextEncoder(tokenizer_file())
@@ -104,14 +105,24 @@ def test_rebalancing_moves_few_slots():
 
 def test_shards_hold_every_row_in_gapless_places(spark, odd_docs, tmp_path):
     records = with_slots(odd_docs, slots=32)
-    save_map(spark, str(tmp_path / "map"), rebalanced(slot_loads(records, 32), 3), 1)
-    rows = assign(records, load_map(spark, str(tmp_path / "map"), 1)).collect()
+    rows = assign(records, updated_map(spark, str(tmp_path / "map"), slot_loads(records, 32), 3)).collect()
     assert len(rows) == len(ODD_TEXTS)
     for shard in {r["shard"] for r in rows}:
         places = sorted(r["slot"] for r in rows if r["shard"] == shard)
         assert places == list(range(len(places)))
 
 
+def test_a_later_run_edits_the_stored_map(spark, tmp_path):
+    folder, loads = str(tmp_path / "map"), {slot: 10 + slot % 7 for slot in range(400)}
+    first = {r["virtual_slot"]: r["shard"] for r in updated_map(spark, folder, loads, 4).collect()}
+    updated_map(spark, folder, loads, 4)
+    assert committed_versions(spark, folder) == [1]  # nothing to edit
+    grown = loads | {slot: 3 * loads[slot] for slot in range(20)}
+    second = {r["virtual_slot"]: r["shard"] for r in updated_map(spark, folder, grown, 4).collect()}
+    assert committed_versions(spark, folder) == [1, 2] and set(second) == set(first)
+    assert 0 < sum(first[slot] != second[slot] for slot in first) < 30
+
+
 def test_empty_tables(no_docs, tmp_path):
     assert pack(token_pieces(no_docs)).count() == 0
     assert read_token_files(write_token_files(no_docs, str(tmp_path))).count() == 0
