@@ -114,7 +114,7 @@ def _start(spark: SparkSession, base: DataFrame, root: str, key: str, parts: int
     if 0 not in committed_versions(spark, f"{root}/table", f"{_STEP}="):
         _write_step(_with_state(base).withColumn(_PART, _part_of(key, parts)), root, "table", 0)
     if totals and not committed_versions(spark, f"{root}/totals", f"{_STEP}="):
-        _write_totals(totals.of(base), root, 0)
+        _write_totals(totals.of(current_table(spark, base, root, key)), root, _last_step(spark, root))
     return parts
 
 
@@ -207,8 +207,8 @@ def run_change_stream(spark: SparkSession, feed_path: str, base: DataFrame, root
     return the current table.
 
     ``parts`` counts when a stream starts for the first time; choose it so that
-    a part of the table fits a few tasks.  ``totals`` are kept from the start
-    or not at all; see :func:`current_totals`.
+    a part of the table fits a few tasks.  ``totals`` are counted once and
+    carried on from then; see :func:`current_totals`.
     """
     parts = _start(spark, base, root, key, parts, totals)
     reader = spark.readStream.schema(schema_of("demographics_changes"))
