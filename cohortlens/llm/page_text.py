@@ -40,8 +40,11 @@ _WIDTH, _DEPTH = 32, 60
 #: Wrappers are sent to all executors up to this number, about a kilobyte each; beyond it pages and wrappers are joined by host.
 BROADCAST_WRAPPERS = 20_000
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:script|style|noscript|template|textarea|svg|iframe|object|select)\b(?:[^'">]|"[^"]*"|'[^']*')*(?<![=/])/>|<(script|style|noscript|template|textarea|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S | re.I)
+#: Elements whose content is no text of the page.
+_OPAQUE = "script|style|noscript|template|textarea|svg|iframe|object|select"
+_ATTRIBUTES = r"""(?:[^'">]|"[^"]*"|'[^']*')*"""
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?:{_OPAQUE})\b{_ATTRIBUTES}(?<![=/])/>|<({_OPAQUE})\b.*?(?:</\1\s*>|\Z)"""
+                    rf"""|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S | re.I)
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
