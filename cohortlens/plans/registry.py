@@ -408,6 +408,13 @@ SELECT *, {_HIGH_RISK_SQL} AS high_risk_pregnancy FROM f
 
 DEMOGRAPHICS_CHANGE_STREAM_SQL = DEMOGRAPHICS_CHANGE_APPLY_SQL
 
+LIVE_REGISTRY_COUNTS_SQL = f"""
+SELECT {S.group_label("ethnicity")} AS ethnicity, count(*) AS participants, count(*) FILTER (WHERE high_risk_pregnancy) AS high_risk_participants,
+       CAST(sum(CAST(bmi_kgm2_v1 AS DECIMAL(28,12))) FILTER (WHERE NOT isnan(bmi_kgm2_v1)) AS DOUBLE)
+       / nullif(count(*) FILTER (WHERE NOT isnan(bmi_kgm2_v1)), 0) AS mean_bmi_v1
+FROM ({DEMOGRAPHICS_CHANGE_APPLY_SQL}) GROUP BY 1
+"""
+
 DUPLICATE_KEY_REJECTIONS_SQL = f"""
 {_REPLAY_SQL}
 SELECT change_id, participant_id, changed_at, '{DUPLICATE_MESSAGE}' || CAST(participant_id AS VARCHAR) AS message
