@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cohortlens.operators.dedup import distinct_rows
+from cohortlens.operators.joins import date_offset_pairs
 from cohortlens.operators.ordering import sample_k
 from cohortlens.operators.windows import dense_rank_by, number_rows, running_total
 from cohortlens.plans import demographics, glucose, pregnancy, registry
@@ -212,3 +213,17 @@ def test_range_clustered_files_cover_disjoint_ranges(spark, data_dir, tmp_path):
                    .agg(F.min("participant_id").alias("lo"), F.max("participant_id").alias("hi")).collect())
     assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     assert laid.count() == d.where(F.col("age_above_30") == 1).count()
+
+
+def test_date_pairs_are_complete_and_small_when_stored(spark, tmp_path):
+    day = F.when(F.col("id") != 7, F.date_add(F.lit("2016-01-01").cast("date"), (F.col("id") <= 1508).cast("int")))
+    df = spark.range(1, 3010).select(F.when(~F.col("id").isin(1, 2000), F.col("id") * 7919).alias("k"), day.alias("d"))
+    date_offset_pairs(df, "k", "d", 1, ["k1", "d1", "k2", "d2"]).write.parquet(f"{tmp_path}/pairs")
+    pairs = spark.read.parquet(f"{tmp_path}/pairs")
+    later, earlier = (df.where(F.col("d") == F.lit(d).cast("date")).select("k") for d in ("2016-01-02", "2016-01-01"))
+    n1, n2 = later.count(), earlier.count()
+    assert pairs.count() == pairs.distinct().count() == n1 * n2
+    assert pairs.where("d1 <> date_add(d2, 1)").isEmpty()
+    assert pairs.where("k1 IS NULL").count() == n2 and pairs.where("k2 IS NULL").count() == n1
+    stored = sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet"))
+    assert stored < n1 * n2 / 2  # half a byte a pair
