@@ -11,7 +11,7 @@ large share of all changes, so the fold is not done by gathering a key's
 changes into one task.  It is a parallel prefix scan instead:
 
 1. changes are cut into chunks that are contiguous runs of each key's
-   order (a range partitioning on key and event order, so a hot key spans
+   order (one for most keys, while a key with a large share of all changes spans
    many chunks); within a chunk a window finds what each change knows
    about presence from earlier changes of the same chunk, and one
    aggregate per (key, chunk) summarises the chunk for both possible
@@ -34,7 +34,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.windows import ordered_chunks
+from cohortlens.operators.windows import grouped_chunks
 
 VALID_OPERATIONS = ("insert", "update", "delete")
 
@@ -150,7 +150,7 @@ def _ord() -> Column:
 
 def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields: Sequence[str],
                    chunks: int | None = None, audit_columns: Sequence[str] = (),
-                   materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+                   materialize: bool = False, keep_chunks: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply valid parsed changes to ``base`` (unique ``key``) in order of ``changed_at``, then ``change_id``.
 
     Insert adds a row unless the key exists (then it is not applied); update
@@ -161,7 +161,9 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     one row per valid change with ``applied``, ``exists_before`` and
     ``old_<c>``/``new_<c>`` images for ``audit_columns`` (any columns but the key).  With
     ``materialize`` the per-chunk incoming states, which both outputs build
-    on, are checkpointed once.
+    on, are checkpointed once.  With ``keep_chunks`` the events also have their
+    ``_chunk``, a contiguous run of the key's order, so that later steps along
+    that order can go on in the same partitions.
     """
     # Columns outside the payload are only ever set by the base row or reset by an insert, so they travel
     # together as one struct; only payload members are tracked one by one.
@@ -173,9 +175,9 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
     valid = parsed.where(F.col("reason").isNull())
     writes = _writes(columns, payload_fields, {c: base.schema[c].dataType for c in columns})
     marker = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    ev = ordered_chunks(valid.select(key, "change_id", "changed_at", "op", marker.alias("_marker"),
+    ev = grouped_chunks(valid.select(key, "change_id", "changed_at", "op", marker.alias("_marker"),
                                      *[w.alias(f"_raw_{c}") for c, w in writes.items()]),
-                        [key], ["changed_at", "change_id"], chunks)
+                        key, ["changed_at", "change_id"], chunks)
     raw_types = {c: ev.schema[f"_raw_{c}"].dataType for c in columns}
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("changed_at", "change_id")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -247,7 +249,8 @@ def replay_changes(base: DataFrame, parsed: DataFrame, key: str, payload_fields:
         images[f"old_{c}"] = F.when(F.col("op") != "insert", old)
         images[f"new_{c}"] = F.when(F.col("op") != "delete", new)
     events = seeded.select("change_id", key, "op", "changed_at", F.col("_applied").alias("applied"),
-                           F.col("_exists_before").alias("exists_before"), *[v.alias(k) for k, v in images.items()])
+                           F.col("_exists_before").alias("exists_before"), *(["_chunk"] if keep_chunks else []),
+                           *[v.alias(k) for k, v in images.items()])
     events = events.select(*[c for c in events.columns if not c.endswith("__rest")],
                            *[F.col(f"{side}__rest")[c].alias(f"{side}_{c}")
                              for c in audit_columns if c in others for side in ("old", "new")])

@@ -121,6 +121,47 @@ def ordered_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk
     return out.checkpoint(eager=True)
 
 
+def grouped_chunks(df: DataFrame, by: str, order: Sequence[str], chunks: int | None = None, name: str = "_chunk") -> DataFrame:
+    """Cut only large groups into chunks of ``order``, and keep the rows of each chunk in one partition.
+
+    ``order`` ends with a unique column.  A bounded sample, taken by a hash of
+    that column, shows which groups hold more than about two partitions' share
+    of the rows and where to cut them; every other group is one chunk.  The
+    sample only decides how evenly rows are spread.  The rows are shuffled and
+    sorted once and checkpointed by group and chunk, so that windows, aggregates
+    and joins on these neither shuffle nor sort them again.
+    """
+    from cohortlens.sources.workspace import workspace
+
+    workspace(df.sparkSession)
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 20 * n
+    place = F.struct(*order)
+    places = df.select(by, place.alias("_place"), F.xxhash64(order[-1]).alias("_hash"))
+    sample = places.where(F.pmod("_hash", F.lit(64)) == 0).orderBy("_hash").limit(most).checkpoint(eager=True)
+    size = sample.count()
+    if size < most:  # a small table
+        sample = places.orderBy("_hash").limit(most).checkpoint(eager=True)
+        size = sample.count()
+    share = max(1, size // n)
+    cuts = (sample.groupBy(by).agg(F.array_sort(F.collect_list("_place")).alias("_cuts")).where(F.size("_cuts") >= 2 * share)
+            .withColumn("_cuts", F.filter("_cuts", lambda _, i: i % share == share - 1)))
+    passed = F.size(F.filter("_cuts", lambda cut: cut < place))
+    # Spark forgets the partitioning of rows stored from an adaptive plan, and that by a column which an
+    # aggregate only passed on, hence the setting and the new name until the rows are stored.
+    chunked = (df.join(F.broadcast(cuts), by, "left")
+               .withColumn(name, F.when(F.col("_cuts").isNotNull(), passed).otherwise(0).cast("long")).drop("_cuts")
+               .withColumnRenamed(by, "_by"))
+    conf, setting = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        placed = chunked.repartition(n, "_by", name).sortWithinPartitions("_by", name, *order).checkpoint(eager=True)
+    finally:
+        conf.set(setting, before)
+    return placed.withColumnRenamed("_by", by)
+
+
 def running_total(df: DataFrame, value: str | Sequence[str], order: Sequence[str], by: Sequence[str],
                   name: str | Sequence[str], chunks: int | None = None) -> DataFrame:
     """Running sums of one or more ``value`` columns per ``by`` in ``order`` (a total order within a group).

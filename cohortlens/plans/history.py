@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.windows import running_total
 from cohortlens.plans.registry import parsed_changes, replay_feed
 from cohortlens.sources import COHORT_TABLES, scan
 from cohortlens.sources.sinks import path_exists
@@ -22,26 +21,35 @@ def registration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every ``demographics`` row, with the period ``[valid_from, valid_to)`` in which it held.
 
     The stored row is a participant's first version; each insert or update
-    that takes effect starts another.  Steps are numbered with sums over
-    ordered chunks, and a version finds its end by a join on the next step's
-    number, so a participant with a large share of all changes is spread
-    over many tasks.
+    that takes effect starts another.  Versions are numbered, and find their
+    end, within the chunks in which the feed was replayed.  Only one row per
+    participant and chunk is moved to connect the chunks, so the history needs
+    no further shuffle of all changes, and a participant with a large share of
+    them is spread over many tasks.
     """
     demographics = scan(spark, data_dir, "demographics")
     values = [c for c in demographics.columns if c != "participant_id"]
-    _, events, _ = replay_feed(spark, data_dir, audited=values)
-    stored = demographics.select("participant_id", F.lit(None).cast("bigint").alias("change_id"),
-                                 F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(1).alias("_step"),
-                                 F.lit(1).alias("_written"), *values)
-    changed = events.where("applied").select(
-        "participant_id", "change_id", F.col("changed_at").alias("valid_from"), F.lit(1).alias("_step"),
-        (F.col("op") != "delete").cast("int").alias("_written"), *[F.col(f"new_{c}").alias(c) for c in values])
-    steps = running_total(stored.unionByName(changed), ["_step", "_written"], ["valid_from", "change_id"],
-                          ["participant_id"], ["_step_no", "version"])
-    ends = steps.where("_step_no > 1").select("participant_id", (F.col("_step_no") - 1).alias("_step_no"),
-                                              F.col("valid_from").alias("valid_to"))
-    return (steps.where("_written = 1").join(ends, ["participant_id", "_step_no"], "left")
-            .select("participant_id", F.col("version").cast("bigint"), "change_id", "valid_from", "valid_to", *values))
+    _, events, _ = replay_feed(spark, data_dir, audited=values, keep_chunks=True)
+    effective = events.where("applied").withColumn("_written", (F.col("op") != "delete").cast("int"))
+    chunks = effective.groupBy("participant_id", "_chunk").agg(F.sum("_written").alias("_versions"), F.min("changed_at").alias("_first"))
+    stored = demographics.select("participant_id", F.lit(1).alias("_stored"))
+    along = Window.partitionBy("participant_id").orderBy("_chunk")
+    earlier = F.sum("_versions").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    links = chunks.join(stored, "participant_id", "left").select(
+        "participant_id", "_chunk", (F.coalesce("_stored", F.lit(0)) + F.coalesce(earlier, F.lit(0))).alias("_earlier"),
+        F.lead("_first").over(along).alias("_next"))
+    in_chunk = Window.partitionBy("participant_id", "_chunk").orderBy("changed_at", "change_id")
+    changed = (effective.withColumn("_version", F.sum("_written").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_end", F.lead("changed_at").over(in_chunk)).where("_written = 1")
+               .join(links, ["participant_id", "_chunk"])
+               .select("participant_id", (F.col("_earlier") + F.col("_version")).alias("version"), "change_id",
+                       F.col("changed_at").alias("valid_from"), F.coalesce("_end", "_next").alias("valid_to"),
+                       *[F.col(f"new_{c}").alias(c) for c in values]))
+    ends = chunks.groupBy("participant_id").agg(F.min("_first").alias("valid_to"))
+    first = demographics.join(ends, "participant_id", "left").select(
+        "participant_id", F.lit(1).cast("bigint").alias("version"), F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to", *values)
+    return first.unionByName(changed)
 
 
 def demographics_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ SELECT change_id, participant_id, operation, reason FROM r WHERE reason IS NOT N
 
 
 def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None, materialize: bool = False,
-                audited: Sequence[str] = AUDITED) -> tuple[DataFrame, DataFrame, DataFrame]:
+                audited: Sequence[str] = AUDITED, keep_chunks: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay the valid feed onto ``demographics``: ``(final table, per-change events, parsed feed)``.
 
     With ``materialize`` the parsed feed, the chunk states and the events
@@ -95,7 +95,7 @@ def replay_feed(spark: SparkSession, data_dir: str, chunks: int | None = None, m
         parsed = parsed.drop("source", "received_at").checkpoint(eager=True)
     base = scan(spark, data_dir, "demographics")
     final, events = replay_changes(base, parsed, "participant_id", list(PAYLOAD_FIELDS), chunks, audited,
-                                   materialize=materialize)
+                                   materialize=materialize, keep_chunks=keep_chunks)
     if materialize:
         events = events.checkpoint(eager=True)
     return final, events, parsed

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from cohortlens.plans import demographics, glucose, labs, pregnancy, registry
+from cohortlens.plans import demographics, glucose, history, labs, pregnancy, registry
 
 READ_ONLY_QUERIES = [
     glucose.hba1c_trend_counts, glucose.insulin_share_gdm, glucose.therapy_category_shares, glucose.ogtt_screening,
@@ -54,3 +56,15 @@ def test_change_replay_has_no_single_partition_step(spark, data_dir):
         plan = _plan(df)
         # A window without a partition key would need a single-partition exchange.
         assert "SinglePartition" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("partitions", ["8", "40"])  # with 40, one participant's changes are cut into chunks
+def test_history_shuffles_no_stored_changes_again(spark, data_dir, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        plan = _plan(history.registration_versions(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "Scan ExistingRDD" in plan
+    assert not re.search(r"Exchange hashpartitioning.*\n(.*\b(Project|Filter)\b.*\n)*.*Scan ExistingRDD", plan)
